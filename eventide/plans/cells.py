@@ -98,3 +98,31 @@ def cell_group_running_totals(spark: SparkSession, data_dir: str, columns=store.
                                 F.lit(0))
     store.upsert_cells(spark, cells, f"{out_dir}/result_cells", load_id="0")
     return totals.select("group_id", "name", "total", "cells")
+
+
+# Reference SQL (DuckDB dialect) stating what the cell jobs return.
+CELL_CURRENT_VALUES_SQL = """SELECT row_key, family, qualifier, max(version_ms) AS version_ms,
+  arg_max(value, (version_ms, value IS NOT NULL, value)) AS value
+FROM order_cells GROUP BY row_key, family, qualifier"""
+CELL_RANGE_SCAN_SQL = """SELECT row_key, family, qualifier, max(version_ms) AS version_ms,
+  arg_max(value, (version_ms, value IS NOT NULL, value)) AS value
+FROM order_cells
+WHERE family || ':' || qualifier IN ('cf1:name', 'cf2:amount', 'cf3:groupId')
+  AND version_ms >= 1741132800000 AND version_ms < 1741132800000 + 86400000
+GROUP BY row_key, family, qualifier"""
+_DECODE_SQL = r"""
+WITH c AS (SELECT row_key, family, qualifier, version_ms, decode(value) AS v,
+                  string_split(rtrim(decode(value), ','), ',') AS f
+           FROM order_cells WHERE family || ':' || qualifier IN ('cf1:name', 'cf2:amount', 'cf3:groupId')),
+d AS (SELECT *, CASE WHEN regexp_full_match(f[3], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                     THEN TRY_CAST(f[3] AS DOUBLE) END AS amount,
+                CASE WHEN regexp_full_match(f[4], '[+-]?[0-9]+') THEN TRY_CAST(f[4] AS INTEGER) END AS group_id
+      FROM c),
+r AS (SELECT *, CASE WHEN v IS NULL THEN 'null' WHEN len(f) < 3 THEN 'field_count'
+                     WHEN amount IS NULL THEN 'amount' WHEN len(f) < 4 THEN 'field_count'
+                     WHEN group_id IS NULL THEN 'group' END AS reason FROM d)
+"""
+CELL_VALUE_DECODE_SQL = _DECODE_SQL + """SELECT row_key, family, qualifier, version_ms, f[1] AS name, amount,
+  group_id FROM r WHERE reason IS NULL"""
+CELL_VALUE_DECODE_REJECTS_SQL = _DECODE_SQL + """SELECT row_key, family, qualifier, version_ms, v AS value,
+  reason FROM r WHERE reason IS NOT NULL"""

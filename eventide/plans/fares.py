@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.ordering import global_position
+from eventide.plans.rides import _sql_float, _sql_int, _sql_time
 from eventide.session import run_dir
 from eventide.sources import feeds
 from eventide.sources.tables import read_table
@@ -87,3 +88,36 @@ def top_drivers_by_fare(spark: SparkSession, data_dir: str, n: int = 10) -> Data
     return global_position(top, [F.col("revenue").desc(), F.col("driver_id").asc()],
                            name="rank", partitions=1).select(
         "driver_id", "revenue", "fares", F.col("rank").cast("int"))
+
+
+# Reference SQL (DuckDB dialect) stating what the fare jobs return.
+
+FARE_PARSE_SQL = f"""
+WITH s AS (SELECT line_id, arrival_ts, source, line, string_split(rtrim(line, ','), ',') AS f
+           FROM fare_lines),
+parsed AS (SELECT line_id, arrival_ts, source, line, len(f) AS n,
+                  {_sql_int('f[1]', 'BIGINT')} AS ride_id, {_sql_int('f[2]', 'BIGINT')} AS taxi_id,
+                  {_sql_int('f[3]', 'BIGINT')} AS driver_id, {_sql_time('f[4]')} AS start_time,
+                  f[5] AS payment_type, {_sql_float('f[6]')} AS tip, {_sql_float('f[7]')} AS tolls,
+                  {_sql_float('f[8]')} AS total_fare
+           FROM s),
+checked AS (SELECT *, CASE WHEN n <> 8 THEN 'field_count'
+                  WHEN ride_id IS NULL OR taxi_id IS NULL OR driver_id IS NULL THEN 'number'
+                  WHEN start_time IS NULL THEN 'time'
+                  WHEN tip IS NULL OR tolls IS NULL OR total_fare IS NULL THEN 'number' END AS reason
+            FROM parsed),
+fares AS (SELECT line_id, arrival_ts, ride_id, taxi_id, driver_id, start_time, payment_type, tip, tolls,
+                 total_fare FROM checked WHERE reason IS NULL),
+once AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ride_id ORDER BY arrival_ts, line_id) AS rn
+                        FROM fares) WHERE rn = 1)
+"""
+FARE_INGEST_SQL = FARE_PARSE_SQL + "SELECT * FROM fares"
+FARE_INGEST_REJECTS_SQL = FARE_PARSE_SQL + "SELECT line_id, source, line, reason FROM checked WHERE reason IS NOT NULL"
+FARE_REVENUE_PER_HOUR_SQL = FARE_PARSE_SQL + """SELECT date_trunc('hour', start_time) AS hour_start,
+  count(*) AS fares, sum(tip::DOUBLE) AS tips, sum(total_fare::DOUBLE) AS revenue FROM once GROUP BY ALL"""
+TIPS_BY_PAYMENT_TYPE_SQL = FARE_PARSE_SQL + """SELECT payment_type, count(*) AS fares,
+  sum(tip::DOUBLE) AS tip_total, sum(total_fare::DOUBLE) AS fare_total FROM once GROUP BY ALL"""
+TOP_DRIVERS_BY_FARE_SQL = FARE_PARSE_SQL + """SELECT driver_id, revenue, fares, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT driver_id, sum(total_fare::DOUBLE) AS revenue, count(*) AS fares,
+         row_number() OVER (ORDER BY sum(total_fare::DOUBLE) DESC, driver_id) AS rank
+  FROM once GROUP BY driver_id) WHERE rank <= 10"""

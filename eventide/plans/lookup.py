@@ -41,3 +41,13 @@ def cache_file_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     p = probes(spark, data_dir)
     hits = contained_probes(p, cache_lines(spark, data_dir))
     return p.join(hits, "probe", "left_anti").select("probe_id", "probe")
+
+
+# Reference SQL (DuckDB dialect) stating what the lookup jobs return.
+CACHE_FILE_LOOKUP_SQL = """SELECT probe_id, CASE WHEN EXISTS (SELECT 1 FROM cache_lines c
+    WHERE contains(c.line, p.probe)) THEN probe ELSE '"' || probe || '"  not in cache file' END AS result
+FROM probes p"""
+CACHE_FILE_MISSES_SQL = """SELECT probe_id, probe FROM probes p
+WHERE NOT EXISTS (SELECT 1 FROM cache_lines c WHERE contains(c.line, p.probe))"""
+BROADCAST_LIST_ATTACH_SQL = """SELECT probe_id, probe || ': [' || (SELECT string_agg(CAST(landmark_id AS VARCHAR),
+  ', ' ORDER BY landmark_id) FROM landmarks) || ']' AS text FROM probes"""

@@ -102,3 +102,25 @@ def orders_to_cells(spark: SparkSession, data_dir: str, table_dir: str | None =
     cellstore.upsert_cells(spark, cells, table_dir, load_id=str(load_version_ms))
     current = cellstore.current_cells(cellstore.read_cell_table(spark, table_dir))
     return current.select("row_key", "family", "qualifier", F.decode("value", "UTF-8").alias("value"))
+
+
+# Reference SQL (DuckDB dialect) stating what the order jobs return.
+ORDER_PARSE_SQL = r"""
+WITH s AS (SELECT line_id, line, string_split(rtrim(line, ' '), ' ') AS t FROM order_lines),
+p AS (SELECT line_id, line, len(t) AS n,
+             CASE WHEN regexp_full_match(t[1], '[+-]?[0-9]+') THEN TRY_CAST(t[1] AS INTEGER) END AS id,
+             t[2] AS name, t[3] AS book,
+             CASE WHEN regexp_full_match(t[4], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                  THEN TRY_CAST(t[4] AS DOUBLE) END AS price
+      FROM s),
+c AS (SELECT *, CASE WHEN id IS NULL THEN 'id' WHEN n < 4 THEN 'token_count'
+                     WHEN price IS NULL THEN 'price' END AS reason FROM p),
+o AS (SELECT line_id, id, name, book, price FROM c WHERE reason IS NULL)
+"""
+ORDER_LINE_INGEST_SQL = ORDER_PARSE_SQL + "SELECT * FROM o"
+ORDER_LINE_REJECTS_SQL = ORDER_PARSE_SQL + "SELECT line_id, line, reason FROM c WHERE reason IS NOT NULL"
+CUSTOMER_SPEND_REFERENCE_SQL = ORDER_PARSE_SQL + "SELECT name, sum(price) AS total FROM o GROUP BY name"
+CUSTOMER_RUNNING_SPEND_SQL = ORDER_PARSE_SQL + """SELECT line_id, name, sum(price) OVER (PARTITION BY name
+  ORDER BY id, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_total FROM o"""
+BOOK_REVENUE_RANKING_SQL = ORDER_PARSE_SQL + """SELECT book, count(*) AS orders, sum(price) AS revenue,
+  CAST(row_number() OVER (ORDER BY sum(price) DESC, book) AS INTEGER) AS rank FROM o GROUP BY book"""

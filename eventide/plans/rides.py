@@ -169,3 +169,81 @@ def distance_to_landmarks(spark: SparkSession, data_dir: str) -> DataFrame:
                          landmarks)
     return near.select("line_id", F.col("nearest_id").alias("landmark_id"),
                        F.col("nearest_km").alias("distance_km"))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names) stating
+# what the ride jobs return; tests compare the jobs with it.
+INT_RE = "[+-]?[0-9]+"
+DEC_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+TIME_RE = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+
+
+def _sql_int(f: str, t: str) -> str:
+    return f"CASE WHEN regexp_full_match({f}, '{INT_RE}') THEN TRY_CAST({f} AS {t}) END"
+
+
+def _sql_float(f: str) -> str:
+    return (f"CASE WHEN {f} = '' THEN CAST(0 AS FLOAT) WHEN regexp_full_match({f}, '{DEC_RE}') "
+            f"OR {f} = 'NaN' THEN TRY_CAST({f} AS FLOAT) END")
+
+
+def _sql_time(f: str) -> str:
+    return (f"CASE WHEN regexp_full_match({f}, '{TIME_RE}') "
+            f"THEN try_strptime({f}, '%Y-%m-%d %H:%M:%S') END")
+
+
+RIDE_PARSE_SQL = f"""
+WITH s AS (SELECT line_id, arrival_ts, source, line, string_split(rtrim(line, ','), ',') AS f
+           FROM ride_lines),
+t AS (SELECT line_id, arrival_ts, source, line, len(f) AS n, {_sql_int('f[1]', 'BIGINT')} AS ride_id,
+             f[2] AS tag, {_sql_time('f[3]')} AS t3, {_sql_time('f[4]')} AS t4,
+             {_sql_float('f[5]')} AS c5, {_sql_float('f[6]')} AS c6, {_sql_float('f[7]')} AS c7,
+             {_sql_float('f[8]')} AS c8, {_sql_int('f[9]', 'SMALLINT')} AS pc,
+             {_sql_int('f[10]', 'BIGINT')} AS taxi, {_sql_int('f[11]', 'BIGINT')} AS driver
+      FROM s),
+parsed AS (SELECT *, CASE WHEN n <> 11 THEN 'field_count' WHEN ride_id IS NULL THEN 'number'
+                   WHEN tag IS NULL OR tag NOT IN ('START', 'END') THEN 'tag'
+                   WHEN t3 IS NULL OR t4 IS NULL THEN 'time'
+                   WHEN c5 IS NULL OR c6 IS NULL OR c7 IS NULL OR c8 IS NULL OR pc IS NULL
+                        OR taxi IS NULL OR driver IS NULL THEN 'number' END AS reason
+           FROM t),
+events AS (SELECT line_id, arrival_ts, ride_id, tag = 'START' AS is_start,
+                  CASE WHEN tag = 'START' THEN t3 ELSE t4 END AS start_time,
+                  CASE WHEN tag = 'START' THEN t4 ELSE t3 END AS end_time, t3 AS event_time,
+                  c5 AS start_lon, c6 AS start_lat, c7 AS end_lon, c8 AS end_lat,
+                  pc AS passenger_cnt, taxi AS taxi_id, driver AS driver_id
+           FROM parsed WHERE reason IS NULL),
+dedupe AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ride_id
+                          ORDER BY event_time, NOT is_start, line_id) AS rn FROM events) WHERE rn = 1),
+area AS (SELECT * FROM dedupe
+         WHERE NOT isnan(start_lon) AND NOT isnan(start_lat) AND NOT isnan(end_lon) AND NOT isnan(end_lat)
+           AND CAST(start_lon AS DOUBLE) BETWEEN -74.05 AND -73.7
+           AND CAST(start_lat AS DOUBLE) BETWEEN 40.5 AND 41.0
+           AND CAST(end_lon AS DOUBLE) BETWEEN -74.05 AND -73.7
+           AND CAST(end_lat AS DOUBLE) BETWEEN 40.5 AND 41.0)
+"""
+
+RIDE_INGEST_SQL = RIDE_PARSE_SQL + "SELECT * FROM events"
+RIDE_INGEST_REJECTS_SQL = RIDE_PARSE_SQL + "SELECT line_id, source, line, reason FROM parsed WHERE reason IS NOT NULL"
+RIDE_DEDUPE_SQL = RIDE_PARSE_SQL + """SELECT ride_id, line_id, is_start, start_time, end_time, event_time,
+  start_lon, start_lat, end_lon, end_lat, passenger_cnt, taxi_id, driver_id FROM dedupe"""
+RIDES_IN_AREA_SQL = RIDE_PARSE_SQL + """SELECT ride_id, taxi_id, start_time, end_time, start_lon, start_lat,
+  end_lon, end_lat FROM area"""
+PICKUP_CELL_COUNTS_SQL = RIDE_PARSE_SQL + """SELECT CAST(floor((74.05::DOUBLE - abs(start_lon::DOUBLE)) / 0.0014::DOUBLE)
+    + 250 * floor((41.0::DOUBLE - start_lat::DOUBLE) / 0.00125::DOUBLE) AS INTEGER) AS cell_id,
+  count(*) AS rides FROM area GROUP BY ALL"""
+TRIP_DISTANCES_SQL = RIDE_PARSE_SQL + """SELECT ride_id, 110.25 * sqrt(pow(CAST(end_lat - start_lat AS DOUBLE), 2)
+  + pow(CAST(end_lon - start_lon AS DOUBLE) * cos(radians(end_lat::DOUBLE)), 2)) AS distance_km FROM area"""
+RIDE_EVENT_ORDER_SQL = RIDE_PARSE_SQL + """SELECT line_id, ride_id, is_start, event_time,
+  row_number() OVER (ORDER BY event_time, NOT is_start, ride_id, line_id) AS position FROM events"""
+_WATERMARKED = """, marks AS (SELECT arrival_ts, max(max(event_time)) OVER (ORDER BY arrival_ts
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 100 SECOND AS watermark
+    FROM events GROUP BY arrival_ts),
+w AS (SELECT e.*, m.watermark, to_timestamp(floor(epoch(e.event_time) / 10) * 10)::TIMESTAMP AS window_start
+      FROM events e JOIN marks m USING (arrival_ts))
+"""
+LATE_RIDE_EVENTS_SQL = RIDE_PARSE_SQL + _WATERMARKED + """SELECT line_id, event_time, window_start, watermark
+  FROM w WHERE window_start + INTERVAL 10 SECOND <= watermark"""
+RIDE_EVENT_COUNTS_10S_SQL = RIDE_PARSE_SQL + _WATERMARKED + """SELECT window_start,
+  window_start + INTERVAL 10 SECOND AS window_end, count(*) AS events FROM w
+  WHERE watermark IS NULL OR window_start + INTERVAL 10 SECOND > watermark GROUP BY ALL"""

@@ -83,3 +83,18 @@ def running_word_counts_over_five(spark: SparkSession, data_dir: str,
     """
     counts = word_counts(long_words(spark, data_dir))
     return expand_running_counts(counts, ["word"], "frequency", "count", first=threshold + 1)
+
+
+# Reference SQL (DuckDB dialect): tokens by single spaces, trailing empty tokens
+# dropped, an empty line giving one empty token.
+_TOKENS_SQL = """
+WITH l AS (SELECT line_id, text, rtrim(text, ' ') AS s FROM text_lines),
+t AS (SELECT line_id, unnest(CASE WHEN text = '' THEN [''] WHEN s = '' THEN []::VARCHAR[]
+                                  ELSE string_split(s, ' ') END) AS word FROM l)
+"""
+WORD_FREQUENCY_SPACE_SQL = _TOKENS_SQL + "SELECT word, count(*) AS frequency FROM t GROUP BY word"
+TOP_WORDS_SQL = _TOKENS_SQL + """SELECT CAST(rank AS INTEGER) AS rank, word, frequency FROM (
+  SELECT word, count(*) AS frequency, row_number() OVER (ORDER BY count(*) DESC, word) AS rank
+  FROM t WHERE length(word) > 2 GROUP BY word) WHERE rank <= 100"""
+RUNNING_WORD_COUNTS_SQL = _TOKENS_SQL + """SELECT word, CAST(k AS BIGINT) AS count FROM (
+  SELECT word, count(*) AS n FROM t WHERE length(word) > 2 GROUP BY word) c, range(6, n + 1) r(k)"""

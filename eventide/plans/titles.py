@@ -60,3 +60,21 @@ def title_top3_sliding_report(spark: SparkSession, data_dir: str, n: int = 3) ->
 def title_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyless messages a publish of the titles sends: one per non-null value."""
     return messages_to_publish(title_messages(spark, data_dir), "value")
+
+
+# Reference SQL (DuckDB dialect) stating what the title jobs return.
+TITLE_TOTALS_SQL = """SELECT value AS title, count(*) AS messages FROM title_messages
+WHERE value IS NOT NULL GROUP BY value"""
+TITLE_SLIDING_COUNTS_SQL = """
+WITH m AS (SELECT value AS title, CAST(floor(epoch_us(msg_ts) / 5000000) AS BIGINT) * 5 AS b
+           FROM title_messages WHERE value IS NOT NULL),
+w AS (SELECT b - 5 * k AS s, title FROM m, range(60) r(k))
+SELECT to_timestamp(s)::TIMESTAMP AS window_start, to_timestamp(s + 300)::TIMESTAMP AS window_end, title,
+       count(*) AS messages FROM w GROUP BY ALL"""
+TITLE_WINDOW_TOP_N_SQL = """
+WITH m AS (SELECT value AS title, CAST(floor(epoch_us(msg_ts) / 5000000) AS BIGINT) * 5 AS b
+           FROM title_messages WHERE value IS NOT NULL),
+c AS (SELECT b - 5 * k AS s, title, count(*) AS messages FROM m, range(60) r(k) GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY s ORDER BY messages DESC, title) AS rank FROM c)
+SELECT to_timestamp(s)::TIMESTAMP AS window_start, CAST(rank AS INTEGER) AS rank, title, messages
+FROM r WHERE rank <= 3"""
