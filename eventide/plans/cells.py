@@ -101,15 +101,16 @@ def cell_group_running_totals(spark: SparkSession, data_dir: str, columns=store.
 
 
 # Reference SQL (DuckDB dialect) stating what the cell jobs return.
-CELL_CURRENT_VALUES_SQL = """SELECT row_key, family, qualifier, max(version_ms) AS version_ms,
-  arg_max(value, (version_ms, value IS NOT NULL, value)) AS value
-FROM order_cells GROUP BY row_key, family, qualifier"""
-CELL_RANGE_SCAN_SQL = """SELECT row_key, family, qualifier, max(version_ms) AS version_ms,
-  arg_max(value, (version_ms, value IS NOT NULL, value)) AS value
-FROM order_cells
-WHERE family || ':' || qualifier IN ('cf1:name', 'cf2:amount', 'cf3:groupId')
-  AND version_ms >= 1741132800000 AND version_ms < 1741132800000 + 86400000
-GROUP BY row_key, family, qualifier"""
+CELL_CURRENT_VALUES_SQL = """SELECT row_key, family, qualifier, version_ms, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier
+                               ORDER BY version_ms DESC, value DESC NULLS LAST) AS rn
+  FROM order_cells) WHERE rn = 1"""
+CELL_RANGE_SCAN_SQL = """SELECT row_key, family, qualifier, version_ms, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier
+                               ORDER BY version_ms DESC, value DESC NULLS LAST) AS rn
+  FROM order_cells
+  WHERE family || ':' || qualifier IN ('cf1:name', 'cf2:amount', 'cf3:groupId')
+    AND version_ms >= 1741132800000 AND version_ms < 1741132800000 + 86400000) WHERE rn = 1"""
 _DECODE_SQL = r"""
 WITH c AS (SELECT row_key, family, qualifier, version_ms, decode(value) AS v,
                   string_split(rtrim(decode(value), ','), ',') AS f

@@ -118,10 +118,10 @@ def approx_trip_distance_quantiles(spark: SparkSession, data_dir: str,
                     "distance_km"))
 
 
-def travel_time_features(rides: DataFrame) -> DataFrame:
+def travel_time_features(rides: DataFrame, keep: tuple[str, ...] = ("ride_id",)) -> DataFrame:
     """Duration, distance, drop-off cell and 45-degree direction sector of each ride."""
     return rides.select(
-        "ride_id",
+        *keep,
         (F.unix_micros("end_time") - F.unix_micros("start_time")).cast("double").alias("_us"),
         _distance().alias("distance_km"), _end_cell().alias("to_cell"),
         F.floor(_heading() / 45).cast("int").alias("sector")
