@@ -77,10 +77,12 @@ def _gram_join(probes: DataFrame, side: DataFrame) -> DataFrame:
     long_hits = (long_probes.join(grams, "_gram")
                  .filter(F.col("_line").contains(F.col("_probe")))
                  .select("_probe").distinct())
+    def substrings_of_length(k: int):
+        return F.transform(F.sequence(F.lit(1), F.greatest(n - k + 1, F.lit(0))),
+                           lambda i: F.substring("_line", i, k))
+
     short = side.select(F.explode(F.array_distinct(F.flatten(F.array(*[
-        F.transform(F.sequence(F.lit(1), F.greatest(n - k + 1, F.lit(0))),
-                    lambda i, k=k: F.substring("_line", i, k))
-        for k in range(1, GRAM)])))).alias("_probe"))
+        substrings_of_length(k) for k in range(1, GRAM)])))).alias("_probe"))
     empty = side.limit(1).select(F.lit("").alias("_probe"))
     short_subs = short.filter(F.length("_probe") > 0).union(empty).distinct()
     short_hits = probes.filter(F.length("_probe") < GRAM).join(short_subs, "_probe", "left_semi")
