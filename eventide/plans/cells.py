@@ -127,3 +127,34 @@ CELL_VALUE_DECODE_SQL = _DECODE_SQL + """SELECT row_key, family, qualifier, vers
   group_id FROM r WHERE reason IS NULL"""
 CELL_VALUE_DECODE_REJECTS_SQL = _DECODE_SQL + """SELECT row_key, family, qualifier, version_ms, v AS value,
   reason FROM r WHERE reason IS NOT NULL"""
+_FEED_SQL = r"""
+WITH sel AS (SELECT *, (version_ms // 2000) * 2000 AS slice_start_ms FROM order_cells
+             WHERE family || ':' || qualifier IN ('cf1:name', 'cf2:amount', 'cf3:groupId')),
+feed AS (SELECT slice_start_ms, row_key, family, qualifier, version_ms, value FROM (
+           SELECT *, row_number() OVER (PARTITION BY slice_start_ms, row_key, family, qualifier
+                                        ORDER BY version_ms DESC, value DESC NULLS LAST) AS rn FROM sel)
+         WHERE rn = 1),
+f AS (SELECT *, string_split(rtrim(decode(value), ','), ',') AS t FROM feed),
+d AS (SELECT *, t[1] AS name,
+             CASE WHEN regexp_full_match(t[3], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                  THEN TRY_CAST(t[3] AS DOUBLE) END AS amount,
+             CASE WHEN regexp_full_match(t[4], '[+-]?[0-9]+') THEN TRY_CAST(t[4] AS INTEGER) END AS group_id
+      FROM f WHERE value IS NOT NULL)
+"""
+CELL_CHANGE_FEED_SLICES_SQL = _FEED_SQL + "SELECT * EXCLUDE (t, name, amount, group_id) FROM d UNION ALL " \
+    "SELECT slice_start_ms, row_key, family, qualifier, version_ms, value FROM feed WHERE value IS NULL"
+CELL_GROUP_RUNNING_TOTALS_SQL = _FEED_SQL + """SELECT group_id,
+  arg_min(name, (version_ms, row_key, family, qualifier)) AS name, sum(amount) AS total, count(*) AS cells
+FROM d WHERE amount IS NOT NULL AND group_id IS NOT NULL AND len(t) >= 4 GROUP BY group_id"""
+CELL_DECODED_GROUP_TOTALS_SQL = r"""
+WITH cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier
+                                      ORDER BY version_ms DESC, value DESC NULLS LAST) AS rn
+                            FROM order_cells WHERE family || ':' || qualifier IN ('cf1:name', 'cf2:amount', 'cf3:groupId'))
+             WHERE rn = 1 AND value IS NOT NULL),
+f AS (SELECT string_split(rtrim(decode(value), ','), ',') AS t FROM cur),
+d AS (SELECT CASE WHEN regexp_full_match(t[3], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                  THEN TRY_CAST(t[3] AS DOUBLE) END AS amount,
+             CASE WHEN regexp_full_match(t[4], '[+-]?[0-9]+') THEN TRY_CAST(t[4] AS INTEGER) END AS group_id,
+             len(t) AS n FROM f)
+SELECT group_id, sum(amount) AS total, count(*) AS cells FROM d
+WHERE amount IS NOT NULL AND group_id IS NOT NULL AND n >= 4 GROUP BY group_id"""

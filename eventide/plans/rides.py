@@ -247,3 +247,35 @@ LATE_RIDE_EVENTS_SQL = RIDE_PARSE_SQL + _WATERMARKED + """SELECT line_id, event_
 RIDE_EVENT_COUNTS_10S_SQL = RIDE_PARSE_SQL + _WATERMARKED + """SELECT window_start,
   window_start + INTERVAL 10 SECOND AS window_end, count(*) AS events FROM w
   WHERE watermark IS NULL OR window_start + INTERVAL 10 SECOND > watermark GROUP BY ALL"""
+_CELL = ("CAST(floor((74.05::DOUBLE - abs({lon}::DOUBLE)) / 0.0014::DOUBLE) "
+         "+ 250 * floor((41.0::DOUBLE - {lat}::DOUBLE) / 0.00125::DOUBLE) AS INTEGER)")
+_INSIDE = ("(NOT isnan({lon}) AND NOT isnan({lat}) AND {lon}::DOUBLE BETWEEN -74.05 AND -73.7 "
+           "AND {lat}::DOUBLE BETWEEN 40.5 AND 41.0)")
+PICKUP_CELL_SLIDING_TOP_N_SQL = RIDE_PARSE_SQL + _WATERMARKED + f""",
+p AS (SELECT event_time, watermark, {_CELL.format(lon='start_lon', lat='start_lat')} AS cell_id,
+             CAST(floor(epoch(event_time) / 5) AS BIGINT) * 5 AS b FROM w
+      WHERE is_start AND {_INSIDE.format(lon='start_lon', lat='start_lat')}),
+c AS (SELECT b - 5 * k AS s, cell_id, count(*) AS pickups FROM p, range(60) r(k)
+      WHERE watermark IS NULL OR to_timestamp(b - 5 * k + 300)::TIMESTAMP > watermark GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY s ORDER BY pickups DESC, cell_id) AS rank FROM c)
+SELECT to_timestamp(s)::TIMESTAMP AS window_start, CAST(rank AS INTEGER) AS rank, cell_id, pickups
+FROM r WHERE rank <= 3"""
+BUSY_CELLS_PER_HOUR_SQL = RIDE_PARSE_SQL + f""",
+o AS (SELECT event_time, is_start, CASE WHEN is_start THEN start_lon ELSE end_lon END AS lon,
+             CASE WHEN is_start THEN start_lat ELSE end_lat END AS lat FROM events)
+SELECT date_trunc('hour', event_time) AS hour_start, {_CELL.format(lon='lon', lat='lat')} AS cell_id, is_start,
+       count(*) AS events
+FROM o WHERE {_INSIDE.format(lon='lon', lat='lat')} GROUP BY ALL HAVING count(*) >= 5"""
+DROPOFF_CELL_CENTERS_SQL = RIDE_PARSE_SQL + f""",
+d AS (SELECT {_CELL.format(lon='end_lon', lat='end_lat')} AS cell_id, count(*) AS rides FROM area GROUP BY ALL)
+SELECT cell_id, rides, CAST(-(74.05::DOUBLE - 0.0014::DOUBLE * (cell_id % 250) - 0.0007::DOUBLE) AS FLOAT) AS center_lon,
+       CAST(41.0::DOUBLE - 0.00125::DOUBLE * (cell_id // 250) - 0.000625::DOUBLE AS FLOAT) AS center_lat FROM d"""
+CELL_FLOW_COUNTS_SQL = RIDE_PARSE_SQL + f"""SELECT {_CELL.format(lon='start_lon', lat='start_lat')} AS from_cell,
+  {_CELL.format(lon='end_lon', lat='end_lat')} AS to_cell, count(*) AS rides,
+  avg(110.25 * sqrt(pow(CAST(end_lat - start_lat AS DOUBLE), 2)
+      + pow(CAST(end_lon - start_lon AS DOUBLE) * cos(radians(end_lat::DOUBLE)), 2))) AS mean_distance_km
+FROM area GROUP BY ALL"""
+TRIP_HEADINGS_SQL = RIDE_PARSE_SQL + """SELECT ride_id, CAST(floor(
+  (degrees(atan2(-CAST(end_lat - start_lat AS DOUBLE) + 0.0,
+                 CAST(end_lon - start_lon AS DOUBLE) * cos(radians(start_lat::DOUBLE)) + 0.0)) + 360) % 360) AS INTEGER)
+  AS heading FROM area"""

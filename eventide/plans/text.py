@@ -98,3 +98,13 @@ TOP_WORDS_SQL = _TOKENS_SQL + """SELECT CAST(rank AS INTEGER) AS rank, word, fre
   FROM t WHERE length(word) > 2 GROUP BY word) WHERE rank <= 100"""
 RUNNING_WORD_COUNTS_SQL = _TOKENS_SQL + """SELECT word, CAST(k AS BIGINT) AS count FROM (
   SELECT word, count(*) AS n FROM t WHERE length(word) > 2 GROUP BY word) c, range(6, n + 1) r(k)"""
+TEXT_TOKENS_SQL = """
+WITH l AS (SELECT line_id, text, rtrim(text, ' ') AS s FROM text_lines),
+a AS (SELECT line_id, CASE WHEN text = '' THEN [''] WHEN s = '' THEN []::VARCHAR[]
+                           ELSE string_split(s, ' ') END AS toks FROM l)
+SELECT line_id, CAST(i - 1 AS INTEGER) AS pos, toks[i] AS token FROM a, range(1, len(toks) + 1) r(i)"""
+WORD_FREQUENCY_NONWORD_SQL = """
+WITH l AS (SELECT text, regexp_replace(text, '[^A-Za-z0-9_]+$', '') AS s FROM text_lines),
+t AS (SELECT unnest(CASE WHEN text = '' THEN [''] WHEN s = '' THEN []::VARCHAR[]
+                         ELSE regexp_split_to_array(s, '[^A-Za-z0-9_]+') END) AS word FROM l)
+SELECT word, count(*) AS frequency FROM t GROUP BY word"""

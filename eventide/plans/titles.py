@@ -78,3 +78,10 @@ c AS (SELECT b - 5 * k AS s, title, count(*) AS messages FROM m, range(60) r(k)
 r AS (SELECT *, row_number() OVER (PARTITION BY s ORDER BY messages DESC, title) AS rank FROM c)
 SELECT to_timestamp(s)::TIMESTAMP AS window_start, CAST(rank AS INTEGER) AS rank, title, messages
 FROM r WHERE rank <= 3"""
+TITLE_TOP3_SLIDING_REPORT_SQL = TITLE_WINDOW_TOP_N_SQL.replace(
+    "SELECT to_timestamp(s)::TIMESTAMP AS window_start, CAST(rank AS INTEGER) AS rank, title, messages\nFROM r WHERE rank <= 3",
+    """SELECT to_timestamp(s)::TIMESTAMP AS window_start, to_timestamp(s + 300)::TIMESTAMP AS window_end,
+  '=======Start==========' || chr(10) || '热销图书列表:' || chr(10) || strftime(to_timestamp(s + 300)::TIMESTAMP, '%Y-%m-%d %H:%M:%S') || '.0'
+  || chr(10) || '{' || string_agg(messages || '=(' || title || ',' || messages || ')', ', ' ORDER BY rank) || '}' || chr(10)
+  || '========End=======' || chr(10) AS report
+FROM r WHERE rank <= 3 GROUP BY s""")

@@ -1,4 +1,7 @@
-"""Each job against its reference SQL run by DuckDB over the same Parquet tables."""
+"""Each job against its reference SQL run by DuckDB over the same Parquet tables.
+
+The reference SQL lives next to each job as a module constant (DuckDB dialect).
+"""
 
 import os
 
@@ -43,6 +46,17 @@ CASES = {
     "cache_file_lookup": (lookup.cache_file_lookup, lookup.CACHE_FILE_LOOKUP_SQL),
     "cache_file_misses": (lookup.cache_file_misses, lookup.CACHE_FILE_MISSES_SQL),
     "broadcast_list_attach": (lookup.broadcast_list_attach, lookup.BROADCAST_LIST_ATTACH_SQL),
+    "pickup_cell_sliding_top_n": (rides.pickup_cell_sliding_top_n, rides.PICKUP_CELL_SLIDING_TOP_N_SQL),
+    "busy_cells_per_hour": (rides.busy_cells_per_hour, rides.BUSY_CELLS_PER_HOUR_SQL),
+    "dropoff_cell_centers": (geo.dropoff_cell_centers, rides.DROPOFF_CELL_CENTERS_SQL),
+    "cell_flow_counts": (geo.cell_flow_counts, rides.CELL_FLOW_COUNTS_SQL),
+    "trip_headings": (geo.trip_headings, rides.TRIP_HEADINGS_SQL),
+    "cell_change_feed_slices": (cells.cell_change_feed_slices, cells.CELL_CHANGE_FEED_SLICES_SQL),
+    "cell_group_running_totals": (cells.cell_group_running_totals, cells.CELL_GROUP_RUNNING_TOTALS_SQL),
+    "cell_decoded_group_totals": (cells.cell_decoded_group_totals, cells.CELL_DECODED_GROUP_TOTALS_SQL),
+    "text_tokens": (text.text_tokens, text.TEXT_TOKENS_SQL),
+    "word_frequency_nonword": (text.word_frequency_nonword, text.WORD_FREQUENCY_NONWORD_SQL),
+    "title_top3_sliding_report": (titles.title_top3_sliding_report, titles.TITLE_TOP3_SLIDING_REPORT_SQL),
 }
 
 
