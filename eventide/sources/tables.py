@@ -28,12 +28,22 @@ def as_utc_timestamps(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
-               columns: list[str] | None = None) -> DataFrame:
-    """Read one table; ``columns`` prunes the Parquet scan to what the job needs."""
+               columns: list[str] | None = None, spread: bool = True) -> DataFrame:
+    """Read one table; ``columns`` prunes the Parquet scan to what the job needs.
+
+    A scan splits by file and row group. When a small table yields fewer splits than
+    the cluster has cores, ``spread`` deals its rows round-robin over that many
+    partitions so that the per-row work (parsing, geometry) uses every core. Large
+    tables already have more splits than cores and are read as they are.
+    """
     ensure_utc(spark)
     df = spark.read.parquet(table_path(data_dir, name))
     if columns:
         df = df.select(*columns)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
     return as_utc_timestamps(df)
 
 

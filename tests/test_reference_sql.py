@@ -75,6 +75,7 @@ def assert_same_rows(got, want):
     assert list(got.columns) == list(want.columns)
     assert len(got) == len(want)
     keys = [c for c in got.columns if got[c].dtype.kind != "f"]
+    keys += [c for c in got.columns if c not in keys]
     got = got.sort_values(keys, na_position="first").reset_index(drop=True)
     want = want.sort_values(keys, na_position="first").reset_index(drop=True)
     for c in got.columns:
