@@ -106,3 +106,29 @@ def test_batch_watermark_matches_per_arrival_rule(spark, data_root):
     counts = ride_jobs.ride_event_counts_10s(spark, f"{data_root}/sf0.001")
     total = ride_jobs.ride_events(spark, f"{data_root}/sf0.001").count()
     assert counts.agg(F.sum("events")).first()[0] + late.count() == total
+
+
+def test_cell_feed_stream_matches_batch_totals(spark, data_root, scratch):
+    from eventide.plans import cells as cell_jobs
+    from eventide.sources import cells as store
+    from eventide.streaming.cells import cell_group_totals_stream
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    src = f"{data_root}/sf0.001"
+    parts = f"{scratch}/parts"
+    os.makedirs(parts)
+    _split_feed(spark, src, "order_cells", parts, 3, "version_ms")
+    # A made-up far-future cell, so that every real slice closes before the input ends.
+    closing = pa.table({"row_key": ["zz"], "family": ["cf1"], "qualifier": ["name"],
+                        "version_ms": pa.array([4_000_000_000_000], pa.int64()),
+                        "value": pa.array([None], pa.binary())})
+    pq.write_table(closing, f"{parts}/order_cells-999.parquet")
+    os.utime(f"{parts}/order_cells-999.parquet", (1_800_000_000, 1_800_000_000))
+    out = f"{scratch}/out"
+    got = cell_group_totals_stream(spark, parts, out)
+    want = cell_jobs.cell_group_running_totals(spark, src)
+    g = {r["group_id"]: (r["name"], round(r["total"], 6), r["cells"]) for r in got.collect()}
+    w = {r["group_id"]: (r["name"], round(r["total"], 6), r["cells"]) for r in want.collect()}
+    assert g == w
+    current = store.current_cells(store.read_cell_table(spark, f"{out}/result_cells"))
+    assert current.filter("qualifier = 'total'").count() == len(w)
