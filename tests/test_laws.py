@@ -89,3 +89,34 @@ def test_orders_to_cells_keeps_latest_line_per_id(spark, data_root, scratch):
             assert c["value"] == row[c["qualifier"]]
     again = orders.orders_to_cells(spark, folder, f"{scratch}/cells").toPandas()
     assert len(again) == len(cells)
+
+
+def test_strict_ingest_fails_on_a_bad_line(spark, data_root, scratch):
+    import pytest
+    with pytest.raises(Exception) as err:
+        rides.ride_ingest(spark, f"{data_root}/sf0.001", f"{scratch}/strict", strict=True).count()
+    assert "Invalid record" in str(err.value)
+
+
+def test_gzip_feed_text_reads_back(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    rides.ride_csv_export(spark, folder, f"{scratch}/export")
+    lines = feeds.read_feed_text(spark, f"{scratch}/export/*.gz")
+    assert lines.filter(F.col("source").endswith(".gz")).count() == lines.count()
+    back = feeds.ride_events(lines)
+    cols = [c for c in feeds.RIDE_COLUMNS if c not in ("arrival_ts", "line_id")]
+    assert back.select(*cols).exceptAll(rides.ride_events(spark, folder).select(*cols)).count() == 0
+    assert back.count() == rides.ride_events(spark, folder).count()
+
+
+def test_topic_messages_keep_values(spark, data_root, scratch):
+    from eventide.plans import titles
+    from eventide.sources.topics import publish
+    folder = f"{data_root}/sf0.001"
+    msgs = titles.title_topic_publish(spark, folder)
+    publish(msgs, servers="", topic="titles", fmt="parquet", path=f"{scratch}/topic")
+    written = spark.read.parquet(f"{scratch}/topic")
+    source = spark.read.parquet(f"{folder}/title_messages.parquet").filter(F.col("value").isNotNull())
+    assert written.count() == source.count()
+    assert written.filter(F.col("key").isNotNull()).count() == 0
+    assert written.select("value").exceptAll(source.select("value")).count() == 0

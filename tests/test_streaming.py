@@ -132,3 +132,37 @@ def test_cell_feed_stream_matches_batch_totals(spark, data_root, scratch):
     assert g == w
     current = store.current_cells(store.read_cell_table(spark, f"{out}/result_cells"))
     assert current.filter("qualifier = 'total'").count() == len(w)
+
+
+def test_streaming_hotspots_rank_closed_windows_like_batch(spark, scratch):
+    from eventide.streaming.jobs import pickup_hotspots_stream
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    base = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
+    # Made-up pickups in three cells over ten minutes, in two files; no event is late.
+    pts = {0: (-74.0493, 40.999375), 1: (-74.0479, 40.999375), 2: (-74.0465, 40.999375)}
+    rows = [(base + dt.timedelta(seconds=7 * i), pts[(i * i) % 3]) for i in range(90)]
+    os.makedirs(f"{scratch}/in")
+    for k, chunk in enumerate((rows[:45], rows[45:])):
+        table = pa.table({
+            "event_time": pa.array([t for t, _ in chunk], pa.timestamp("us", tz="UTC")),
+            "is_start": [True] * len(chunk),
+            "start_lon": pa.array([p[0] for _, p in chunk], pa.float32()),
+            "start_lat": pa.array([p[1] for _, p in chunk], pa.float32())})
+        pq.write_table(table, f"{scratch}/in/part-{k}.parquet")
+        os.utime(f"{scratch}/in/part-{k}.parquet", (1_700_000_000 + k, 1_700_000_000 + k))
+    stream = (spark.readStream.schema("event_time timestamp, is_start boolean, start_lon float, start_lat float")
+              .option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in"))
+    pickup_hotspots_stream(stream, f"{scratch}/out", f"{scratch}/cp")
+    got = spark.read.parquet(f"{scratch}/out")
+    from eventide.functions import geo
+    from eventide.operators.windows import sliding_counts, top_n_per_group
+    batch = spark.read.parquet(f"{scratch}/in").select(
+        "event_time", geo.cell_id(F.col("start_lon"), F.col("start_lat")).alias("cell_id"))
+    counts = sliding_counts(batch, "event_time", ["cell_id"], 300, 5, out="pickups")
+    want = top_n_per_group(counts, ["window_start"], [F.col("pickups").desc(), F.col("cell_id")], 3)
+    closed = got.agg(F.max("window_start")).first()[0]
+    want = want.filter(F.col("window_start") <= closed).select("window_start", "cell_id", "pickups", "rank")
+    got = got.select("window_start", "cell_id", "pickups", "rank")
+    assert got.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
