@@ -27,13 +27,15 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
     Rows are range-partitioned and sorted within each partition, so
     ``monotonically_increasing_id`` encodes (partition, index). A table of partition
     sizes (one row per partition, a bounded broadcast) turns that into positions.
-    Both uses of the sorted data share one shuffle, and because the order is total
-    a recomputed partition gives the same positions.
+    The tagged rows are checkpointed to the shared checkpoint folder, so sizes and
+    ids come from the same materialised data even if a stage is recomputed after
+    an executor is lost.
     """
     n = _partitions(df, partitions)
     tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright(F.col("_mid"), 33)))
+              .withColumn("_part", F.shiftright(F.col("_mid"), 33))
+              .checkpoint())
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",
@@ -50,9 +52,12 @@ def exclusive_prefix_max(df: DataFrame, order_col: str, value_col: str, out: str
     """For each row, the max of ``value_col`` over rows with a smaller ``order_col``.
 
     ``order_col`` must be unique (aggregate first). Null when no row precedes.
+    The chunk-tagged rows are checkpointed, so the chunk maxima and the scans
+    inside chunks see the same chunks.
     """
     n = _partitions(df, partitions)
-    ranged = df.repartitionByRange(n, order_col).withColumn("_chunk", F.spark_partition_id())
+    ranged = (df.repartitionByRange(n, order_col).withColumn("_chunk", F.spark_partition_id())
+              .checkpoint())
     chunk_max = ranged.groupBy("_chunk").agg(F.max(value_col).alias("_cmax"))
     before = chunk_max.select(
         "_chunk",
@@ -73,11 +78,13 @@ def running_sum(df: DataFrame, key: str, order: list[str], value: str, out: str,
     A hot key is not handled by one task: rows are range-partitioned on
     ``(key, order)``, so a large key spans several chunks. Each chunk computes local
     running sums; the sums of earlier chunks of the same key come from a small
-    table with one row per (key, chunk).
+    table with one row per (key, chunk). The chunk-tagged rows are checkpointed,
+    so both sides agree on the chunks.
     """
     n = _partitions(df, partitions)
     ranged = (df.repartitionByRange(n, key, *order)
-              .withColumn("_chunk", F.spark_partition_id()))
+              .withColumn("_chunk", F.spark_partition_id())
+              .checkpoint())
     chunk_sums = ranged.groupBy(key, "_chunk").agg(F.sum(value).alias("_csum"))
     offsets = chunk_sums.select(
         key, "_chunk",

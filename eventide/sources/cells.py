@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.parsing import first_failure, parse_decimal, parse_integer, split_fields
+from eventide.functions.parsing import first_failure, parse_decimal, parse_integer, split_once
 
 CELL_KEY = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = CELL_KEY + ["version_ms", "value"]
@@ -91,19 +91,19 @@ def decode_order_cells(cells: DataFrame) -> DataFrame:
     field 3 not a number, fewer than 4 fields, field 4 not a 32-bit integer.
     """
     text = F.decode(F.col("value"), "UTF-8")
-    f = split_fields(text, ",")
-    amount = parse_decimal(F.get(f, 2), "double")
-    group_id = parse_integer(F.get(f, 3), "int")
+    split = cells.select("*", text.alias("text"), split_once(text, ",").alias("_f"))
+    f = F.col("_f")
+    typed = split.select("*", F.size(f).alias("_n"), F.get(f, 0).alias("name"),
+                         parse_decimal(F.get(f, 2), "double").alias("amount"),
+                         parse_integer(F.get(f, 3), "int").alias("group_id"))
     reason = first_failure([
         (F.col("value").isNotNull(), "null"),
-        (F.size(f) >= 3, "field_count"),
-        (amount.isNotNull(), "amount"),
-        (F.size(f) >= 4, "field_count"),
-        (group_id.isNotNull(), "group"),
+        (F.col("_n") >= 3, "field_count"),
+        (F.col("amount").isNotNull(), "amount"),
+        (F.col("_n") >= 4, "field_count"),
+        (F.col("group_id").isNotNull(), "group"),
     ])
-    return cells.select("*", text.alias("text"), F.get(f, 0).alias("name"),
-                        amount.alias("amount"), group_id.alias("group_id"),
-                        reason.alias("reason"))
+    return typed.select(*[c for c in typed.columns if c not in ("_f", "_n")], reason.alias("reason"))
 
 
 def rows_to_cells(rows: DataFrame, row_key: Column, mapping: dict[str, Column],

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.parsing import (first_failure, parse_float_field, parse_integer,
-                                        parse_time, split_fields, split_once)
+                                        parse_time, split_once)
 
 RIDE_FIELDS = 11
 FARE_FIELDS = 8

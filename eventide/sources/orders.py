@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.parsing import first_failure, parse_decimal, parse_integer, split_fields
+from eventide.functions.parsing import first_failure, parse_decimal, parse_integer, split_once
 
 ORDER_COLUMNS = ["line_id", "id", "name", "book", "price"]
 ORDER_REJECT_COLUMNS = ["line_id", "line", "reason"]
@@ -17,16 +17,17 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     dropped). Valid: token 1 a 32-bit integer, at least 4 tokens, token 4 a decimal
     number. Tokens after the fourth are ignored. The first failing check, in that
     order, is the ``reason``; a doubled space shifts the later tokens."""
-    t = split_fields(F.col("line"), " ")
-    order_id = parse_integer(F.get(t, 0), "int")
-    price = parse_decimal(F.get(t, 3), "double")
+    split = lines.select("line_id", "line", split_once(F.col("line"), " ").alias("_t"))
+    t = F.col("_t")
+    typed = split.select("line_id", "line", F.size(t).alias("_n"),
+                         parse_integer(F.get(t, 0), "int").alias("id"), F.get(t, 1).alias("name"),
+                         F.get(t, 2).alias("book"), parse_decimal(F.get(t, 3), "double").alias("price"))
     reason = first_failure([
-        (order_id.isNotNull(), "id"),
-        (F.size(t) >= 4, "token_count"),
-        (price.isNotNull(), "price"),
+        (F.col("id").isNotNull(), "id"),
+        (F.col("_n") >= 4, "token_count"),
+        (F.col("price").isNotNull(), "price"),
     ])
-    return lines.select("line_id", "line", order_id.alias("id"), F.get(t, 1).alias("name"),
-                        F.get(t, 2).alias("book"), price.alias("price"), reason.alias("reason"))
+    return typed.select("line_id", "line", "id", "name", "book", "price", reason.alias("reason"))
 
 
 def orders(lines: DataFrame) -> DataFrame:
