@@ -99,20 +99,27 @@ def running_sum(df: DataFrame, key: str, order: list[str], value: str, out: str,
             .drop("_chunk", "_local", "_offset"))
 
 
-def expand_running_counts(counts: DataFrame, keys: list[str], total: str, out: str,
-                          first: int = 1, chunk: int = 1 << 16) -> DataFrame:
-    """For each key seen ``total`` times, one row per running count ``first..total``.
+def expand_ranges(ranges: DataFrame, keys: list[str], lo: str, hi: str, out: str,
+                  chunk: int = 1 << 16) -> DataFrame:
+    """One row per integer ``lo..hi`` of each input row (none when ``lo > hi``).
 
-    The counts are produced in chunks of at most ``chunk`` values, and the chunks
-    are spread over tasks before they are expanded, so a key seen billions of times
+    Ranges are cut into chunks of at most ``chunk`` values and the chunks are
+    spread over tasks before they are expanded, so a range of billions of values
     never builds one huge array in one task.
     """
-    ranges = (counts.filter(F.col(total) >= first)
-              .select(*keys, F.col(total).alias("_n"),
+    pieces = (ranges.filter(F.col(hi) >= F.col(lo))
+              .select(*keys, F.col(lo).cast("bigint").alias("_lo"), F.col(hi).cast("bigint").alias("_hi"),
                       F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                           F.floor((F.col(total) - first) / chunk).cast("bigint")))
+                                           F.floor((F.col(hi) - F.col(lo)) / chunk).cast("bigint")))
                       .alias("_c"))
-              .repartition(_partitions(counts, None)))
-    lo = F.lit(first).cast("bigint") + F.col("_c") * chunk
-    hi = F.least(F.col("_n"), lo + (chunk - 1))
-    return ranges.select(*keys, F.explode(F.sequence(lo, hi)).alias(out))
+              .repartition(_partitions(ranges, None)))
+    start = F.col("_lo") + F.col("_c") * chunk
+    end = F.least(F.col("_hi"), start + (chunk - 1))
+    return pieces.select(*keys, F.explode(F.sequence(start, end)).alias(out))
+
+
+def expand_running_counts(counts: DataFrame, keys: list[str], total: str, out: str,
+                          first: int = 1, chunk: int = 1 << 16) -> DataFrame:
+    """For each key seen ``total`` times, one row per running count ``first..total``."""
+    return expand_ranges(counts.withColumn("_first", F.lit(first).cast("bigint")), keys, "_first", total,
+                         out, chunk)

@@ -22,6 +22,7 @@ from eventide.session import run_dir
 from eventide.sources import cells as store
 from eventide.sources.tables import stream_table
 from eventide.streaming.runner import run_available
+from eventide.streaming.snapshots import latest_batch
 
 TOTALS_SCHEMA = ("group_id int, name string, first struct<version_ms:bigint, row_key:string, family:string, "
                  "qualifier:string>, total double, cells bigint, batch bigint")
@@ -70,13 +71,11 @@ def cell_group_totals_stream(spark: SparkSession, data_dir: str, out_dir: str |
          .select("row_key", "family", "qualifier", "version_ms", F.col("text").alias("value"), "reason")
          .select(*DECODE_REJECT_COLUMNS)
          .write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}"))
-        prior = session.createDataFrame([], TOTALS_SCHEMA)
-        if batch_id > 0:
-            snapshots = session.read.schema(TOTALS_SCHEMA).parquet(totals_dir)
-            last = snapshots.filter(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
-            if last is not None:
-                prior = snapshots.filter(F.col("batch") == last)
-        merged = (prior.drop("batch").unionByName(_batch_totals(batch))
+        last = latest_batch(session, totals_dir, batch_id)
+        snapshot_schema = TOTALS_SCHEMA.replace(", batch bigint", "")
+        prior = (session.read.schema(snapshot_schema).parquet(f"{totals_dir}/batch={last}") if last is not None
+                 else session.createDataFrame([], snapshot_schema))
+        merged = (prior.unionByName(_batch_totals(batch))
                   .groupBy("group_id")
                   .agg(F.min_by("name", "first").alias("name"), F.min("first").alias("first"),
                        F.sum("total").alias("total"), F.sum("cells").alias("cells")))
@@ -88,9 +87,12 @@ def cell_group_totals_stream(spark: SparkSession, data_dir: str, out_dir: str |
             F.lit(batch_id)), f"{out_dir}/result_cells", load_id=str(batch_id))
 
     run_available(feed.writeStream.outputMode("append").foreachBatch(step), f"{out_dir}/checkpoint")
-    snapshots = spark.read.schema(TOTALS_SCHEMA).parquet(totals_dir)
-    last = snapshots.agg(F.max("batch")).first()[0]
-    return snapshots.filter(F.col("batch") == last).select("group_id", "name", "total", "cells")
+    last = latest_batch(spark, totals_dir, 1 << 62)
+    snapshot_schema = TOTALS_SCHEMA.replace(", batch bigint", "")
+    if last is None:
+        return spark.createDataFrame([], snapshot_schema).select("group_id", "name", "total", "cells")
+    return spark.read.schema(snapshot_schema).parquet(f"{totals_dir}/batch={last}").select(
+        "group_id", "name", "total", "cells")
 
 
 def with_arrival_time(df: DataFrame, name: str = "arrival_ts") -> DataFrame:

@@ -20,7 +20,7 @@ from eventide.sources import feeds
 from eventide.sources.tables import stream_table
 from eventide.streaming.ingest import ingest_stream, read_stream_output
 from eventide.streaming.runner import run_available
-from eventide.streaming.state import first_arrivals, running_counts
+from eventide.streaming.state import first_arrivals, running_counts_by_batch
 
 TEXT_LINE_SCHEMA = "line_id bigint, doc_name string, line_no int, text string"
 
@@ -69,8 +69,9 @@ def taxi_running_ride_counts(spark: SparkSession, data_dir: str, out_dir: str |
     """Running count of started rides per taxi, one output per valid START line."""
     out_dir = out_dir or run_dir(spark, "taxi_running_ride_counts")
     starts = feeds.ride_events(_feed(spark, data_dir, "ride_lines", max_files_per_trigger)).filter("is_start")
-    _to_parquet(running_counts(starts, "taxi_id", out="rides"), out_dir)
-    return spark.read.parquet(f"{out_dir}/table").select("taxi_id", "rides")
+    running_counts_by_batch(starts, "taxi_id", out_dir, f"{out_dir}/checkpoint", out="rides")
+    return spark.read.schema("taxi_id bigint, rides bigint, batch bigint").parquet(
+        f"{out_dir}/table").select("taxi_id", "rides")
 
 
 def _text_stream(spark: SparkSession, data_dir: str, max_files: int) -> DataFrame:
@@ -85,8 +86,9 @@ def running_word_counts_over_five(spark: SparkSession, data_dir: str, out_dir: s
     words = (_text_stream(spark, data_dir, max_files_per_trigger)
              .select(F.explode(space_tokens(F.col("text"))).alias("word"))
              .filter(long_enough(F.col("word"))))
-    _to_parquet(running_counts(words, "word", out="count", threshold=threshold), out_dir)
-    return spark.read.parquet(f"{out_dir}/table").select("word", "count")
+    running_counts_by_batch(words, "word", out_dir, f"{out_dir}/checkpoint", out="count", threshold=threshold)
+    return spark.read.schema("word string, count bigint, batch bigint").parquet(
+        f"{out_dir}/table").select("word", "count")
 
 
 def word_frequency_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,

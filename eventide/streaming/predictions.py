@@ -25,6 +25,7 @@ from eventide.session import run_dir
 from eventide.sources import feeds
 from eventide.sources.tables import stream_table
 from eventide.streaming.runner import run_available
+from eventide.streaming.snapshots import latest_batch
 
 MODEL_KEY = ["to_cell", "sector"]
 SUMS = ["n", "sx", "sy", "sxx", "sxy"]
@@ -86,12 +87,10 @@ def travel_time_predictions(spark: SparkSession, data_dir: str, out_dir: str | N
 
     def step(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        prior = session.createDataFrame([], MODEL_SCHEMA).drop("batch")
-        if batch_id > 0:
-            snapshots = session.read.schema(MODEL_SCHEMA).parquet(model_dir)
-            last = snapshots.filter(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
-            if last is not None:
-                prior = snapshots.filter(F.col("batch") == last).drop("batch")
+        last = latest_batch(session, model_dir, batch_id)
+        model_schema = MODEL_SCHEMA.replace(", batch bigint", "")
+        prior = (session.read.schema(model_schema).parquet(f"{model_dir}/batch={last}") if last is not None
+                 else session.createDataFrame([], model_schema))
         predictions, model = predict_batch(batch, prior)
         predictions.write.mode("overwrite").parquet(f"{pred_dir}/batch={batch_id}")
         model.write.mode("overwrite").parquet(f"{model_dir}/batch={batch_id}")

@@ -10,8 +10,12 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from eventide.operators.ordering import expand_ranges
+from eventide.streaming.runner import run_available
+from eventide.streaming.snapshots import latest_batch
 from eventide.workers import ship_by_value
 
 ship_by_value(__name__)
@@ -40,7 +44,10 @@ def running_counts(stream: DataFrame, key: str, out: str = "count", threshold: i
 
     A key seen ``n`` times in total yields exactly ``threshold+1 .. n`` over the
     life of the query, whatever the micro-batch boundaries. Only the key column is
-    sent to Python, and the output is produced in bounded chunks.
+    sent to Python, and the output is produced in bounded chunks. The state lives in
+    Spark's state store, which suits many keys of modest size at low latency; all
+    rows of one key meet in one task, so for heavily skewed keys use
+    :func:`running_counts_by_batch`.
     """
     key_type = stream.schema[key].dataType.simpleString()
     return (stream.select(key).groupBy(key).applyInPandasWithState(
@@ -72,3 +79,36 @@ def first_arrivals(stream: DataFrame, key: str, order: list[str], columns: list[
     schema = ", ".join(f"{c} {stream.schema[c].dataType.simpleString()}" for c in columns)
     return (stream.select(*columns).groupBy(key).applyInPandasWithState(
         _first_arrival_fn(order), schema, "seen boolean", "append", GroupStateTimeout.NoTimeout))
+
+
+def running_counts_by_batch(stream: DataFrame, key: str, out_dir: str, checkpoint: str,
+                            out: str = "count", threshold: int = 0) -> None:
+    """Emit ``(key, n)`` for each occurrence whose running count ``n`` exceeds
+    ``threshold``, without Python and without sending a hot key's rows to one task.
+
+    Each micro-batch counts its rows per key (a partial aggregate, so a key holding
+    a third of the batch shrinks to one row per partition), joins the counts to the
+    totals snapshot of the previous batch, emits each key's new range of running
+    counts in bounded chunks, and writes the new totals snapshot. Totals and
+    output are written per batch id, so a retried batch rewrites the same rows.
+    """
+    key_type = stream.schema[key].dataType.simpleString()
+    state_dir, rows_dir = f"{out_dir}/totals", f"{out_dir}/table"
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        counts = batch.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        last = latest_batch(session, state_dir, batch_id)
+        prior = (session.read.schema(f"{key} {key_type}, total bigint").parquet(f"{state_dir}/batch={last}")
+                 if last is not None else session.createDataFrame([], f"{key} {key_type}, total bigint"))
+        merged = counts.join(prior, key, "full").select(
+            key, F.coalesce("total", F.lit(0)).alias("_before"), F.coalesce("_n", F.lit(0)).alias("_n"))
+        merged = merged.checkpoint()
+        ranges = merged.select(key, F.greatest(F.col("_before") + 1, F.lit(threshold + 1)).alias("_lo"),
+                               (F.col("_before") + F.col("_n")).alias("_hi"))
+        expand_ranges(ranges, [key], "_lo", "_hi", out).write.mode("overwrite").parquet(
+            f"{rows_dir}/batch={batch_id}")
+        merged.select(key, (F.col("_before") + F.col("_n")).alias("total")).write.mode("overwrite").parquet(
+            f"{state_dir}/batch={batch_id}")
+
+    run_available(stream.select(key).writeStream.foreachBatch(step), checkpoint)

@@ -166,3 +166,20 @@ def test_streaming_hotspots_rank_closed_windows_like_batch(spark, scratch):
     got = got.select("window_start", "cell_id", "pickups", "rank")
     assert got.count() > 0
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_travel_time_model_learns_across_batches(spark, data_root, scratch):
+    from eventide.streaming.predictions import travel_time_predictions
+    src = f"{data_root}/sf0.01"
+    parts = f"{scratch}/parts"
+    os.makedirs(parts)
+    _split_feed(spark, src, "ride_lines", parts, 3, "arrival_ts")
+    preds = travel_time_predictions(spark, parts, f"{scratch}/out")
+    events = ride_jobs.ride_events(spark, src)
+    from eventide.functions import geo
+    starts = events.filter(F.col("is_start") & geo.in_area(F.col("start_lon"), F.col("start_lat"))
+                           & geo.in_area(F.col("end_lon"), F.col("end_lat")))
+    assert preds.count() == starts.count()
+    made = preds.filter(F.col("predicted_duration_s").isNotNull())
+    assert made.count() > 0
+    assert made.filter(F.col("model_rides") < 2).count() == 0
