@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventide.operators.ordering import global_position, running_sum
 from eventide.session import run_dir
 from eventide.sources import cells as cellstore
+from eventide.sources.sinks import register_delimited_sink, write_delimited
 from eventide.sources.orders import (ORDER_COLUMNS, ORDERS_VIEW, order_rejects, orders,
                                      parse_order_lines)
 from eventide.sources.tables import read_table
@@ -54,24 +55,12 @@ def customer_spend_export(spark: SparkSession, data_dir: str, out_dir: str | Non
     out_dir = out_dir or run_dir(spark, "customer_spend_export")
     register_orders(spark, data_dir, f"{out_dir}/rejects")
     totals = spark.sql(CUSTOMER_SPEND_SQL)
-    # Plain text keeps names exactly as written: no quoting or escaping of any character.
-    (totals.select(F.concat_ws("\t", "name", F.col("total").cast("string")).alias("value"))
-     .write.mode("overwrite").text(f"{out_dir}/tsv"))
-    register_tsv_sink(spark, SPEND_SINK_TABLE, f"{out_dir}/sink")
+    write_delimited(totals, f"{out_dir}/tsv", "\t", "\n")
+    register_delimited_sink(spark, SPEND_SINK_TABLE, totals.schema, f"{out_dir}/sink", "\t")
     totals.write.insertInto(SPEND_SINK_TABLE, overwrite=True)
     return spark.table(SPEND_SINK_TABLE).orderBy(F.col("total").desc(), F.col("name").asc())
 
 
-def register_tsv_sink(spark: SparkSession, name: str, location: str) -> None:
-    """A typed table over headerless tab-delimited text with quoting switched off."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"""
-        CREATE TABLE {name} (name STRING, total DOUBLE)
-        USING csv
-        OPTIONS (sep '\\t', header 'false', quote '\\u0000', escape '\\u0000', emptyValue '')
-        LOCATION '{location}'""")
-
-
 def customer_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running spend per name in (id, line_id) order, one row per order."""
     typed = orders(order_lines(spark, data_dir)).select("line_id", "id", "name", "price")

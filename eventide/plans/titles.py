@@ -48,6 +48,12 @@ def title_top3_sliding_report(spark: SparkSession, data_dir: str, n: int = 3) ->
     counts = title_sliding_counts(spark, data_dir)
     ranked = top_n_per_group(counts, ["window_start"],
                              [F.col("messages").desc(), F.col("title").asc()], n)
+    return leaderboard_reports(ranked)
+
+
+def leaderboard_reports(ranked: DataFrame) -> DataFrame:
+    """One report per window from ranked ``(window_start, window_end, rank, title,
+    messages)`` rows; a window holds at most N rows, so its list is bounded."""
     entries = (ranked.groupBy("window_start", "window_end")
                .agg(F.sort_array(F.collect_list(F.struct("rank", "title", "messages"))).alias("e")))
     body = F.array_join(F.transform(F.col("e"), lambda x: F.format_string(

@@ -93,8 +93,3 @@ def cell_group_totals_stream(spark: SparkSession, data_dir: str, out_dir: str |
         return spark.createDataFrame([], snapshot_schema).select("group_id", "name", "total", "cells")
     return spark.read.schema(snapshot_schema).parquet(f"{totals_dir}/batch={last}").select(
         "group_id", "name", "total", "cells")
-
-
-def with_arrival_time(df: DataFrame, name: str = "arrival_ts") -> DataFrame:
-    """Stamp rows with the processing time of their micro-batch (one value per batch)."""
-    return df.withColumn(name, F.current_timestamp())

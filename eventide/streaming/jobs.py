@@ -122,22 +122,54 @@ def ride_event_counts_stream(events: DataFrame, delay: str = "100 seconds",
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events"))
 
 
+def sliding_top_n_stream(stream: DataFrame, time_col: str, key: str, out_dir: str, checkpoint: str,
+                         n: int = 3, delay: str = "100 seconds", size: str = "300 seconds",
+                         slide: str = "5 seconds", count_col: str = "count", report=None) -> None:
+    """Top ``n`` keys per sliding event-time window, written per micro-batch.
+
+    Counts are kept per (window, key) in the state store; a window is final once the
+    watermark passes its end, and all its keys are emitted in the same micro-batch,
+    so each batch ranks whole windows (ties by key). ``report``, if given, turns the
+    ranked rows of a batch into the rows to write. Output folders are named by batch
+    id, so a retried batch rewrites the same rows.
+    """
+    counts = (stream.withWatermark(time_col, delay)
+              .groupBy(F.window(time_col, size, slide).alias("w"), key)
+              .agg(F.count(F.lit(1)).alias(count_col)))
+
+    def rank_batch(batch: DataFrame, batch_id: int) -> None:
+        flat = batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                            key, count_col)
+        ranked = top_n_per_group(flat, ["window_start"], [F.col(count_col).desc(), F.col(key).asc()], n)
+        rows = report(ranked) if report else ranked.drop("window_end")
+        rows.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+
+    run_available(counts.writeStream.outputMode("append").foreachBatch(rank_batch), checkpoint)
+
+
 def pickup_hotspots_stream(events: DataFrame, out_dir: str, checkpoint: str, n: int = 3,
                            delay: str = "100 seconds", size: str = "300 seconds",
                            slide: str = "5 seconds") -> None:
-    """Top ``n`` pickup cells per sliding window. Counts are kept per (window, cell)
-    in the state store; a window is final once the watermark passes its end, and
-    all its cells are emitted in the same micro-batch, so each batch ranks whole
-    windows. Rankings are written per batch id (idempotent on retry)."""
+    """Top ``n`` pickup cells per sliding window over a stream of ride events."""
     pickups = (events.filter(F.col("is_start") & geo.in_area(F.col("start_lon"), F.col("start_lat")))
                .withColumn("cell_id", geo.cell_id(F.col("start_lon"), F.col("start_lat"))))
-    counts = (pickups.withWatermark("event_time", delay)
-              .groupBy(F.window("event_time", size, slide).alias("w"), "cell_id")
-              .agg(F.count(F.lit(1)).alias("pickups")))
-
-    def rank_batch(batch: DataFrame, batch_id: int) -> None:
-        ranked = top_n_per_group(batch.select(F.col("w.start").alias("window_start"), "cell_id", "pickups"),
-                                 ["window_start"], [F.col("pickups").desc(), F.col("cell_id").asc()], n)
-        ranked.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
-
-    run_available(counts.writeStream.outputMode("append").foreachBatch(rank_batch), checkpoint)
+    sliding_top_n_stream(pickups, "event_time", "cell_id", out_dir, checkpoint, n, delay, size, slide,
+                         count_col="pickups")
+
+
+def title_leaderboard_stream(messages: DataFrame, out_dir: str, checkpoint: str, n: int = 3,
+                             delay: str = "10 minutes", size: str = "300 seconds",
+                             slide: str = "5 seconds") -> None:
+    """Every slide, a text leaderboard of the ``n`` most frequent titles of the last
+    window, from a topic stream of ``(msg_ts, value)``. Late messages within
+    ``delay`` still count."""
+    from eventide.plans.titles import leaderboard_reports
+    titles = messages.filter(F.col("value").isNotNull()).select("msg_ts", F.col("value").alias("title"))
+    sliding_top_n_stream(titles, "msg_ts", "title", out_dir, checkpoint, n, delay, size, slide,
+                         count_col="messages", report=leaderboard_reports)
+
+
+def with_arrival_time(df: DataFrame, name: str = "arrival_ts") -> DataFrame:
+    """Stamp rows with the processing time of their micro-batch (one value per batch),
+    for jobs that order a stream by arrival rather than by event time."""
+    return df.withColumn(name, F.current_timestamp())

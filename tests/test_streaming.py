@@ -183,3 +183,22 @@ def test_travel_time_model_learns_across_batches(spark, data_root, scratch):
     made = preds.filter(F.col("predicted_duration_s").isNotNull())
     assert made.count() > 0
     assert made.filter(F.col("model_rides") < 2).count() == 0
+
+
+def test_title_leaderboard_stream_matches_batch_reports(spark, data_root, scratch):
+    from eventide.plans import titles
+    from eventide.streaming.jobs import title_leaderboard_stream
+    src = f"{data_root}/sf0.001"
+    parts = f"{scratch}/parts"
+    os.makedirs(parts)
+    _split_feed(spark, src, "title_messages", parts, 2, "msg_ts")
+    stream = (spark.readStream.schema("msg_partition int, msg_offset bigint, msg_ts timestamp, value string")
+              .option("maxFilesPerTrigger", 1).parquet(parts))
+    # The files follow message time, so with no allowed delay nothing is late, and the
+    # windows closed by the first file's watermark are emitted in the second batch.
+    title_leaderboard_stream(stream, f"{scratch}/out", f"{scratch}/cp", delay="0 seconds")
+    got = spark.read.parquet(f"{scratch}/out")
+    want = titles.title_top3_sliding_report(spark, src)
+    assert got.count() > 0
+    emitted = got.select("window_start", "report")
+    assert emitted.exceptAll(want.select("window_start", "report")).count() == 0
