@@ -77,7 +77,7 @@ def test_ride_export_reads_back(spark):
 
 
 def test_order_lines(spark):
-    rows = [(1, "1 James book 20.0"), (2, "2 Louis book 21.2 extra tokens"), (3, "3  Lily book 23.2"),
+    rows = [(1, "1 Ada book 20.0"), (2, "2 Bram book 21.2 extra tokens"), (3, "3  Cleo book 23.2"),
             (4, "#4 Ann book 1"), (5, ""), (6, "6 Bo book"), (7, "7 Bo book N/A"), (8, "8 Bo book 12,50"),
             (9, "9 Zoë b 1e2  "), (10, "99999999999 a b 1")]
     got = _by_id(parse_order_lines(spark.createDataFrame(rows, "line_id bigint, line string")))

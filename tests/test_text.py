@@ -17,7 +17,7 @@ def _java_like_split(text, pattern):
 
 
 SAMPLES = ["", " ", "   ", "a", " a", "a ", "a  b", "a\tb c", "  lead", "café naïve", "x--y!",
-           "🙂 smile", "it's", "ﬁne ĳ", "Hello World Hello Flink", "   four leading"]
+           "🙂 smile", "it's", "ﬁne ĳ", "Hello World Hello Again", "   four leading"]
 
 
 def test_space_and_nonword_tokens(spark):
