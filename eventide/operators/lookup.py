@@ -89,35 +89,40 @@ def _gram_join(probes: DataFrame, side: DataFrame) -> DataFrame:
     return long_hits.union(short_hits)
 
 
+def _planar_km(p_lon, p_lat, l_lon, l_lat):
+    """Distance from event point P to point L, scaled at P's latitude; differences in float."""
+    dlat = (p_lat - l_lat).cast("double")
+    dlon = (p_lon - l_lon).cast("double")
+    return F.lit(110.25) * F.sqrt(dlat * dlat + F.pow(dlon * F.cos(F.radians(p_lat.cast("double"))), 2))
+
+
 def nearest_point(df: DataFrame, lon: Column, lat: Column, points: DataFrame,
-                  id_col: str = "landmark_id", limit_bytes: int = 16 << 20) -> DataFrame:
+                  id_col: str = "landmark_id", limit_bytes: int = 16 << 20,
+                  key: str | None = None) -> DataFrame:
     """Add ``nearest_id`` and ``nearest_km``: the closest of ``points`` (id, lon, lat)
     to each row's point by the planar distance scaled at the row's latitude; the
     smaller id wins ties.
 
-    The points are gathered into one array (size-checked, then broadcast as a single
-    row) and each row folds over it with ``aggregate``, so no (row, point) pairs are
-    materialised or shuffled.
+    Within ``limit_bytes`` the points are gathered into one array (broadcast as a
+    single row) and each row folds over it with ``aggregate``, so no (row, point)
+    pairs are materialised or shuffled. Beyond it, a tile join finds the nearest
+    point exactly (:func:`_nearest_by_tiles`); that path needs ``key``, a column
+    unique per row.
     """
     rows, _ = side_size(points, F.lit(""))
     if rows * 24 > limit_bytes:
-        raise ValueError(f"{rows} points are too many to broadcast for a nearest-point search")
+        if key is None:
+            raise ValueError("a unique key column is needed to search a large point set")
+        return _nearest_by_tiles(df, key, lon, lat, points, id_col)
     arr = points.agg(F.collect_list(F.struct(
         F.col(id_col).alias("id"), F.col("lon").cast("float").alias("lon"),
         F.col("lat").cast("float").alias("lat"))).alias("_pts"))
     p_lon, p_lat = lon.cast("float"), lat.cast("float")
-    cos_lat = F.cos(F.radians(p_lat.cast("double")))
-
-    def dist(pt):
-        dlat = (p_lat - pt["lat"]).cast("double")
-        dlon = (p_lon - pt["lon"]).cast("double")
-        return F.lit(110.25) * F.sqrt(dlat * dlat + F.pow(dlon * cos_lat, 2))
-
     start = F.struct(F.lit(None).cast("int").alias("id"),
                      F.lit(float("inf")).alias("d"))
 
     def step(acc, pt):
-        d = dist(pt)
+        d = _planar_km(p_lon, p_lat, pt["lon"], pt["lat"])
         better = (d < acc["d"]) | ((d == acc["d"]) & (acc["id"].isNull() | (pt["id"] < acc["id"])))
         return F.when(better, F.struct(pt["id"].cast("int").alias("id"), d.alias("d"))).otherwise(acc)
 
@@ -127,3 +132,61 @@ def nearest_point(df: DataFrame, lon: Column, lat: Column, points: DataFrame,
             .withColumn("nearest_id", F.col("_best.id"))
             .withColumn("nearest_km", F.col("_best.d"))
             .drop("_pts", "_best"))
+
+
+# Side of the finest tile, in degrees, for the tile search.
+FINEST_TILE_DEG = 0.005
+
+
+def _nearest_by_tiles(df: DataFrame, key: str, lon: Column, lat: Column, points: DataFrame,
+                      id_col: str) -> DataFrame:
+    """Exact nearest point without a broadcast.
+
+    Points are copied to the 3x3 block of tiles around their own tile and
+    equi-joined with the rows on the tile. A row's best candidate is final when it is
+    closer than anything outside the block can be (110.25 km per tile side, scaled
+    by the cosine of the row's latitude when that is below one). Unsettled rows move
+    to tiles four times larger; the last level's tile spans every coordinate, so
+    every row settles there.
+    """
+    rows = df.select(key, lon.cast("float").alias("_lon"), lat.cast("float").alias("_lat"))
+    pts = points.select(F.col(id_col).cast("int").alias("_id"), F.col("lon").cast("float").alias("_plon"),
+                        F.col("lat").cast("float").alias("_plat"))
+    box = rows.agg(F.min("_lon"), F.max("_lon"), F.min("_lat"), F.max("_lat")).first()
+    pbox = pts.agg(F.min("_plon"), F.max("_plon"), F.min("_plat"), F.max("_plat")).first()
+    spans = [abs(float(b) - float(a)) for a, b in
+             ((min(box[0], pbox[0]), max(box[1], pbox[1])), (min(box[2], pbox[2]), max(box[3], pbox[3])))]
+    extent = max(spans + [FINEST_TILE_DEG])
+    sizes, size = [], FINEST_TILE_DEG
+    while size < extent:
+        sizes.append(size)
+        size *= 4
+    sizes.append(size * 2)
+    block = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
+                      for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+    settled, pending = [], rows
+    for level, s in enumerate(sizes):
+        last = level == len(sizes) - 1
+        tiled_rows = pending.select("*", F.floor(F.col("_lon") / s).alias("_tx"),
+                                    F.floor(F.col("_lat") / s).alias("_ty"))
+        tiled_pts = (pts.select("*", F.explode(block).alias("_o"))
+                     .select("_id", "_plon", "_plat",
+                             (F.floor(F.col("_plon") / s) + F.col("_o.dx")).alias("_tx"),
+                             (F.floor(F.col("_plat") / s) + F.col("_o.dy")).alias("_ty")))
+        pairs = tiled_rows.join(tiled_pts, ["_tx", "_ty"]).select(
+            key, "_lat", F.struct(_planar_km(F.col("_lon"), F.col("_lat"), F.col("_plon"), F.col("_plat"))
+                                  .alias("d"), F.col("_id").alias("id")).alias("_c"))
+        best = pairs.groupBy(key, "_lat").agg(F.min("_c").alias("_b"))
+        reach = F.lit(110.25 * s) * F.least(F.lit(1.0), F.cos(F.radians(F.col("_lat").cast("double"))))
+        done = best.filter(F.lit(last) | (F.col("_b.d") < reach)).select(key, "_b").checkpoint()
+        settled.append(done)
+        if last:
+            break
+        pending = pending.join(done.select(key), key, "left_anti")
+    found = settled[0]
+    for more in settled[1:]:
+        found = found.unionByName(more)
+    return (df.join(found, key, "left")
+            .withColumn("nearest_id", F.col("_b.id"))
+            .withColumn("nearest_km", F.col("_b.d"))
+            .drop("_b"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventide.operators.lookup import attach_sorted_list, contained_probes
 from eventide.sources.tables import read_table
 
+# Text after the quoted probe when no side-file line contains it (two spaces first).
 MISS_SUFFIX = "  not in cache file"
 
 

@@ -166,7 +166,7 @@ def distance_to_landmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     events = _own_point_in_area(ride_events(spark, data_dir))
     landmarks = read_table(spark, data_dir, "landmarks", ["landmark_id", "lon", "lat"])
     near = nearest_point(events.select("line_id", "_lon", "_lat"), F.col("_lon"), F.col("_lat"),
-                         landmarks)
+                         landmarks, key="line_id")
     return near.select("line_id", F.col("nearest_id").alias("landmark_id"),
                        F.col("nearest_km").alias("distance_km"))
 

@@ -81,3 +81,16 @@ def test_attach_list_and_nearest(spark):
     ev = spark.createDataFrame([(-74.0, 40.71), (-73.91, 40.8)], "x float, y float")
     got = nearest_point(ev, F.col("x"), F.col("y"), pts).orderBy("x").collect()
     assert [r["nearest_id"] for r in got] == [2, 1]
+
+
+def test_nearest_point_tile_search_equals_broadcast(spark, data_root):
+    from eventide.plans import rides
+    folder = f"{data_root}/sf0.01"
+    events = rides.ride_events(spark, folder).select("line_id", "start_lon", "start_lat").filter(
+        "start_lon BETWEEN -74.05 AND -73.7 AND start_lat BETWEEN 40.5 AND 41.0")
+    marks = spark.read.parquet(f"{folder}/landmarks.parquet")
+    fast = nearest_point(events, F.col("start_lon"), F.col("start_lat"), marks, key="line_id")
+    tiles = nearest_point(events, F.col("start_lon"), F.col("start_lat"), marks, key="line_id", limit_bytes=0)
+    a = {r["line_id"]: (r["nearest_id"], r["nearest_km"]) for r in fast.collect()}
+    b = {r["line_id"]: (r["nearest_id"], r["nearest_km"]) for r in tiles.collect()}
+    assert a == b and len(a) > 0
