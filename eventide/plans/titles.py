@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from eventide.operators.windows import sliding_counts, top_n_per_group
 from eventide.sources.tables import read_table
-from eventide.sources.topics import messages_to_publish
+from eventide.session import run_dir
+from eventide.sources.topics import messages_to_publish, publish
 
 WINDOW_S = 300
 SLIDE_S = 5
@@ -63,9 +64,21 @@ def leaderboard_reports(ranked: DataFrame) -> DataFrame:
     return entries.select("window_start", "window_end", report.alias("report"))
 
 
-def title_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyless messages a publish of the titles sends: one per non-null value."""
-    return messages_to_publish(title_messages(spark, data_dir), "value")
+def title_topic_publish(spark: SparkSession, data_dir: str, servers: str | None = None,
+                        topic: str = "titles", out_dir: str | None = None) -> DataFrame:
+    """Publish every non-null title as a keyless message, text unchanged.
+
+    With ``servers`` the messages go to the Kafka topic; without, they are written in
+    Kafka's row layout to a Parquet folder (``out_dir`` or a fresh run folder), which
+    is read back and returned.
+    """
+    messages = messages_to_publish(title_messages(spark, data_dir), "value")
+    if servers:
+        publish(messages, servers, topic)
+        return messages
+    out_dir = out_dir or run_dir(spark, "title_topic")
+    publish(messages, servers or "", topic, fmt="parquet", path=out_dir)
+    return spark.read.schema("key binary, value string").parquet(out_dir)
 
 
 # Reference SQL (DuckDB dialect) stating what the title jobs return.

@@ -30,9 +30,9 @@ def messages_to_publish(df: DataFrame, value: str) -> DataFrame:
 def publish(messages: DataFrame, servers: str, topic: str, fmt: str = "kafka",
             path: str | None = None) -> None:
     """Write messages to a topic (batch). ``fmt``/``path`` select another sink with the
-    same row layout, such as Parquet files in tests."""
+    same row layout, such as a Parquet folder, which is replaced by each publish."""
     if fmt == "kafka":
         (messages.write.format("kafka").option("kafka.bootstrap.servers", servers)
          .option("topic", topic).save())
     else:
-        messages.write.mode("append").format(fmt).save(path)
+        messages.write.mode("overwrite").format(fmt).save(path)
