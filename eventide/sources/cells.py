@@ -125,14 +125,15 @@ def rows_to_cells(rows: DataFrame, row_key: Column, mapping: dict[str, Column],
 def upsert_cells(spark: SparkSession, cells: DataFrame, table_dir: str, load_id: str) -> None:
     """Write one load of cells into the cell table at ``table_dir``.
 
-    The table is a Parquet folder partitioned by ``family`` (a family comes into
-    being with its first cell) and by ``load``. A load overwrites only its own
-    partition, so a retried load changes nothing. Readers take the newest version
-    per cell across loads (:func:`current_cells`).
+    The table is a Parquet folder, created by the first load, partitioned by
+    ``family`` (a family comes into being with its first cell) and by ``load``. A
+    load overwrites only its own partitions (dynamic partition overwrite, set on
+    this write only), so a retried load changes nothing and other loads stay.
+    Readers take the newest version per cell across loads (:func:`current_cells`).
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (cells.withColumn("load", F.lit(load_id))
-     .write.mode("overwrite").partitionBy("family", "load").parquet(table_dir))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("family", "load").parquet(table_dir))
 
 
 def read_cell_table(spark: SparkSession, table_dir: str) -> DataFrame:

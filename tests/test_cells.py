@@ -63,3 +63,15 @@ def test_rows_to_cells_and_idempotent_upsert(spark, scratch):
     store.upsert_cells(spark, cells, table, "load-1")
     store.upsert_cells(spark, cells, table, "load-1")
     assert store.read_cell_table(spark, table).count() == 3
+
+
+def test_upserts_keep_other_loads_and_latest_version_wins(spark, scratch):
+    table = f"{scratch}/cells"
+    first = _cells(spark, [("r", "cf1", "name", 1, "old"), ("s", "cf2", "amount", 1, "5")])
+    second = _cells(spark, [("r", "cf1", "name", 2, "new")])
+    store.upsert_cells(spark, first, table, "1")
+    store.upsert_cells(spark, second, table, "2")
+    store.upsert_cells(spark, second, table, "2")
+    current = {(r["row_key"], r["family"]): bytes(r["value"]) for r in
+               store.current_cells(store.read_cell_table(spark, table)).collect()}
+    assert current == {("r", "cf1"): b"new", ("s", "cf2"): b"5"}
