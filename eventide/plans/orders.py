@@ -9,8 +9,7 @@ from eventide.operators.ordering import global_position, running_sum
 from eventide.session import run_dir
 from eventide.sources import cells as cellstore
 from eventide.sources.sinks import register_delimited_sink, write_delimited
-from eventide.sources.orders import (ORDER_COLUMNS, ORDERS_VIEW, order_rejects, orders,
-                                     parse_order_lines)
+from eventide.sources.orders import ORDER_COLUMNS, ORDERS_VIEW, order_rejects, orders
 from eventide.sources.tables import read_table
 
 # Spend per customer name, largest first.

@@ -1,7 +1,5 @@
 """Grid geometry: hand-derived cases, the route walk, and the centre round trip."""
 
-import math
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from eventide.plans import rides as ride_jobs
 from eventide.plans import text as text_jobs
-from eventide.sources import feeds
 from eventide.streaming import jobs as streams
 from eventide.streaming.runner import run_available
 
