@@ -47,16 +47,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return as_utc_timestamps(df)
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str | T.StructType,
                  max_files_per_trigger: int = 1) -> DataFrame:
-    """Follow the files of a table folder as a stream, oldest file first.
+    """Follow a table's files as a stream, oldest file first.
 
-    New feed files dropped next to the table are picked up by later micro-batches;
-    the file source records which files it has read in the query checkpoint.
+    If ``<data_dir>/<name>.parquet`` is a folder, its files are followed; otherwise
+    the files ``<name>*.parquet`` directly in ``data_dir`` are (one file per feed
+    drop). New files are picked up by later micro-batches, and the file source
+    records which files it has read in the query checkpoint.
     """
     ensure_utc(spark)
-    df = (spark.readStream.schema(schema)
-          .option("pathGlobFilter", f"{name}*.parquet")
-          .option("maxFilesPerTrigger", max_files_per_trigger)
-          .parquet(data_dir))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    folder = table_path(data_dir, name)
+    if _is_folder(spark, folder):
+        df = reader.parquet(folder)
+    else:
+        df = reader.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)
     return as_utc_timestamps(df)

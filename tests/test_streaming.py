@@ -201,3 +201,19 @@ def test_title_leaderboard_stream_matches_batch_reports(spark, data_root, scratc
     assert got.count() > 0
     emitted = got.select("window_start", "report")
     assert emitted.exceptAll(want.select("window_start", "report")).count() == 0
+
+
+def test_state_store_running_counts_and_table_folders(spark, data_root, scratch):
+    from eventide.functions.text import long_enough, space_tokens
+    from eventide.sources.tables import stream_table
+    from eventide.streaming.state import running_counts
+    src = f"{data_root}/sf0.001"
+    spark.read.parquet(f"{src}/text_lines.parquet").repartition(3).write.parquet(f"{scratch}/in/text_lines.parquet")
+    lines = stream_table(spark, f"{scratch}/in", "text_lines", streams.TEXT_LINE_SCHEMA)
+    words = (lines.select(F.explode(space_tokens(F.col("text"))).alias("word"))
+             .filter(long_enough(F.col("word"))))
+    run_available(running_counts(words, "word", threshold=5).writeStream.format("parquet")
+                  .option("path", f"{scratch}/out"), f"{scratch}/cp")
+    got = spark.read.parquet(f"{scratch}/out").select("word", "count")
+    want = text_jobs.running_word_counts_over_five(spark, src)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
