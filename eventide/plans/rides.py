@@ -279,3 +279,8 @@ TRIP_HEADINGS_SQL = RIDE_PARSE_SQL + """SELECT ride_id, CAST(floor(
   (degrees(atan2(-CAST(end_lat - start_lat AS DOUBLE) + 0.0,
                  CAST(end_lon - start_lon AS DOUBLE) * cos(radians(start_lat::DOUBLE)) + 0.0)) + 360) % 360) AS INTEGER)
   AS heading FROM area"""
+TAXI_RUNNING_RIDE_COUNTS_SQL = RIDE_PARSE_SQL + """SELECT taxi_id, CAST(k AS BIGINT) AS rides FROM (
+  SELECT taxi_id, count(*) AS n FROM events WHERE is_start GROUP BY taxi_id) c, range(1, n + 1) r(k)"""
+RIDE_STREAM_DEDUPE_SQL = RIDE_PARSE_SQL + """SELECT ride_id, line_id, is_start, event_time, arrival_ts, taxi_id,
+  driver_id FROM (SELECT *, row_number() OVER (PARTITION BY ride_id ORDER BY arrival_ts, line_id) AS rn
+                  FROM events) WHERE rn = 1"""

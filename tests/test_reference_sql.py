@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from eventide.plans import cells, fares, geo, lookup, orders, rides, text, titles
+from eventide.streaming import jobs as streams
 
 CASES = {
     "ride_ingest": (rides.ride_ingest, rides.RIDE_INGEST_SQL),
@@ -57,6 +58,12 @@ CASES = {
     "text_tokens": (text.text_tokens, text.TEXT_TOKENS_SQL),
     "word_frequency_nonword": (text.word_frequency_nonword, text.WORD_FREQUENCY_NONWORD_SQL),
     "title_top3_sliding_report": (titles.title_top3_sliding_report, titles.TITLE_TOP3_SLIDING_REPORT_SQL),
+    "ride_stream_ingest": (streams.ride_stream_ingest, rides.RIDE_INGEST_SQL),
+    "fare_stream_ingest": (streams.fare_stream_ingest, fares.FARE_INGEST_SQL),
+    "ride_stream_dedupe": (streams.ride_stream_dedupe, rides.RIDE_STREAM_DEDUPE_SQL),
+    "taxi_running_ride_counts": (streams.taxi_running_ride_counts, rides.TAXI_RUNNING_RIDE_COUNTS_SQL),
+    "word_frequency_stream": (streams.word_frequency_stream, text.WORD_FREQUENCY_SPACE_SQL),
+    "running_word_counts_stream": (streams.running_word_counts_over_five, text.RUNNING_WORD_COUNTS_SQL),
 }
 
 
