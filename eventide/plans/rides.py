@@ -284,3 +284,17 @@ TAXI_RUNNING_RIDE_COUNTS_SQL = RIDE_PARSE_SQL + """SELECT taxi_id, CAST(k AS BIG
 RIDE_STREAM_DEDUPE_SQL = RIDE_PARSE_SQL + """SELECT ride_id, line_id, is_start, event_time, arrival_ts, taxi_id,
   driver_id FROM (SELECT *, row_number() OVER (PARTITION BY ride_id ORDER BY arrival_ts, line_id) AS rn
                   FROM events) WHERE rn = 1"""
+GEO_COMPAT_METRICS_SQL = RIDE_PARSE_SQL + """SELECT ride_id,
+  110.25 * sqrt(pow(CAST(end_lat - start_lat AS DOUBLE), 2)
+                + pow(CAST(end_lon - start_lon AS DOUBLE) * cos(end_lat::DOUBLE), 2)) AS distance_km,
+  CAST(trunc(degrees(atan2(CAST(end_lat - start_lat AS DOUBLE),
+                           CAST(end_lon - start_lon AS DOUBLE) * cos(start_lat::DOUBLE)))) AS INTEGER) + 179 AS heading
+FROM area"""
+DISTANCE_TO_LANDMARKS_SQL = RIDE_PARSE_SQL + f""",
+o AS (SELECT line_id, CASE WHEN is_start THEN start_lon ELSE end_lon END AS lon,
+             CASE WHEN is_start THEN start_lat ELSE end_lat END AS lat FROM events),
+d AS (SELECT o.line_id, l.landmark_id, 110.25 * sqrt(pow(CAST(o.lat - l.lat AS DOUBLE), 2)
+        + pow(CAST(o.lon - l.lon AS DOUBLE) * cos(radians(o.lat::DOUBLE)), 2)) AS km
+      FROM o, landmarks l WHERE {_INSIDE.format(lon='o.lon', lat='o.lat')})
+SELECT line_id, arg_min(landmark_id, (km, landmark_id)) AS landmark_id, min(km) AS distance_km
+FROM d GROUP BY line_id"""

@@ -64,6 +64,8 @@ CASES = {
     "taxi_running_ride_counts": (streams.taxi_running_ride_counts, rides.TAXI_RUNNING_RIDE_COUNTS_SQL),
     "word_frequency_stream": (streams.word_frequency_stream, text.WORD_FREQUENCY_SPACE_SQL),
     "running_word_counts_stream": (streams.running_word_counts_over_five, text.RUNNING_WORD_COUNTS_SQL),
+    "geo_compat_metrics": (geo.geo_compat_metrics, rides.GEO_COMPAT_METRICS_SQL),
+    "distance_to_landmarks": (rides.distance_to_landmarks, rides.DISTANCE_TO_LANDMARKS_SQL),
 }
 
 
