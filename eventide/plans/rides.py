@@ -298,3 +298,14 @@ d AS (SELECT o.line_id, l.landmark_id, 110.25 * sqrt(pow(CAST(o.lat - l.lat AS D
       FROM o, landmarks l WHERE {_INSIDE.format(lon='o.lon', lat='o.lat')})
 SELECT line_id, arg_min(landmark_id, (km, landmark_id)) AS landmark_id, min(km) AS distance_km
 FROM d GROUP BY line_id"""
+TRAVEL_TIME_MODEL_SQL = RIDE_PARSE_SQL + f""",
+f AS (SELECT epoch(end_time) - epoch(start_time) AS y,
+             110.25 * sqrt(pow(CAST(end_lat - start_lat AS DOUBLE), 2)
+                 + pow(CAST(end_lon - start_lon AS DOUBLE) * cos(radians(end_lat::DOUBLE)), 2)) AS x,
+             {_CELL.format(lon='end_lon', lat='end_lat')} AS to_cell,
+             CAST(floor(floor((degrees(atan2(-CAST(end_lat - start_lat AS DOUBLE) + 0.0,
+                 CAST(end_lon - start_lon AS DOUBLE) * cos(radians(start_lat::DOUBLE)) + 0.0)) + 360) % 360) / 45)
+                 AS INTEGER) AS sector
+      FROM area)
+SELECT to_cell, sector, count(*) AS rides, regr_intercept(y, x) AS intercept, regr_slope(y, x) AS slope
+FROM f GROUP BY to_cell, sector HAVING min(x) < max(x)"""

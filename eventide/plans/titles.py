@@ -104,3 +104,4 @@ TITLE_TOP3_SLIDING_REPORT_SQL = TITLE_WINDOW_TOP_N_SQL.replace(
   || chr(10) || '{' || string_agg(messages || '=(' || title || ',' || messages || ')', ', ' ORDER BY rank) || '}' || chr(10)
   || '========End=======' || chr(10) AS report
 FROM r WHERE rank <= 3 GROUP BY s""")
+TITLE_TOPIC_PUBLISH_SQL = """SELECT CAST(NULL AS BLOB) AS key, value FROM title_messages WHERE value IS NOT NULL"""

@@ -66,6 +66,8 @@ CASES = {
     "running_word_counts_stream": (streams.running_word_counts_over_five, text.RUNNING_WORD_COUNTS_SQL),
     "geo_compat_metrics": (geo.geo_compat_metrics, rides.GEO_COMPAT_METRICS_SQL),
     "distance_to_landmarks": (rides.distance_to_landmarks, rides.DISTANCE_TO_LANDMARKS_SQL),
+    "travel_time_model": (geo.travel_time_model, rides.TRAVEL_TIME_MODEL_SQL),
+    "title_topic_publish": (titles.title_topic_publish, titles.TITLE_TOPIC_PUBLISH_SQL),
 }
 
 
