@@ -26,6 +26,14 @@ REJECT_COLUMNS = ["line_id", "source", "line", "reason"]
 
 FEED_LINE_SCHEMA = "line_id bigint, arrival_ts timestamp, source string, line string"
 
+_INT = r"[+-]?[0-9]+"
+_NUM = r"([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)?"
+_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+# Whole-line shapes of well-formed lines (trailing commas allowed). A line of this
+# shape needs only the range checks of the casts; other lines are checked field by field.
+RIDE_LINE_SHAPE = "^" + ",".join([_INT, "(START|END)", _TIME, _TIME, _NUM, _NUM, _NUM, _NUM, _INT, _INT, _INT]) + ",*$"
+FARE_LINE_SHAPE = "^" + ",".join([_INT, _INT, _INT, _TIME, "[^,]*", _NUM, _NUM, _NUM]) + ",*$"
+
 
 def parse_ride_lines(lines: DataFrame) -> DataFrame:
     """Parse ``(line_id, arrival_ts, source, line)`` rows into ride events plus ``reason``.
@@ -38,17 +46,30 @@ def parse_ride_lines(lines: DataFrame) -> DataFrame:
     projections, so each is evaluated once per line.
     """
     split = lines.select("line_id", "arrival_ts", "source", "line",
-                         split_once(F.col("line"), ",").alias("_f"))
+                         split_once(F.col("line"), ",").alias("_f"),
+                         F.col("line").rlike(RIDE_LINE_SHAPE).alias("_shaped"))
     g = [F.get(F.col("_f"), i) for i in range(RIDE_FIELDS)]
+    shaped = F.col("_shaped")
+
+    def integer(f, t):
+        return F.when(shaped, f.try_cast(t)).otherwise(parse_integer(f, t))
+
+    def number(f):
+        return F.when(shaped, F.when(f == "", F.lit(0.0).cast("float")).otherwise(f.try_cast("float"))) \
+            .otherwise(parse_float_field(f))
+
+    def time(f):
+        return F.when(shaped, f.try_cast("timestamp")).otherwise(parse_time(f))
+
     typed = split.select(
         "line_id", "arrival_ts", "source", "line", F.size("_f").alias("_n"),
-        parse_integer(g[0], "bigint").alias("ride_id"), g[1].alias("_tag"),
-        parse_time(g[2]).alias("_own"), parse_time(g[3]).alias("_other"),
-        *[parse_float_field(g[i]).alias(name) for i, name in
+        integer(g[0], "bigint").alias("ride_id"), g[1].alias("_tag"),
+        time(g[2]).alias("_own"), time(g[3]).alias("_other"),
+        *[number(g[i]).alias(name) for i, name in
           zip(range(4, 8), ("start_lon", "start_lat", "end_lon", "end_lat"))],
-        parse_integer(g[8], "smallint").alias("passenger_cnt"),
-        parse_integer(g[9], "bigint").alias("taxi_id"),
-        parse_integer(g[10], "bigint").alias("driver_id"))
+        integer(g[8], "smallint").alias("passenger_cnt"),
+        integer(g[9], "bigint").alias("taxi_id"),
+        integer(g[10], "bigint").alias("driver_id"))
     c = F.col
     reason = first_failure([
         (c("_n") == RIDE_FIELDS, "field_count"),
@@ -76,15 +97,24 @@ def parse_fare_lines(lines: DataFrame) -> DataFrame:
     as written), tip, tolls and total fare (empty means 0.0). A line whose empty total
     was dropped as a trailing field has 7 fields and is rejected."""
     split = lines.select("line_id", "arrival_ts", "source", "line",
-                         split_once(F.col("line"), ",").alias("_f"))
+                         split_once(F.col("line"), ",").alias("_f"),
+                         F.col("line").rlike(FARE_LINE_SHAPE).alias("_shaped"))
     g = [F.get(F.col("_f"), i) for i in range(FARE_FIELDS)]
+    shaped = F.col("_shaped")
+
+    def integer(f):
+        return F.when(shaped, f.try_cast("bigint")).otherwise(parse_integer(f, "bigint"))
+
+    def number(f):
+        return F.when(shaped, F.when(f == "", F.lit(0.0).cast("float")).otherwise(f.try_cast("float"))) \
+            .otherwise(parse_float_field(f))
+
     typed = split.select(
         "line_id", "arrival_ts", "source", "line", F.size("_f").alias("_n"),
-        *[parse_integer(g[i], "bigint").alias(name) for i, name in
-          enumerate(("ride_id", "taxi_id", "driver_id"))],
-        parse_time(g[3]).alias("start_time"), g[4].alias("payment_type"),
-        *[parse_float_field(g[i]).alias(name) for i, name in
-          zip(range(5, 8), ("tip", "tolls", "total_fare"))])
+        *[integer(g[i]).alias(name) for i, name in enumerate(("ride_id", "taxi_id", "driver_id"))],
+        F.when(shaped, g[3].try_cast("timestamp")).otherwise(parse_time(g[3])).alias("start_time"),
+        g[4].alias("payment_type"),
+        *[number(g[i]).alias(name) for i, name in zip(range(5, 8), ("tip", "tolls", "total_fare"))])
     c = F.col
     reason = first_failure(
         [(c("_n") == FARE_FIELDS, "field_count")]
@@ -142,9 +172,12 @@ def write_ingest(parsed: DataFrame, out_dir: str, columns: list[str]) -> tuple[s
     Overwriting makes a retried run leave the same result.
     """
     keep = list(dict.fromkeys(columns + REJECT_COLUMNS))
+    valid = F.col("reason").isNull()
+    # Each side keeps only its own columns; the others are written as nulls.
+    side = [F.col(c) if (c in columns and c in REJECT_COLUMNS) else
+            F.when(valid if c in columns else ~valid, F.col(c)).alias(c) for c in keep]
     (parsed
-     .withColumn("status", F.when(F.col("reason").isNull(), "valid").otherwise("rejected"))
-     .select(*keep, "status")
+     .select(*side, F.when(valid, "valid").otherwise("rejected").alias("status"))
      .write.mode("overwrite").partitionBy("status").parquet(out_dir))
     return f"{out_dir}/status=valid", f"{out_dir}/status=rejected"
 
