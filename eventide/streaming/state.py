@@ -101,14 +101,18 @@ def running_counts_by_batch(stream: DataFrame, key: str, out_dir: str, checkpoin
         last = latest_batch(session, state_dir, batch_id)
         prior = (session.read.schema(f"{key} {key_type}, total bigint").parquet(f"{state_dir}/batch={last}")
                  if last is not None else session.createDataFrame([], f"{key} {key_type}, total bigint"))
-        merged = counts.join(prior, key, "full").select(
-            key, F.coalesce("total", F.lit(0)).alias("_before"), F.coalesce("_n", F.lit(0)).alias("_n"))
-        merged = merged.checkpoint()
-        ranges = merged.select(key, F.greatest(F.col("_before") + 1, F.lit(threshold + 1)).alias("_lo"),
-                               (F.col("_before") + F.col("_n")).alias("_hi"))
+        # The snapshot keeps each key's increment of this batch next to its new total,
+        # so the emitted ranges are read back from it instead of recomputing the join.
+        (counts.join(prior, key, "full")
+         .select(key, (F.coalesce("total", F.lit(0)) + F.coalesce("_n", F.lit(0))).alias("total"),
+                 F.coalesce("_n", F.lit(0)).alias("added"))
+         .write.mode("overwrite").parquet(f"{state_dir}/batch={batch_id}"))
+        snapshot = session.read.schema(f"{key} {key_type}, total bigint, added bigint").parquet(
+            f"{state_dir}/batch={batch_id}")
+        ranges = snapshot.filter(F.col("added") > 0).select(
+            key, F.greatest(F.col("total") - F.col("added") + 1, F.lit(threshold + 1)).alias("_lo"),
+            F.col("total").alias("_hi"))
         expand_ranges(ranges, [key], "_lo", "_hi", out).write.mode("overwrite").parquet(
             f"{rows_dir}/batch={batch_id}")
-        merged.select(key, (F.col("_before") + F.col("_n")).alias("total")).write.mode("overwrite").parquet(
-            f"{state_dir}/batch={batch_id}")
 
     run_available(stream.select(key).writeStream.foreachBatch(step), checkpoint)
