@@ -43,7 +43,8 @@ def parse_ride_lines(lines: DataFrame) -> DataFrame:
     For ``END`` lines the third field is the end time.
 
     The split, the typed fields and the reason are computed in successive
-    projections, so each is evaluated once per line.
+    projections, so each is evaluated once per line. Lines matching
+    ``RIDE_LINE_SHAPE`` are only cast; the others go through the per-field checks.
     """
     split = lines.select("line_id", "arrival_ts", "source", "line",
                          split_once(F.col("line"), ",").alias("_f"),
