@@ -217,3 +217,50 @@ def test_state_store_running_counts_and_table_folders(spark, data_root, scratch)
     got = spark.read.parquet(f"{scratch}/out").select("word", "count")
     want = text_jobs.running_word_counts_over_five(spark, src)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_late_side_output_matches_batch_rule(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from eventide.streaming.late import ride_windows_with_late_events
+    # Made-up ride lines; each file is one arrival second, so each micro-batch is one arrival.
+    base = dt.datetime(2025, 3, 3, 12, 0, 0)
+
+    def line(ride, secs):
+        t = (base + dt.timedelta(seconds=secs)).strftime("%Y-%m-%d %H:%M:%S")
+        end = (base + dt.timedelta(seconds=secs + 600)).strftime("%Y-%m-%d %H:%M:%S")
+        return f"{ride},START,{t},{end},-73.98,40.75,-73.97,40.76,1,7,8"
+
+    arrivals = [[(1, 0), (2, 3)], [(3, 250)], [(4, 5), (5, 145)], [(6, 120), (7, 600)], [(8, 495)]]
+    rows = []
+    for a, group in enumerate(arrivals):
+        for ride, secs in group:
+            rows.append((len(rows) + 1, base + dt.timedelta(seconds=1000 + a), "f.csv.gz", line(ride, secs)))
+    whole = f"{scratch}/whole"
+    feed = f"{scratch}/feed"
+    os.makedirs(whole)
+    os.makedirs(feed)
+    cols = list(zip(*rows))
+    schema = pa.schema([("line_id", pa.int64()), ("arrival_ts", pa.timestamp("us", tz="UTC")),
+                        ("source", pa.string()), ("line", pa.string())])
+
+    def table(part):
+        c = list(zip(*part))
+        return pa.table([pa.array(c[0], pa.int64()),
+                         pa.array([t.replace(tzinfo=dt.timezone.utc) for t in c[1]], pa.timestamp("us", tz="UTC")),
+                         pa.array(c[2]), pa.array(c[3])], schema=schema)
+
+    pq.write_table(table(rows), f"{whole}/ride_lines.parquet")
+    i = 0
+    for a, group in enumerate(arrivals):
+        part = rows[i:i + len(group)]
+        i += len(group)
+        path = f"{feed}/ride_lines-{a:03d}.parquet"
+        pq.write_table(table(part), path)
+        os.utime(path, (1_700_000_000 + a, 1_700_000_000 + a))
+    counts, late = ride_windows_with_late_events(spark, feed, f"{scratch}/out")
+    want_late = ride_jobs.late_ride_events(spark, whole)
+    want_counts = ride_jobs.ride_event_counts_10s(spark, whole)
+    assert late.count() == want_late.count() > 0
+    assert late.exceptAll(want_late).count() == 0
+    assert counts.exceptAll(want_counts).count() == 0 and want_counts.exceptAll(counts).count() == 0
