@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import long_enough, nonword_tokens, space_tokens
-from eventide.operators.ordering import expand_running_counts
+from eventide.operators.ordering import expand_running_counts, global_position
 from eventide.sources.tables import read_table
 
 RUNNING_COUNT_THRESHOLD = 5
@@ -50,7 +50,6 @@ def top_words(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` most frequent words of three or more code points (a top-n report)."""
     counts = word_counts(long_words(spark, data_dir))
     top = counts.orderBy(F.col("frequency").desc(), F.col("word").asc()).limit(n)
-    from eventide.operators.ordering import global_position
     return global_position(top, [F.col("frequency").desc(), F.col("word").asc()], name="rank",
                            partitions=1).select(F.col("rank").cast("int"), "word", "frequency")
 
