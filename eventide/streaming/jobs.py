@@ -60,9 +60,11 @@ def ride_stream_dedupe(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or run_dir(spark, "ride_stream_dedupe")
     cols = ["ride_id", "line_id", "is_start", "event_time", "arrival_ts", "taxi_id", "driver_id"]
     events = feeds.ride_events(_feed(spark, data_dir, "ride_lines", max_files_per_trigger))
-    firsts = first_arrivals(events, "ride_id", ["arrival_ts", "line_id"], cols)
-    _to_parquet(firsts, out_dir)
-    return spark.read.parquet(f"{out_dir}/table").select(*cols)
+    first_arrivals(events, "ride_id", ["arrival_ts", "line_id"], cols, f"{out_dir}/table",
+                   f"{out_dir}/checkpoint")
+    schema = ("ride_id bigint, line_id bigint, is_start boolean, event_time timestamp, "
+              "arrival_ts timestamp, taxi_id bigint, driver_id bigint, batch bigint")
+    return spark.read.schema(schema).parquet(f"{out_dir}/table").select(*cols)
 
 
 def taxi_running_ride_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,

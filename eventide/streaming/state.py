@@ -55,30 +55,29 @@ def running_counts(stream: DataFrame, key: str, out: str = "count", threshold: i
         "append", GroupStateTimeout.NoTimeout))
 
 
-def _first_arrival_fn(order: list[str]):
-    def step(key, batches, state):
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        best = None
-        for pdf in batches:
-            if len(pdf):
-                head = pdf.sort_values(order, kind="stable").head(1)
-                best = head if best is None else pd.concat([best, head]).sort_values(order, kind="stable").head(1)
-        if best is not None:
-            state.update((True,))
-            yield best
-    return step
+def first_arrivals(stream: DataFrame, key: str, order: list[str], columns: list[str],
+                   out_dir: str, checkpoint: str) -> None:
+    """Write each key once: its first row by ``order`` (the first micro-batch holding the
+    key decides), into ``out_dir/batch=<id>``.
+
+    A streaming aggregation keeps, per key in the state store, the first row by
+    ``order`` (``min_by``) and the first and last micro-batch time at which the key
+    was seen (``current_timestamp()`` is one value per micro-batch and is replayed on
+    retry). In update mode a batch receives only the keys it touched; a key is new
+    exactly when its first and last batch times are equal, and only those rows are
+    written. Everything stays in the JVM.
+    """
+    payload = [c for c in columns if c != key]
+    firsts = (stream.select(*columns, F.current_timestamp().alias("_batch_time")).groupBy(key)
+              .agg(F.min_by(F.struct(*payload), F.struct(*order)).alias("_row"),
+                   F.min("_batch_time").alias("_first_seen"), F.max("_batch_time").alias("_last_seen")))
 
+    def write_new(batch: DataFrame, batch_id: int) -> None:
+        (batch.filter(F.col("_first_seen") == F.col("_last_seen"))
+         .select(key, *[F.col("_row." + c).alias(c) for c in payload])
+         .write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}"))
 
-def first_arrivals(stream: DataFrame, key: str, order: list[str], columns: list[str]) -> DataFrame:
-    """Emit each key once: its first row by ``order`` among the rows of the first
-    micro-batch holding it. The seen flag per key lives in the checkpointed state,
-    so a key is never emitted again, however late it reappears."""
-    schema = ", ".join(f"{c} {stream.schema[c].dataType.simpleString()}" for c in columns)
-    return (stream.select(*columns).groupBy(key).applyInPandasWithState(
-        _first_arrival_fn(order), schema, "seen boolean", "append", GroupStateTimeout.NoTimeout))
+    run_available(firsts.writeStream.outputMode("update").foreachBatch(write_new), checkpoint)
 
 
 def running_counts_by_batch(stream: DataFrame, key: str, out_dir: str, checkpoint: str,
