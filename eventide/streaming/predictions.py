@@ -6,7 +6,8 @@ new rides into it is a plain grouped sum. Its size is bounded by the grid, not
 by the data.
 
 A starting ride (START event inside the area) is predicted from every ride that
-ended before its hour began: the model stored after earlier micro-batches, plus
+ended before its hour began, with the line of its (drop-off cell, sector) or, when
+that group has none yet, the line of its sector over all cells: the model stored after earlier micro-batches, plus
 the rides of the current batch that ended in earlier hours. The current batch's
 hourly sums are scanned per group over a small table of (group, hour) keys, so
 the large event table is only joined on equality and never ordered. Model
@@ -31,7 +32,7 @@ MODEL_KEY = ["to_cell", "sector"]
 SUMS = ["n", "sx", "sy", "sxx", "sxy"]
 MODEL_SCHEMA = "to_cell int, sector int, n double, sx double, sy double, sxx double, sxy double, batch bigint"
 PREDICTION_COLUMNS = ["line_id", "ride_id", "event_time", "to_cell", "sector", "distance_km",
-                      "predicted_duration_s", "model_rides"]
+                      "predicted_duration_s", "model_rides", "model_level"]
 
 
 def ride_sums(features: DataFrame, keys: list[str]) -> DataFrame:
@@ -49,29 +50,55 @@ def line_from_sums(prefix: str = "") -> tuple:
     return slope, intercept
 
 
-def predict_batch(batch: DataFrame, prior: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Predictions for the batch's START events and the model after the batch."""
-    feats = travel_time_features(batch, ("ride_id", "line_id", "event_time", "is_start")).withColumn(
-        "hour", F.date_trunc("hour", "event_time"))
-    starts, ends = feats.filter("is_start"), feats.filter(~F.col("is_start"))
-    hourly = ride_sums(ends, MODEL_KEY + ["hour"]).withColumn("_kind", F.lit(1))
-    asked = starts.select(*MODEL_KEY, "hour").distinct().withColumn("_kind", F.lit(0))
-    w = (Window.partitionBy(*MODEL_KEY).orderBy("hour", "_kind")
+def sums_before_hour(ends: DataFrame, starts: DataFrame, prior: DataFrame, keys: list[str]) -> DataFrame:
+    """Model sums per ``keys`` for each (keys, hour) that a start asks about: the prior
+    model plus the batch's rides that ended in earlier hours.
+
+    The batch's hourly sums and the asked (keys, hour) pairs form a small table whose
+    running sums per ``keys`` are taken in hour order, ends of an hour after the starts
+    of that hour.
+    """
+    hourly = ride_sums(ends, keys + ["hour"]).withColumn("_kind", F.lit(1))
+    asked = starts.select(*keys, "hour").distinct().withColumn("_kind", F.lit(0))
+    w = (Window.partitionBy(*keys).orderBy("hour", "_kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    before_hour = (hourly.unionByName(asked, allowMissingColumns=True)
-                   .select(*MODEL_KEY, "hour", "_kind", *[F.sum(c).over(w).alias("b_" + c) for c in SUMS])
-                   .filter(F.col("_kind") == 0).drop("_kind"))
-    p = prior.select(*MODEL_KEY, *[F.col(c).alias("p_" + c) for c in SUMS])
-    combined = before_hour.join(p, MODEL_KEY, "left").select(
-        *MODEL_KEY, "hour",
+    before = (hourly.unionByName(asked, allowMissingColumns=True)
+              .select(*keys, "hour", "_kind", *[F.sum(c).over(w).alias("b_" + c) for c in SUMS])
+              .filter(F.col("_kind") == 0).drop("_kind"))
+    p = prior.groupBy(*keys).agg(*[F.sum(c).alias("p_" + c) for c in SUMS])
+    return before.join(p, keys, "left").select(
+        *keys, "hour",
         *[(F.coalesce(F.col("b_" + c), F.lit(0.0)) + F.coalesce(F.col("p_" + c), F.lit(0.0))).alias(c)
           for c in SUMS])
+
+
+def _lines(sums: DataFrame, keys: list[str], tag: str) -> DataFrame:
     slope, intercept = line_from_sums()
-    lines = combined.select(*MODEL_KEY, "hour", F.col("n").cast("bigint").alias("model_rides"),
-                            slope.alias("_slope"), intercept.alias("_intercept"))
-    predictions = (starts.join(lines, MODEL_KEY + ["hour"], "left")
-                   .withColumn("predicted_duration_s", F.col("_intercept") + F.col("_slope") * F.col("distance_km"))
-                   .select(*PREDICTION_COLUMNS))
+    return sums.select(*keys, "hour", F.col("n").cast("bigint").alias(f"{tag}_rides"),
+                       slope.alias(f"{tag}_slope"), intercept.alias(f"{tag}_intercept"))
+
+
+def predict_batch(batch: DataFrame, prior: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Predictions for the batch's START events and the model after the batch.
+
+    A start uses the line of its (drop-off cell, sector) when that has one, and
+    otherwise the line of its sector over all cells, built from the same sums.
+    """
+    feats = travel_time_features(batch, ("ride_id", "line_id", "event_time", "is_start")).withColumn(
+        "hour", F.date_trunc("hour", "event_time"))
+    starts, ends = feats.filter("is_start"), feats.filter(~F.col("is_start"))
+    cell = _lines(sums_before_hour(ends, starts, prior, MODEL_KEY), MODEL_KEY, "cell")
+    sector = _lines(sums_before_hour(ends, starts, prior, ["sector"]), ["sector"], "sector")
+    cell_pred = F.col("cell_intercept") + F.col("cell_slope") * F.col("distance_km")
+    sector_pred = F.col("sector_intercept") + F.col("sector_slope") * F.col("distance_km")
+    predictions = (starts.join(cell, MODEL_KEY + ["hour"], "left")
+                   .join(sector, ["sector", "hour"], "left")
+                   .select(*PREDICTION_COLUMNS[:6],
+                           F.coalesce(cell_pred, sector_pred).alias("predicted_duration_s"),
+                           F.when(cell_pred.isNotNull(), F.col("cell_rides"))
+                           .when(sector_pred.isNotNull(), F.col("sector_rides")).alias("model_rides"),
+                           F.when(cell_pred.isNotNull(), F.lit("cell"))
+                           .when(sector_pred.isNotNull(), F.lit("sector")).alias("model_level")))
     model = (prior.select(*MODEL_KEY, *SUMS).unionByName(ride_sums(ends, MODEL_KEY))
              .groupBy(*MODEL_KEY).agg(*[F.sum(c).alias(c) for c in SUMS]))
     return predictions, model
@@ -97,5 +124,6 @@ def travel_time_predictions(spark: SparkSession, data_dir: str, out_dir: str | N
 
     run_available(events.writeStream.foreachBatch(step), f"{out_dir}/checkpoint")
     schema = ("line_id bigint, ride_id bigint, event_time timestamp, to_cell int, sector int, "
-              "distance_km double, predicted_duration_s double, model_rides bigint, batch bigint")
+              "distance_km double, predicted_duration_s double, model_rides bigint, model_level string, "
+              "batch bigint")
     return spark.read.schema(schema).parquet(pred_dir).select(*PREDICTION_COLUMNS)
