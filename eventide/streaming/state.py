@@ -1,8 +1,13 @@
-"""Per-key state kept by Spark's state store across micro-batches and restarts.
-
-The functions here run in Python workers through ``applyInPandasWithState``:
-rows arrive grouped by key in Arrow batches, and only a small state (a count or
-a seen flag) is stored per key.
+"""Per-key state across micro-batches and restarts.
+
+* :func:`running_counts_by_batch` - running counts per key, counted per batch on the
+  map side and merged into a totals snapshot per batch id (JVM only; hot keys are
+  cheap).
+* :func:`first_arrivals` - each key once, at its first row, kept in Spark's state
+  store by a streaming aggregation (JVM only).
+* :func:`running_counts` - running counts kept in the state store through
+  ``applyInPandasWithState``: rows arrive grouped by key in Arrow batches and only a
+  count is stored per key. Suits many small keys; all rows of a key meet in one task.
 """
 
 from __future__ import annotations
