@@ -1,8 +1,9 @@
 """Side inputs: attaching a small data set to every row, and substring lookups.
 
 A side input is broadcast only after its size has been measured against a limit.
-Above the limit, the substring lookup switches to a partitioned q-gram join, and
-attaching a whole list refuses to run, since every row would carry it.
+Above the limit, the substring lookup switches to a partitioned q-gram join, the
+nearest-point search to an exact tile join, and attaching a whole list refuses to
+run, since every row would carry it.
 """
 
 from __future__ import annotations
