@@ -61,23 +61,37 @@ def contained_probes(probes: DataFrame, lines: DataFrame, probe: str = "probe",
     return hits.select(F.col("_probe").alias(probe))
 
 
+def _grams(text: str, n: Column):
+    """Distinct substrings of ``GRAM`` code points of the column ``text``."""
+    return F.array_distinct(F.filter(F.transform(
+        F.sequence(F.lit(1), F.greatest(n - GRAM + 1, F.lit(0))),
+        lambda i: F.substring(text, i, GRAM)), lambda g: F.length(g) == GRAM))
+
+
 def _gram_join(probes: DataFrame, side: DataFrame) -> DataFrame:
     """Exact containment without a broadcast.
 
-    A probe of at least ``GRAM`` code points can only occur in lines that contain its
-    first gram, so probes and the distinct grams of each line are equi-joined on that
-    gram and the candidates checked with ``contains``. Shorter probes are matched
-    against the distinct short substrings of all lines, a set bounded by the alphabet.
+    A probe of at least ``GRAM`` code points can only occur in lines containing every
+    gram of it, so each probe is paired only with the lines holding its rarest gram
+    (gram frequencies come from one aggregate over the lines), and the candidates
+    are checked with ``contains``. Choosing the rarest gram keeps a common gram from
+    pairing a probe with most of the file. Shorter probes are matched against the
+    distinct short substrings of all lines, a set bounded by the alphabet.
     """
     n = F.length("_line")
-    grams = side.select("_line", F.explode(F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(n - GRAM + 1, F.lit(0))),
-        lambda i: F.substring("_line", i, GRAM)))).alias("_gram")).filter(F.length("_gram") == GRAM)
-    long_probes = probes.filter(F.length("_probe") >= GRAM).withColumn(
-        "_gram", F.substring("_probe", 1, GRAM))
-    long_hits = (long_probes.join(grams, "_gram")
+    grams = side.select("_line", F.explode(_grams("_line", n)).alias("_gram"))
+    frequency = grams.groupBy("_gram").agg(F.count(F.lit(1)).alias("_lines"))
+    long_probes = probes.filter(F.length("_probe") >= GRAM)
+    probe_grams = long_probes.select("_probe", F.explode(_grams("_probe", F.length("_probe"))).alias("_gram"))
+    rarest = (probe_grams.join(frequency, "_gram", "left")
+              .groupBy("_probe")
+              .agg(F.min_by("_gram", F.coalesce(F.col("_lines"), F.lit(0))).alias("_gram"),
+                   F.min(F.coalesce(F.col("_lines"), F.lit(0))).alias("_lines"))
+              .filter(F.col("_lines") > 0))
+    long_hits = (rarest.join(grams, "_gram")
                  .filter(F.col("_line").contains(F.col("_probe")))
                  .select("_probe").distinct())
+
     def substrings_of_length(k: int):
         return F.transform(F.sequence(F.lit(1), F.greatest(n - k + 1, F.lit(0))),
                            lambda i: F.substring("_line", i, k))
