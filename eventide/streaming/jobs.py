@@ -175,3 +175,15 @@ def with_arrival_time(df: DataFrame, name: str = "arrival_ts") -> DataFrame:
     """Stamp rows with the processing time of their micro-batch (one value per batch),
     for jobs that order a stream by arrival rather than by event time."""
     return df.withColumn(name, F.current_timestamp())
+
+
+def pickup_cell_hotspots(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         max_files_per_trigger: int = 1, n: int = 3) -> DataFrame:
+    """Follow the ride feed and rank pickup cells per 300 s window sliding by 5 s,
+    with a 100 s watermark; returns the ranked rows of the windows closed so far."""
+    out_dir = out_dir or run_dir(spark, "pickup_cell_hotspots")
+    events = feeds.ride_events(_feed(spark, data_dir, "ride_lines", max_files_per_trigger)).select(
+        "event_time", "is_start", "start_lon", "start_lat")
+    pickup_hotspots_stream(events, f"{out_dir}/table", f"{out_dir}/checkpoint", n)
+    schema = "window_start timestamp, cell_id int, pickups bigint, rank int, batch bigint"
+    return spark.read.schema(schema).parquet(f"{out_dir}/table").select("window_start", "rank", "cell_id", "pickups")
