@@ -264,3 +264,19 @@ def test_late_side_output_matches_batch_rule(spark, scratch):
     assert late.count() == want_late.count() > 0
     assert late.exceptAll(want_late).count() == 0
     assert counts.exceptAll(want_counts).count() == 0 and want_counts.exceptAll(counts).count() == 0
+
+
+def test_hotspot_job_restart_matches_single_run(spark, data_root, scratch):
+    from eventide.streaming.jobs import pickup_cell_hotspots
+    src = f"{data_root}/sf0.001"
+    parts = f"{scratch}/parts"
+    os.makedirs(parts)
+    _split_feed(spark, src, "ride_lines", parts, 2, "arrival_ts")
+    once = pickup_cell_hotspots(spark, parts, f"{scratch}/once")
+    feed = f"{scratch}/feed"
+    _feed_with_first_files(parts, feed, "ride_lines", 1)
+    pickup_cell_hotspots(spark, feed, f"{scratch}/twice")
+    os.link(f"{parts}/ride_lines-001.parquet", f"{feed}/ride_lines-001.parquet")
+    twice = pickup_cell_hotspots(spark, feed, f"{scratch}/twice")
+    assert once.count() > 0
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
