@@ -8,6 +8,10 @@ Sub-packages:
   totals, global ordering, substring lookup, route walking, regression).
 * ``plans``     - the named jobs, each ``fn(spark, data_dir) -> DataFrame``.
 * ``streaming`` - Structured Streaming forms of the jobs, with checkpoints.
+
+``session`` builds a UTC session with adaptive execution and names run folders
+under ``spark.checkpoint.dir``; ``workers`` ships library code to Python workers;
+``python -m eventide <module>.<job> <data_dir>`` runs one job from the shell.
 """
 
 __version__ = "0.1.0"
