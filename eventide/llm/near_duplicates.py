@@ -240,9 +240,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Returns one row per input row: ``id_col``, ``n_shingles``, ``component_id`` (smallest id
     reachable by links, itself included) and ``kept`` (true for that smallest id). Null texts and
-    texts without words have no shingles and are linked with nothing. Ids are integers; a
-    repeated id counts as one document when its texts agree, and rows with a null id
-    stay alone with a null component.
+    texts without words have no shingles and are linked with nothing. Ids are integers. Rows that repeat
+    an id are one document and share its component. Rows with a null id stay alone, with a null
+    component.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).cast("binary").alias("_text"))
     found = stored(texts.mapInArrow(_profiles(width), "_id long, n_shingles long, _set binary, _tokens binary"),
@@ -274,3 +274,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents grouped by three-word shingles at 85% similarity."""
     return near_duplicates(table(spark, data_dir, "documents"), width=3, percent=85)
+
+
+def without_duplicates(docs: DataFrame, id_col: str = "doc_id", **options: int) -> DataFrame:
+    """Keep the document with the smallest id of each group of near-duplicates; null ids stay."""
+    copies = near_duplicates(docs, id_col, **options).where(~F.col("kept")).select(F.col(id_col).alias("_copy")).distinct()
+    return docs.join(copies, docs[id_col] == F.col("_copy"), "left_anti")

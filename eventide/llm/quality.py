@@ -25,7 +25,8 @@ def features(text: bytes | None, known: dict[bytes, int]) -> tuple[np.ndarray, n
     """Slots and values of a text's words and word pairs.
 
     Runs of letters and digits and runs of punctuation are words; case counts. Values are
-    counts scaled to length 1, so long and short texts weigh alike. The constant's
+    counts scaled to length 1, so long and short texts weigh alike. All pairs of equal words share
+    one slot, which shows repetition of words never met before. The constant's
     slot comes last, also for empty texts. ``known`` caches the hashes of words met before.
     """
     words = _TOKEN.findall(text or b"")
@@ -33,6 +34,7 @@ def features(text: bytes | None, known: dict[bytes, int]) -> tuple[np.ndarray, n
         known[word] = _word_hash(word)
     codes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     pairs = (codes[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[1:]) * np.uint64(0xD6E8FEB86659FD93)
+    pairs[codes[:-1] == codes[1:]] = 1 << 63
     slots = (np.concatenate([codes, pairs]) >> np.uint64(20)) % np.uint64(WEIGHTS - 1)
     slots, counts = np.unique(slots.astype(np.int64), return_counts=True)
     values = counts / max(1.0, np.sqrt(counts @ counts))
