@@ -228,6 +228,19 @@ def _leaves(tokens: DataFrame, similarity: float, recall: float) -> DataFrame:
     return leaves
 
 
+def _possible(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Leave out most texts whose ``_id`` isn't in ``wanted``, so that a join need not move them.
+
+    Hashed ids set bits in up to 4096 maps of 4 KB each, whatever the number of ids.
+    """
+    slot = "pmod(xxhash64(_id), 134217728)"
+    maps = (wanted.selectExpr(f"shiftright({slot}, 15) AS _map", f"{slot} & 32767 AS _bit")
+            .groupBy("_map").agg(F.bitmap_construct_agg("_bit").alias("_bits")))
+    byte = f"cast(conv(hex(substring(_bits, cast(shiftright({slot} & 32767, 3) AS int) + 1, 1)), 16, 10) AS int)"
+    return (texts.withColumn("_map", F.expr(f"shiftright({slot}, 15)")).join(F.broadcast(maps), "_map")
+            .where(f"bit_get({byte}, cast({slot} & 7 AS int)) = 1").select(*texts.columns))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                     percent: int = 80, recall: float = 0.99999) -> DataFrame:
     """Group documents that nearly equal copies connect.
@@ -256,7 +269,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                .select("_node", "_id", "n_shingles", "_tokens")
                .mapInArrow(_clusters(percent / 100), "_cluster long, _id long"))
     clusters = stored(members.distinct().groupBy("_id").agg(F.collect_set("_cluster").alias("_in")), "clusters")
-    links = (texts.join(clusters, "_id").dropDuplicates(["_id"])
+    links = (_possible(texts, clusters).join(clusters, "_id").dropDuplicates(["_id"])
              .mapInArrow(_sets(width), "_cluster long, _id long, _shingles binary")
              .repartition("_cluster").sortWithinPartitions("_cluster", "_id")
              .mapInArrow(_links(percent), "a long, b long"))

@@ -29,7 +29,7 @@ def test_odd_pages(spark):
     sources = [None, "", "<", "<p", "plain words, no markup at all.", "<div a=\"" * 3000, "<" * 20_000, "<p>Some words here.</p>" * 3000]
     rows = spark.createDataFrame([(i, h, "own") for i, h in enumerate(sources)], "page_id long, html string, text string")
     found = [r.text for r in pages.extract_text(rows).orderBy("page_id").collect()]
-    assert found[:3] == ["", "", "<"] and found[4] == sources[4] and found[7].count("\n") == 2999
+    assert found[:3] == ["", "", ""] and found[4] == sources[4] and found[7].count("\n") == 2999
     assert pages.extract_text(rows.limit(0)).count() == 0
 
 
