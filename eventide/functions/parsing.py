@@ -1,8 +1,9 @@
-"""Strict field parsers for delimited text, as Spark column expressions.
+r"""Strict field parsers for delimited text, as Spark column expressions.
 
 Spark's casts are lenient where the feeds' grammar is not (they accept padded
 numbers such as ``' 1'``), so every cast is guarded by a pattern first and then
-done with a ``try_`` cast, which yields null on overflow instead of failing.
+done with a ``try_`` cast, which yields null on overflow instead of failing. Patterns end
+in ``\z``, since ``$`` would also accept a final line break.
 """
 
 from __future__ import annotations
@@ -11,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optionally signed run of ASCII digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A plain or exponent-notation decimal number, optionally signed.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The one accepted time layout; times are UTC.
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -25,7 +26,7 @@ def split_fields(text: Column, sep: str) -> Column:
     An empty input gives one empty field. ``sep`` is a literal character.
     """
     escaped = "\\" + sep if sep in r".^$|?*+()[]{}\\" else sep
-    stripped = F.regexp_replace(text, escaped + "+$", "")
+    stripped = F.regexp_replace(text, escaped + r"+\z", "")
     return F.split(stripped, escaped, -1)
 
 
@@ -47,7 +48,12 @@ def parse_integer(field: Column, spark_type: str) -> Column:
 
 def parse_decimal(field: Column, spark_type: str = "double") -> Column:
     """Plain or exponent-notation decimal number as ``spark_type``, else null."""
-    return F.when(field.rlike(DECIMAL_PATTERN), _try_cast(field, spark_type))
+    return F.when(field.rlike(DECIMAL_PATTERN), finite(_try_cast(field, spark_type)))
+
+
+def finite(number: Column) -> Column:
+    """Null for a number too large for its type, which the cast turns into an infinity."""
+    return F.when(F.abs(number) != float("inf"), number)
 
 
 def parse_float_field(field: Column) -> Column:
@@ -56,7 +62,7 @@ def parse_float_field(field: Column) -> Column:
     The text is rounded straight to the nearest float, not through a double.
     """
     return (F.when(field == "", F.lit(0.0).cast("float"))
-            .when(field.rlike(DECIMAL_PATTERN) | (field == "NaN"), _try_cast(field, "float")))
+            .when(field.rlike(DECIMAL_PATTERN) | (field == "NaN"), finite(_try_cast(field, "float"))))
 
 
 def parse_time(field: Column) -> Column:

@@ -18,7 +18,7 @@ MIN_WORD_LENGTH = 3
 
 
 def _tokens(text: Column, separator_run: str, split_pattern: str) -> Column:
-    stripped = F.regexp_replace(text, separator_run + "$", "")
+    stripped = F.regexp_replace(text, separator_run + r"\z", "")
     empty = F.array().cast("array<string>")
     return (F.when(text == "", F.array(F.lit("")))
             .when(stripped == "", empty)

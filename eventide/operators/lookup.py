@@ -1,9 +1,9 @@
 """Side inputs: attaching a small data set to every row, and substring lookups.
 
 A side input is broadcast only after its size has been measured against a limit.
-Above the limit, the substring lookup switches to a partitioned q-gram join, the
-nearest-point search to an exact tile join, and attaching a whole list refuses to
-run, since every row would carry it.
+Above the limit, the substring lookup switches to a partitioned q-gram join and the
+nearest-point search to an exact tile join. A list attached to every row is one row
+itself, so it is broadcast at any size that a row can have.
 """
 
 from __future__ import annotations
@@ -24,16 +24,12 @@ def side_size(side: DataFrame, text: Column) -> tuple[int, int]:
     return int(row["n"]), int(row["b"])
 
 
-def attach_sorted_list(rows: DataFrame, side: DataFrame, value: str, out: str,
-                       limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def attach_sorted_list(rows: DataFrame, side: DataFrame, value: str, out: str) -> DataFrame:
     """Add to every row the side's ``value``s, ascending, rendered as ``[1, 2, 3]``.
 
     The list is built once by one aggregate and joined as a single broadcast row,
     so the row count is unchanged and no row of ``rows`` moves.
     """
-    _, size = side_size(side, F.col(value).cast("string"))
-    if size > limit_bytes:
-        raise ValueError(f"side input of {size} bytes is too large to attach to every row")
     listed = side.agg(F.concat(
         F.lit("["),
         F.coalesce(F.array_join(F.sort_array(F.collect_list(F.col(value))).cast("array<string>"), ", "),

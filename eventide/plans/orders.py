@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +59,9 @@ def customer_spend_export(spark: SparkSession, data_dir: str, out_dir: str | Non
     write_delimited(totals, f"{out_dir}/tsv", "\t", "\n")
     register_delimited_sink(spark, SPEND_SINK_TABLE, totals.schema, f"{out_dir}/sink", "\t")
     totals.write.insertInto(SPEND_SINK_TABLE, overwrite=True)
-    return spark.table(SPEND_SINK_TABLE).orderBy(F.col("total").desc(), F.col("name").asc())
+    # The text format reads an empty name back as null.
+    named = spark.table(SPEND_SINK_TABLE).select(F.coalesce("name", F.lit("")).alias("name"), "total")
+    return named.orderBy(F.col("total").desc(), F.col("name").asc())
 
 
 def customer_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +79,14 @@ def book_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_to_cells(spark: SparkSession, data_dir: str, table_dir: str | None = None,
-                    load_version_ms: int = 1) -> DataFrame:
+                    load_version_ms: int | None = None) -> DataFrame:
     """Load typed orders into a cell table: row key = id, cells ``cf1:name``,
     ``cf1:book`` and ``cf2:price``, one version per load. Among rows with the same id
-    the larger line id wins. Returns the table's current cells as text."""
+    the larger line id wins. Returns the table's current cells as text.
+
+    ``load_version_ms`` names the load and is its cells' version: by default the current
+    time. Pass the same value to repeat a load; other loads stay."""
+    load_version_ms = load_version_ms or time.time_ns() // 1_000_000
     table_dir = table_dir or run_dir(spark, "order_cells")
     typed = orders(order_lines(spark, data_dir))
     latest = (typed.groupBy("id").agg(F.max_by(F.struct("name", "book", "price"), "line_id").alias("o"))

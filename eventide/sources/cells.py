@@ -87,10 +87,10 @@ def decode_order_cells(cells: DataFrame) -> DataFrame:
     """Decode order records held as ``name,channel,amount,group_id`` text.
 
     Adds ``name``, ``amount``, ``group_id``, the decoded text ``text`` and ``reason``
-    (null when the cell decodes). Checks in order: null value, fewer than 3 fields,
+    (null when the cell decodes). Bytes that aren't UTF-8 become U+FFFD. Checks in order: null value, fewer than 3 fields,
     field 3 not a number, fewer than 4 fields, field 4 not a 32-bit integer.
     """
-    text = F.decode(F.col("value"), "UTF-8")
+    text = F.make_valid_utf8(F.col("value").cast("string"))
     split = cells.select("*", text.alias("text"), split_once(text, ",").alias("_f"))
     f = F.col("_f")
     typed = split.select("*", F.size(f).alias("_n"), F.get(f, 0).alias("name"),

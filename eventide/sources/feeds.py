@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.parsing import (first_failure, parse_float_field, parse_integer,
+from eventide.functions.parsing import (finite, first_failure, parse_float_field, parse_integer,
                                         parse_time, split_once)
 
 RIDE_FIELDS = 11
@@ -31,8 +31,8 @@ _NUM = r"([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)?"
 _TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 # Whole-line shapes of well-formed lines (trailing commas allowed). A line of this
 # shape needs only the range checks of the casts; other lines are checked field by field.
-RIDE_LINE_SHAPE = "^" + ",".join([_INT, "(START|END)", _TIME, _TIME, _NUM, _NUM, _NUM, _NUM, _INT, _INT, _INT]) + ",*$"
-FARE_LINE_SHAPE = "^" + ",".join([_INT, _INT, _INT, _TIME, "[^,]*", _NUM, _NUM, _NUM]) + ",*$"
+RIDE_LINE_SHAPE = "^" + ",".join([_INT, "(START|END)", _TIME, _TIME, _NUM, _NUM, _NUM, _NUM, _INT, _INT, _INT]) + r",*\z"
+FARE_LINE_SHAPE = "^" + ",".join([_INT, _INT, _INT, _TIME, "[^,]*", _NUM, _NUM, _NUM]) + r",*\z"
 
 
 def parse_ride_lines(lines: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def parse_ride_lines(lines: DataFrame) -> DataFrame:
         return F.when(shaped, f.try_cast(t)).otherwise(parse_integer(f, t))
 
     def number(f):
-        return F.when(shaped, F.when(f == "", F.lit(0.0).cast("float")).otherwise(f.try_cast("float"))) \
+        return F.when(shaped, F.when(f == "", F.lit(0.0).cast("float")).otherwise(finite(f.try_cast("float")))) \
             .otherwise(parse_float_field(f))
 
     def time(f):
@@ -107,7 +107,7 @@ def parse_fare_lines(lines: DataFrame) -> DataFrame:
         return F.when(shaped, f.try_cast("bigint")).otherwise(parse_integer(f, "bigint"))
 
     def number(f):
-        return F.when(shaped, F.when(f == "", F.lit(0.0).cast("float")).otherwise(f.try_cast("float"))) \
+        return F.when(shaped, F.when(f == "", F.lit(0.0).cast("float")).otherwise(finite(f.try_cast("float")))) \
             .otherwise(parse_float_field(f))
 
     typed = split.select(

@@ -55,16 +55,19 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str | T.StructType,
-                 max_files_per_trigger: int = 1) -> DataFrame:
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Follow a table's files as a stream, oldest file first.
 
     If ``<data_dir>/<name>.parquet`` is a folder, its files are followed; otherwise
     the files ``<name>*.parquet`` directly in ``data_dir`` are (one file per feed
-    drop). New files are picked up by later micro-batches, and the file source
+    drop). ``max_files_per_trigger`` bounds a micro-batch; by default one takes all waiting
+    files. New files are picked up by later micro-batches, and the file source
     records which files it has read in the query checkpoint.
     """
     ensure_utc(spark)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     folder = table_path(data_dir, name)
     if _is_folder(spark, folder):
         df = reader.parquet(folder)

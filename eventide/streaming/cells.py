@@ -55,7 +55,7 @@ def _batch_totals(deliveries: DataFrame) -> DataFrame:
 
 def cell_group_totals_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                              columns=store.ORDER_CELL_COLUMNS, interval_ms: int = 2000,
-                             max_files_per_trigger: int = 1) -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Follow ``order_cells*.parquet`` files in ``data_dir`` as a change feed and keep
     per-group totals. Returns the totals after all closed slices so far."""
     store.parse_column_specs(columns)

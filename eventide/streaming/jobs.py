@@ -31,7 +31,7 @@ def _feed(spark: SparkSession, data_dir: str, table: str, max_files: int) -> Dat
 
 
 def ride_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       max_files_per_trigger: int = 1) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Typed ride events appended per micro-batch; rejects go to the quarantine side."""
     out_dir = out_dir or run_dir(spark, "ride_stream_ingest")
     ingest_stream(_feed(spark, data_dir, "ride_lines", max_files_per_trigger), feeds.parse_ride_lines,
@@ -40,7 +40,7 @@ def ride_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def fare_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       max_files_per_trigger: int = 1) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     out_dir = out_dir or run_dir(spark, "fare_stream_ingest")
     ingest_stream(_feed(spark, data_dir, "fare_lines", max_files_per_trigger), feeds.parse_fare_lines,
                   feeds.FARE_COLUMNS, f"{out_dir}/table", f"{out_dir}/checkpoint")
@@ -55,7 +55,7 @@ def _to_parquet(stream: DataFrame, out_dir: str) -> None:
 
 
 def ride_stream_dedupe(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       max_files_per_trigger: int = 1) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Each ride once, at the first valid line of it to arrive (arrival time, line id)."""
     out_dir = out_dir or run_dir(spark, "ride_stream_dedupe")
     cols = ["ride_id", "line_id", "is_start", "event_time", "arrival_ts", "taxi_id", "driver_id"]
@@ -68,7 +68,7 @@ def ride_stream_dedupe(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def taxi_running_ride_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             max_files_per_trigger: int = 1) -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of started rides per taxi, one output per valid START line."""
     out_dir = out_dir or run_dir(spark, "taxi_running_ride_counts")
     starts = feeds.ride_events(_feed(spark, data_dir, "ride_lines", max_files_per_trigger)).filter("is_start")
@@ -82,7 +82,7 @@ def _text_stream(spark: SparkSession, data_dir: str, max_files: int) -> DataFram
 
 
 def running_word_counts_over_five(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                  max_files_per_trigger: int = 1, threshold: int = 5) -> DataFrame:
+                                  max_files_per_trigger: int | None = None, threshold: int = 5) -> DataFrame:
     """Streaming running count per word of three or more code points; each running
     count above ``threshold`` is emitted once."""
     out_dir = out_dir or run_dir(spark, "running_word_counts")
@@ -95,7 +95,7 @@ def running_word_counts_over_five(spark: SparkSession, data_dir: str, out_dir: s
 
 
 def word_frequency_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          max_files_per_trigger: int = 1) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Word frequencies kept in the state store; each micro-batch writes the words it
     changed, into a folder named by its batch id. The current table is the latest
     written count per word."""
@@ -178,7 +178,7 @@ def with_arrival_time(df: DataFrame, name: str = "arrival_ts") -> DataFrame:
 
 
 def pickup_cell_hotspots(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         max_files_per_trigger: int = 1, n: int = 3) -> DataFrame:
+                         max_files_per_trigger: int | None = None, n: int = 3) -> DataFrame:
     """Follow the ride feed and rank pickup cells per 300 s window sliding by 5 s,
     with a 100 s watermark; returns the ranked rows of the windows closed so far."""
     out_dir = out_dir or run_dir(spark, "pickup_cell_hotspots")

@@ -13,7 +13,8 @@ from pyspark.sql import SparkSession
 def latest_batch(spark: SparkSession, root: str, before: int) -> int | None:
     """The largest batch id below ``before`` with a snapshot under ``root``.
 
-    Lists the folder through the Hadoop file system (no data is read).
+    A batch starts only when all earlier ones are complete, so each snapshot below
+    ``before`` is whole. Lists the folder through the Hadoop file system (no data is read).
     """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
@@ -24,8 +25,7 @@ def latest_batch(spark: SparkSession, root: str, before: int) -> int | None:
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("batch="):
-            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
             n = int(name[len("batch="):])
-            if done and n < before and (best is None or n > best):
+            if n < before and (best is None or n > best):
                 best = n
     return best
