@@ -178,7 +178,7 @@ def with_arrival_time(df: DataFrame, name: str = "arrival_ts") -> DataFrame:
 
 
 def pickup_cell_hotspots(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         max_files_per_trigger: int | None = None, n: int = 3) -> DataFrame:
+                         max_files_per_trigger: int | None = 1, n: int = 3) -> DataFrame:
     """Follow the ride feed and rank pickup cells per 300 s window sliding by 5 s,
     with a 100 s watermark; returns the ranked rows of the windows closed so far."""
     out_dir = out_dir or run_dir(spark, "pickup_cell_hotspots")

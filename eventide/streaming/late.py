@@ -24,7 +24,7 @@ DELAY_S = 100
 
 
 def ride_windows_with_late_events(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                  max_files_per_trigger: int | None = None, window_s: int = WINDOW_S,
+                                  max_files_per_trigger: int | None = 1, window_s: int = WINDOW_S,
                                   delay_s: int = DELAY_S) -> tuple[DataFrame, DataFrame]:
     """Run over the ride feed files; return (window counts, late events) so far."""
     out_dir = out_dir or run_dir(spark, "ride_windows")

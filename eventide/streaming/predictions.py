@@ -105,7 +105,7 @@ def predict_batch(batch: DataFrame, prior: DataFrame) -> tuple[DataFrame, DataFr
 
 
 def travel_time_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = 1) -> DataFrame:
     out_dir = out_dir or run_dir(spark, "travel_time_predictions")
     model_dir, pred_dir = f"{out_dir}/model", f"{out_dir}/predictions"
     lines = stream_table(spark, data_dir, "ride_lines", feeds.FEED_LINE_SCHEMA, max_files_per_trigger)
