@@ -99,6 +99,34 @@ def running_sum(df: DataFrame, key: str, order: list[str], value: str, out: str,
             .drop("_chunk", "_local", "_offset"))
 
 
+def session_starts(df: DataFrame, key: str, order: list[str], busy_until: str, gap: str, out: str,
+                   partitions: int | None = None) -> DataFrame:
+    """Add the start of the session that each row belongs to.
+
+    Rows of a ``key`` are taken in ``order``, a total order whose first column is their time. A row opens a
+    session if that time lies more than ``gap`` after the latest ``busy_until`` of all earlier rows.
+
+    As in :func:`running_sum`, a hot key spans several chunks. The latest values of earlier chunks come from a
+    table with one row per (key, chunk).
+    """
+    n = _partitions(df, partitions)
+    chunked = df.repartitionByRange(n, key, *order).withColumn("_chunk", F.spark_partition_id()).checkpoint()
+    in_chunk = Window.partitionBy(key, "_chunk").orderBy(*order)
+    earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+
+    def from_earlier_chunks(rows: DataFrame, column: str) -> DataFrame:
+        latest = rows.groupBy(key, "_chunk").agg(F.max(column).alias("_latest"))
+        return rows.join(latest.select(key, "_chunk", F.max("_latest").over(earlier).alias("_carried")), [key, "_chunk"])
+
+    before = F.greatest("_carried", F.max(busy_until).over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)))
+    time = F.col(order[0])
+    opened = (from_earlier_chunks(chunked, busy_until).withColumn("_before", before)
+              .withColumn("_opens", F.when(F.col("_before").isNull() | (time > F.col("_before") + F.expr(f"INTERVAL {gap}")), time))
+              .drop("_carried", "_before").checkpoint())
+    start = F.greatest("_carried", F.max("_opens").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+    return from_earlier_chunks(opened, "_opens").withColumn(out, start).drop("_chunk", "_opens", "_carried")
+
+
 def expand_ranges(ranges: DataFrame, keys: list[str], lo: str, hi: str, out: str,
                   chunk: int = 1 << 16) -> DataFrame:
     """One row per integer ``lo..hi`` of each input row (none when ``lo > hi``).

@@ -15,37 +15,44 @@ def window_bucket(ts: Column, slide_s: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(slide_s * _MICROS)).cast("bigint") * slide_s
 
 
-def sliding_counts(df: DataFrame, ts: str, keys: list[str], size_s: int, slide_s: int,
-                   out: str = "count", weight: str | None = None,
-                   first_start: Column | None = None) -> DataFrame:
-    """Counts per (window, keys) over epoch-aligned windows ``[s, s + size)``, ``s`` a
-    multiple of ``slide_s``.
+def bucket_counts(df: DataFrame, ts: str, keys: list[str], size_s: int, slide_s: int,
+                  first_start: Column | None = None) -> DataFrame:
+    """Rows per slide bucket and ``keys``, the form in which :func:`windows_of_buckets` takes them.
 
-    Rows are first counted per slide bucket (a partial aggregate), and only those
-    counts are fanned out to the ``size/slide`` windows covering the bucket, so the
-    fan-out grows with distinct (bucket, key) pairs rather than with rows.
     ``first_start`` optionally gives, per row, the earliest window start the row may
     count in (used to drop late rows from already-closed windows).
     """
     if size_s % slide_s:
         raise ValueError("window size must be a multiple of the slide")
-    per = size_s // slide_s
     bucket = window_bucket(F.col(ts), slide_s)
-    lowest = bucket - (per - 1) * slide_s
+    lowest = bucket - (size_s - slide_s)
     if first_start is not None:
         lowest = F.greatest(lowest, first_start)
-    amount = F.sum(weight) if weight else F.count(F.lit(1))
-    pre = (df.select(bucket.alias("_bucket"), lowest.alias("_lowest"), *keys,
-                     *( [F.col(weight)] if weight else []))
-           .filter(F.col("_lowest") <= F.col("_bucket"))
-           .groupBy("_bucket", "_lowest", *keys).agg(amount.alias("_n")))
-    fanned = pre.select(
-        F.explode(F.sequence(F.col("_lowest"), F.col("_bucket"), F.lit(slide_s).cast("bigint")))
-        .alias("_start"), *keys, "_n")
-    return (fanned.groupBy("_start", *keys).agg(F.sum("_n").alias(out))
+    return (df.select(bucket.alias("_bucket"), lowest.alias("_lowest"), *keys).filter("_lowest <= _bucket")
+            .groupBy("_bucket", "_lowest", *keys).agg(F.count(F.lit(1)).alias("_n")))
+
+
+def windows_of_buckets(buckets: DataFrame, keys: list[str], size_s: int, slide_s: int, out: str) -> DataFrame:
+    """Counts per (window, keys) from counts per bucket.
+
+    The windows that hold a bucket start in two blocks of ``size_s`` at most. So a count is shuffled
+    twice, by block and keys, and becomes up to ``size/slide`` rows only where those are added up.
+    """
+    block = [F.floor(F.col(c) / F.lit(size_s)) * size_s for c in ("_lowest", "_bucket")]
+    dealt = (buckets.withColumn("_block", F.explode(F.array_distinct(F.array(*block)))).repartition("_block", *keys))
+    starts = F.sequence(F.greatest("_lowest", "_block"), F.least(F.col("_bucket"), F.col("_block") + (size_s - slide_s)),
+                        F.lit(slide_s).cast("bigint"))
+    return (dealt.select("_block", *keys, "_n", F.explode(starts).alias("_start"))
+            .groupBy("_block", *keys, "_start").agg(F.sum("_n").alias(out))
             .select(F.timestamp_seconds("_start").alias("window_start"),
-                    F.timestamp_seconds(F.col("_start") + size_s).alias("window_end"),
-                    *keys, out))
+                    F.timestamp_seconds(F.col("_start") + size_s).alias("window_end"), *keys, out))
+
+
+def sliding_counts(df: DataFrame, ts: str, keys: list[str], size_s: int, slide_s: int, out: str = "count",
+                   first_start: Column | None = None) -> DataFrame:
+    """Counts per (window, keys) over epoch-aligned windows ``[s, s + size)``, ``s`` a
+    multiple of ``slide_s``. Rows are counted per slide bucket first."""
+    return windows_of_buckets(bucket_counts(df, ts, keys, size_s, slide_s, first_start), keys, size_s, slide_s, out)
 
 
 def top_n_per_group(df: DataFrame, group: list[str], order: list[Column], n: int,

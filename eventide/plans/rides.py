@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventide.functions import geo
 from eventide.operators.lookup import nearest_point
 from eventide.operators.ordering import global_position
-from eventide.operators.windows import arrival_watermarks, sliding_counts, top_n_per_group
+from eventide.operators.windows import arrival_watermarks, bucket_counts, top_n_per_group, windows_of_buckets
 from eventide.session import run_dir
 from eventide.sources import feeds
 from eventide.sources.tables import read_table
@@ -100,7 +100,8 @@ def ride_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return rendered
 
 
-def _windowed(events: DataFrame) -> DataFrame:
+def with_lateness(events: DataFrame) -> DataFrame:
+    """Add each event's 10 s window, the watermark when it arrived, and whether that had closed the window."""
     start = F.timestamp_seconds(
         F.floor(F.unix_micros("event_time") / F.lit(COUNT_WINDOW_S * 1_000_000)) * COUNT_WINDOW_S)
     marked = arrival_watermarks(events, "arrival_ts", "event_time", WATERMARK_DELAY_S)
@@ -112,25 +113,23 @@ def _windowed(events: DataFrame) -> DataFrame:
 def late_ride_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid events that arrived after the 100 s watermark closed their 10 s window."""
     events = ride_events(spark, data_dir).select("line_id", "arrival_ts", "event_time")
-    return (_windowed(events).filter("late")
+    return (with_lateness(events).filter("late")
             .select("line_id", "event_time", "window_start", "watermark"))
 
 
 def ride_event_counts_10s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per 10 s event-time window, late events dropped as the stream would."""
     events = ride_events(spark, data_dir).select("line_id", "arrival_ts", "event_time")
-    return (_windowed(events).filter(~F.col("late"))
+    return (with_lateness(events).filter(~F.col("late"))
             .groupBy("window_start").agg(F.count(F.lit(1)).alias("events"))
             .select("window_start",
                     (F.col("window_start") + F.expr(f"INTERVAL {COUNT_WINDOW_S} SECONDS")).alias("window_end"),
                     "events"))
 
 
-def pickup_cell_sliding_top_n(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
-    """Top pickup cells per 300 s window sliding by 5 s; a START event counts only in
-    its windows that were still open (end after the watermark) when it arrived."""
-    events = ride_events(spark, data_dir).select(
-        "arrival_ts", "event_time", "is_start", "start_lon", "start_lat")
+def pickup_buckets(events: DataFrame) -> DataFrame:
+    """Pickups per 5 s bucket and cell. A START event counts only in those of its windows that
+    were still open (end after the watermark) when it arrived."""
     marked = arrival_watermarks(events, "arrival_ts", "event_time", WATERMARK_DELAY_S)
     pickups = marked.filter(F.col("is_start") & geo.in_area(F.col("start_lon"), F.col("start_lat")))
     wm_s = F.floor(F.unix_micros("watermark") / F.lit(1_000_000))
@@ -138,13 +137,23 @@ def pickup_cell_sliding_top_n(spark: SparkSession, data_dir: str, n: int = 3) ->
     counted = pickups.select("event_time",
                              geo.cell_id(F.col("start_lon"), F.col("start_lat")).alias("cell_id"),
                              first_open.cast("bigint").alias("first_open"))
-    counts = sliding_counts(counted, "event_time", ["cell_id"], HOTSPOT_WINDOW_S, HOTSPOT_SLIDE_S,
-                            out="pickups", first_start=F.col("first_open"))
+    return bucket_counts(counted, "event_time", ["cell_id"], HOTSPOT_WINDOW_S, HOTSPOT_SLIDE_S, F.col("first_open"))
+
+
+def top_pickup_cells(buckets: DataFrame, n: int) -> DataFrame:
+    """The ``n`` cells with the most pickups in every 300 s window sliding by 5 s."""
+    counts = windows_of_buckets(buckets, ["cell_id"], HOTSPOT_WINDOW_S, HOTSPOT_SLIDE_S, "pickups")
     ranked = top_n_per_group(counts, ["window_start"],
                              [F.col("pickups").desc(), F.col("cell_id").asc()], n)
     return ranked.select("window_start", F.col("rank").cast("int"), "cell_id", "pickups")
 
 
+def pickup_cell_sliding_top_n(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """Top pickup cells per sliding window, late events dropped as the stream would."""
+    events = ride_events(spark, data_dir).select("arrival_ts", "event_time", "is_start", "start_lon", "start_lat")
+    return top_pickup_cells(pickup_buckets(events), n)
+
+
 def _own_point_in_area(events: DataFrame) -> DataFrame:
     lon, lat = feeds.event_point(events)
     return (events.withColumn("_lon", lon).withColumn("_lat", lat)

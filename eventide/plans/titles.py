@@ -105,3 +105,4 @@ TITLE_TOP3_SLIDING_REPORT_SQL = TITLE_WINDOW_TOP_N_SQL.replace(
   || '========End=======' || chr(10) AS report
 FROM r WHERE rank <= 3 GROUP BY s""")
 TITLE_TOPIC_PUBLISH_SQL = """SELECT CAST(NULL AS BLOB) AS key, value FROM title_messages WHERE value IS NOT NULL"""
+TITLE_TOPIC_INGEST_SQL = "SELECT msg_partition, msg_offset, msg_ts, value AS title FROM title_messages WHERE value IS NOT NULL"

@@ -73,14 +73,17 @@ def slice_feed(cells: DataFrame, columns, start_ms: int = 0, interval_ms: int =
     ``[start + k*interval, start + (k+1)*interval)``, each chosen cell with a version
     there is delivered once at its newest version. A cell rewritten in a later slice
     is delivered again."""
-    specs = parse_column_specs(columns)
+    selected = cells.filter(column_filter(parse_column_specs(columns)))
+    return newest_per_cell(with_slice(selected, start_ms, interval_ms), ["slice_start_ms"])
+
+
+def with_slice(cells: DataFrame, start_ms: int, interval_ms: int) -> DataFrame:
+    """Add the start of the version-time slice that each cell version from ``start_ms`` on lies in."""
     if interval_ms <= 0:
         raise ValueError("interval_ms must be positive")
-    selected = (cells.filter(column_filter(specs) & (F.col("version_ms") >= F.lit(start_ms)))
-                .withColumn("slice_start_ms",
-                            F.lit(start_ms) + F.floor((F.col("version_ms") - F.lit(start_ms))
-                                                      / F.lit(interval_ms)) * F.lit(interval_ms)))
-    return newest_per_cell(selected, ["slice_start_ms"])
+    since = F.col("version_ms") - F.lit(start_ms)
+    return (cells.filter(F.col("version_ms") >= F.lit(start_ms))
+            .withColumn("slice_start_ms", F.col("version_ms") - F.pmod(since, F.lit(interval_ms))))
 
 
 def decode_order_cells(cells: DataFrame) -> DataFrame:

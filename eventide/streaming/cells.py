@@ -93,3 +93,37 @@ def cell_group_totals_stream(spark: SparkSession, data_dir: str, out_dir: str |
         return spark.createDataFrame([], snapshot_schema).select("group_id", "name", "total", "cells")
     return spark.read.schema(snapshot_schema).parquet(f"{totals_dir}/batch={last}").select(
         "group_id", "name", "total", "cells")
+
+
+def cell_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     columns=store.ORDER_CELL_COLUMNS, start_ms: int = 0, interval_ms: int = 2000,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Follow the cell store's append log and deliver every slice of version time whole.
+
+    A slice closes when the log's time reaches its end. Entries appended later are late: they go to
+    ``out_dir/late`` and into no slice. Each micro-batch writes the newest version of its cells by slice; the result
+    has the newest of all batches, so it doesn't depend on where they were cut.
+    """
+    specs = store.parse_column_specs(columns)
+    out_dir = out_dir or run_dir(spark, "cell_change_feed")
+    log = stream_table(spark, data_dir, "cell_log", "appended_ms bigint, " + store.CELL_SCHEMA, max_files_per_trigger)
+    in_time = F.col("appended_ms") < F.col("slice_start_ms") + interval_ms
+    entries = store.with_slice(log.filter(store.column_filter(specs)), start_ms, interval_ms)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        (batch.filter(~in_time).write.mode("overwrite").parquet(f"{out_dir}/late/batch={batch_id}"))
+        (store.newest_per_cell(batch.filter(in_time), ["slice_start_ms"])
+         .write.mode("overwrite").parquet(f"{out_dir}/slices/batch={batch_id}"))
+
+    run_available(entries.writeStream.foreachBatch(step), f"{out_dir}/checkpoint")
+    slices = spark.read.schema(f"slice_start_ms bigint, {store.CELL_SCHEMA}, batch bigint").parquet(f"{out_dir}/slices")
+    return store.newest_per_cell(slices, ["slice_start_ms"])
+
+
+# Reference SQL (DuckDB dialect) stating what the change feed delivers.
+CELL_CHANGE_FEED_SQL = """SELECT slice_start_ms, row_key, family, qualifier, version_ms, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY slice_start_ms, row_key, family, qualifier
+                               ORDER BY version_ms DESC, value DESC NULLS LAST) AS rn
+  FROM (SELECT *, (version_ms // 2000) * 2000 AS slice_start_ms FROM cell_log
+        WHERE family || ':' || qualifier IN ('cf1:name', 'cf2:amount', 'cf3:groupId') AND version_ms >= 0)
+  WHERE appended_ms < slice_start_ms + 2000) WHERE rn = 1"""

@@ -23,6 +23,7 @@ from eventide.streaming.ingest import ingest_stream, read_stream_output
 from eventide.streaming.runner import run_available
 from eventide.streaming.state import first_arrivals, running_counts_by_batch
 
+TITLE_MESSAGE_SCHEMA = "msg_partition int, msg_offset bigint, msg_ts timestamp, value string"
 TEXT_LINE_SCHEMA = "line_id bigint, doc_name string, line_no int, text string"
 
 
@@ -54,6 +55,17 @@ def _to_parquet(stream: DataFrame, out_dir: str) -> None:
                   .outputMode("append"), f"{out_dir}/checkpoint")
 
 
+def title_topic_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Copy every message with a title into a table, as published and exactly once."""
+    out_dir = out_dir or run_dir(spark, "title_topic_ingest")
+    messages = stream_table(spark, data_dir, "title_messages", TITLE_MESSAGE_SCHEMA, max_files_per_trigger)
+    titles = messages.filter(F.col("value").isNotNull()).select(
+        "msg_partition", "msg_offset", "msg_ts", F.col("value").alias("title"))
+    _to_parquet(titles, out_dir)
+    return spark.read.schema(titles.schema).parquet(f"{out_dir}/table")
+
+
 def ride_stream_dedupe(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Each ride once, at the first valid line of it to arrive (arrival time, line id)."""

@@ -1,65 +1,104 @@
-"""Event-time windows over the ride feed with late events as a side output.
-
-Spark's watermark drops late rows silently. This job keeps the largest event time
-seen by earlier micro-batches in a one-row snapshot per batch; each batch takes
-its watermark from it, writes the rows whose window has already closed to a
-side-output folder, adds the other rows to per-window counts, and then advances
-the snapshot. When every micro-batch holds the lines of one arrival time, the
-result equals the batch jobs ``late_ride_events`` and ``ride_event_counts_10s``.
+"""Windowed ride counts as restartable streams that follow arrival order.
+
+Spark's own watermark moves once per micro-batch and drops late rows silently. Here a row's
+watermark is the largest event time of all rows that arrived before it, minus 100 s, wherever the
+micro-batches are cut. For that, each batch leaves two rows behind: the latest event time
+at its last arrival time, and the latest one before. The next batch starts from them, even
+if it continues the same second.
+
+Every batch adds its counts in a folder of its own, which a retry overwrites. The jobs read all
+available input and then return each window once, with its final count.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.plans.rides import COUNT_WINDOW_S, pickup_buckets, top_pickup_cells, with_lateness
 from eventide.session import run_dir
 from eventide.sources import feeds
 from eventide.sources.tables import stream_table
 from eventide.streaming.runner import run_available
 from eventide.streaming.snapshots import latest_batch
 
-WINDOW_S = 10
-DELAY_S = 100
+SEEN_SCHEMA = "arrival_ts timestamp, event_time timestamp"
 
 
-def ride_windows_with_late_events(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                  max_files_per_trigger: int | None = 1, window_s: int = WINDOW_S,
-                                  delay_s: int = DELAY_S) -> tuple[DataFrame, DataFrame]:
-    """Run over the ride feed files; return (window counts, late events) so far."""
-    out_dir = out_dir or run_dir(spark, "ride_windows")
-    mark_dir, late_dir, count_dir = f"{out_dir}/latest", f"{out_dir}/late", f"{out_dir}/counts"
+def latest_seen(events: DataFrame) -> DataFrame:
+    """The latest event time at the last arrival time, and the latest one before it."""
+    per_arrival = events.groupBy("arrival_ts").agg(F.max("event_time").alias("event_time"))
+    last = per_arrival.agg(F.max("arrival_ts").alias("_last"))
+    return (per_arrival.join(F.broadcast(last), how="cross").groupBy(F.col("arrival_ts") == F.col("_last"))
+            .agg(F.max("arrival_ts").alias("arrival_ts"), F.max("event_time").alias("event_time"))
+            .select("arrival_ts", "event_time"))
+
+
+def follow_arrivals(spark: SparkSession, data_dir: str, out_dir: str, columns: list[str],
+                    write: Callable[[DataFrame, int], None], max_files_per_trigger: int | None) -> None:
+    """Call ``write(events, batch_id)`` for each micro-batch of the ride feed.
+
+    ``events`` has ``columns``, ``arrival_ts``, ``event_time`` and two more rows with what was seen
+    before; these have null in all other columns.
+    """
     lines = stream_table(spark, data_dir, "ride_lines", feeds.FEED_LINE_SCHEMA, max_files_per_trigger)
-    events = feeds.ride_events(lines).select("line_id", "event_time")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        last = latest_batch(session, mark_dir, batch_id)
-        seen = (session.read.schema("latest timestamp").parquet(f"{mark_dir}/batch={last}")
-                if last is not None else session.createDataFrame([(None,)], "latest timestamp"))
-        start = F.timestamp_seconds(
-            F.floor(F.unix_micros("event_time") / F.lit(window_s * 1_000_000)) * window_s)
-        marked = (batch.join(F.broadcast(seen), how="cross")
-                  .select("line_id", "event_time", start.alias("window_start"),
-                          (F.col("latest") - F.expr(f"INTERVAL {delay_s} SECONDS")).alias("watermark")))
-        late = F.coalesce(F.col("window_start") + F.expr(f"INTERVAL {window_s} SECONDS") <= F.col("watermark"),
-                          F.lit(False))
-        marked = marked.withColumn("late", late).checkpoint()
+        last = latest_batch(session, f"{out_dir}/seen", batch_id)
+        seen = (session.read.schema(SEEN_SCHEMA).parquet(f"{out_dir}/seen/batch={last}") if last is not None
+                else session.createDataFrame([], SEEN_SCHEMA))
+        events = batch.unionByName(seen, allowMissingColumns=True).checkpoint()
+        write(events, batch_id)
+        latest_seen(events).write.mode("overwrite").parquet(f"{out_dir}/seen/batch={batch_id}")
+
+    events = feeds.ride_events(lines).select("arrival_ts", "event_time", *columns)
+    run_available(events.writeStream.foreachBatch(step), f"{out_dir}/checkpoint")
+
+
+def ride_windows_with_late_events(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                  max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Events per 10 s window, and the late events that count in none."""
+    out_dir = out_dir or run_dir(spark, "ride_windows")
+
+    def write(events: DataFrame, batch_id: int) -> None:
+        marked = with_lateness(events).filter(F.col("line_id").isNotNull()).checkpoint()
         (marked.filter("late").select("line_id", "event_time", "window_start", "watermark")
-         .write.mode("overwrite").parquet(f"{late_dir}/batch={batch_id}"))
+         .write.mode("overwrite").parquet(f"{out_dir}/late/batch={batch_id}"))
         (marked.filter(~F.col("late")).groupBy("window_start").agg(F.count(F.lit(1)).alias("events"))
-         .write.mode("overwrite").parquet(f"{count_dir}/batch={batch_id}"))
-        (batch.agg(F.max("event_time").alias("m")).join(F.broadcast(seen), how="cross")
-         .select(F.greatest("m", "latest").alias("latest"))
-         .write.mode("overwrite").parquet(f"{mark_dir}/batch={batch_id}"))
+         .write.mode("overwrite").parquet(f"{out_dir}/counts/batch={batch_id}"))
 
-    run_available(events.writeStream.foreachBatch(step), f"{out_dir}/checkpoint")
-    counts = (spark.read.schema("window_start timestamp, events bigint, batch bigint").parquet(count_dir)
+    follow_arrivals(spark, data_dir, out_dir, ["line_id"], write, max_files_per_trigger)
+    counts = (spark.read.schema("window_start timestamp, events bigint, batch bigint").parquet(f"{out_dir}/counts")
               .groupBy("window_start").agg(F.sum("events").alias("events"))
               .select("window_start",
-                      (F.col("window_start") + F.expr(f"INTERVAL {window_s} SECONDS")).alias("window_end"),
+                      (F.col("window_start") + F.expr(f"INTERVAL {COUNT_WINDOW_S} SECONDS")).alias("window_end"),
                       "events"))
     late_rows = spark.read.schema(
         "line_id bigint, event_time timestamp, window_start timestamp, watermark timestamp, batch bigint"
-    ).parquet(late_dir).drop("batch")
+    ).parquet(f"{out_dir}/late").drop("batch")
     return counts, late_rows
+
+
+def ride_window_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Events per 10 s window, late events left out."""
+    return ride_windows_with_late_events(spark, data_dir, out_dir, max_files_per_trigger)[0]
+
+
+def pickup_cell_top_n_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                             max_files_per_trigger: int | None = None, n: int = 3) -> DataFrame:
+    """Top pickup cells per 300 s window sliding by 5 s.
+
+    Batches keep counts per 5 s bucket; windows are built from them once, at the end.
+    """
+    out_dir = out_dir or run_dir(spark, "pickup_cell_top_n")
+
+    def write(events: DataFrame, batch_id: int) -> None:
+        pickup_buckets(events).write.mode("overwrite").parquet(f"{out_dir}/buckets/batch={batch_id}")
+
+    follow_arrivals(spark, data_dir, out_dir, ["is_start", "start_lon", "start_lat"], write, max_files_per_trigger)
+    buckets = spark.read.schema("_bucket bigint, _lowest bigint, cell_id int, _n bigint, batch bigint").parquet(f"{out_dir}/buckets")
+    return top_pickup_cells(buckets.drop("batch"), n)

@@ -1,7 +1,7 @@
 """Per-key state across micro-batches and restarts.
 
 * :func:`running_counts_by_batch` - running counts per key, counted per batch on the
-  map side and merged into a totals snapshot per batch id (JVM only; hot keys are
+  map side and added to the totals of earlier batches (JVM only; hot keys are
   cheap).
 * :func:`first_arrivals` - each key once, at its first row, kept in Spark's state
   store by a streaming aggregation (JVM only).
@@ -20,12 +20,13 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.operators.ordering import expand_ranges
 from eventide.streaming.runner import run_available
-from eventide.streaming.snapshots import latest_batch
 from eventide.workers import ship_by_value
 
 ship_by_value(__name__)
 
 CHUNK_ROWS = 1 << 16
+#: Micro-batches between two that write the totals of all keys.
+FULL_EVERY = 20
 
 
 def _running_count_fn(key_name: str, out: str, threshold: int):
@@ -91,29 +92,33 @@ def running_counts_by_batch(stream: DataFrame, key: str, out_dir: str, checkpoin
     ``threshold``, without Python and without sending a hot key's rows to one task.
 
     Each micro-batch counts its rows per key (a partial aggregate, so a key holding
-    a third of the batch shrinks to one row per partition), joins the counts to the
-    totals snapshot of the previous batch, emits each key's new range of running
-    counts in bounded chunks, and writes the new totals snapshot. Totals and
-    output are written per batch id, so a retried batch rewrites the same rows.
+    a third of the batch shrinks to one row per partition), looks up what these keys had
+    before, and emits each key's new range of running counts in bounded chunks. It writes the
+    new totals of its own keys only; every ``FULL_EVERY``-th batch writes all keys, so that later
+    ones need not read further back. Totals and output are written per batch id, so a
+    retried batch rewrites the same rows.
     """
     key_type = stream.schema[key].dataType.simpleString()
     state_dir, rows_dir = f"{out_dir}/totals", f"{out_dir}/table"
+    schema = f"{key} {key_type}, total bigint, added bigint"
 
     def step(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         counts = batch.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        last = latest_batch(session, state_dir, batch_id)
-        prior = (session.read.schema(f"{key} {key_type}, total bigint").parquet(f"{state_dir}/batch={last}")
-                 if last is not None else session.createDataFrame([], f"{key} {key_type}, total bigint"))
-        # The snapshot keeps each key's increment of this batch next to its new total,
-        # so the emitted ranges are read back from it instead of recomputing the join.
-        (counts.join(prior, key, "full")
-         .select(key, (F.coalesce("total", F.lit(0)) + F.coalesce("_n", F.lit(0))).alias("total"),
-                 F.coalesce("_n", F.lit(0)).alias("added"))
+        if batch_id:
+            full = (batch_id - 1) // FULL_EVERY * FULL_EVERY
+            prior = (session.read.schema(schema + ", batch bigint").parquet(state_dir)
+                     .filter(F.col("batch").between(full, batch_id - 1)).groupBy(key).agg(F.max("total").alias("total")))
+        else:
+            prior = session.createDataFrame([], f"{key} {key_type}, total bigint")
+        # Each key's increment stands next to its new total, so the emitted ranges are
+        # read back from there instead of recomputing the join.
+        added = F.coalesce("_n", F.lit(0))
+        (counts.join(prior, key, "left" if batch_id % FULL_EVERY else "full")
+         .select(key, (F.coalesce("total", F.lit(0)) + added).alias("total"), added.alias("added"))
          .write.mode("overwrite").parquet(f"{state_dir}/batch={batch_id}"))
-        snapshot = session.read.schema(f"{key} {key_type}, total bigint, added bigint").parquet(
-            f"{state_dir}/batch={batch_id}")
-        ranges = snapshot.filter(F.col("added") > 0).select(
+        changed = session.read.schema(schema).parquet(f"{state_dir}/batch={batch_id}").filter("added > 0")
+        ranges = changed.select(
             key, F.greatest(F.col("total") - F.col("added") + 1, F.lit(threshold + 1)).alias("_lo"),
             F.col("total").alias("_hi"))
         expand_ranges(ranges, [key], "_lo", "_hi", out).write.mode("overwrite").parquet(

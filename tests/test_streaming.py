@@ -3,6 +3,7 @@ tables must equal the batch answers, with no row lost or written twice."""
 
 import datetime as dt
 import os
+import tempfile
 
 from pyspark.sql import functions as F
 
@@ -173,7 +174,7 @@ def test_travel_time_model_learns_across_batches(spark, data_root, scratch):
     parts = f"{scratch}/parts"
     os.makedirs(parts)
     _split_feed(spark, src, "ride_lines", parts, 3, "arrival_ts")
-    preds = travel_time_predictions(spark, parts, f"{scratch}/out")
+    preds = travel_time_predictions(spark, parts, f"{scratch}/out", max_files_per_trigger=1)
     events = ride_jobs.ride_events(spark, src)
     from eventide.functions import geo
     starts = events.filter(F.col("is_start") & geo.in_area(F.col("start_lon"), F.col("start_lat"))
@@ -258,7 +259,7 @@ def test_late_side_output_matches_batch_rule(spark, scratch):
         path = f"{feed}/ride_lines-{a:03d}.parquet"
         pq.write_table(table(part), path)
         os.utime(path, (1_700_000_000 + a, 1_700_000_000 + a))
-    counts, late = ride_windows_with_late_events(spark, feed, f"{scratch}/out")
+    counts, late = ride_windows_with_late_events(spark, feed, f"{scratch}/out", max_files_per_trigger=1)
     want_late = ride_jobs.late_ride_events(spark, whole)
     want_counts = ride_jobs.ride_event_counts_10s(spark, whole)
     assert late.count() == want_late.count() > 0
@@ -280,3 +281,85 @@ def test_hotspot_job_restart_matches_single_run(spark, data_root, scratch):
     twice = pickup_cell_hotspots(spark, feed, f"{scratch}/twice")
     assert once.count() > 0
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_windowed_streams_match_batch_wherever_batches_are_cut(spark, data_root, scratch):
+    from eventide.streaming.late import pickup_cell_top_n_stream, ride_window_counts
+    src = f"{data_root}/sf0.001"
+    parts, feed = f"{scratch}/parts", f"{scratch}/feed"
+    os.makedirs(parts)
+    _split_feed(spark, src, "ride_lines", parts, 3, "arrival_ts")
+    _feed_with_first_files(parts, feed, "ride_lines", 2)
+    jobs = [(ride_window_counts, ride_jobs.ride_event_counts_10s),
+            (pickup_cell_top_n_stream, ride_jobs.pickup_cell_sliding_top_n)]
+    for stream, _ in jobs:
+        stream(spark, feed, f"{scratch}/{stream.__name__}", max_files_per_trigger=1)
+    os.link(f"{parts}/ride_lines-002.parquet", f"{feed}/ride_lines-002.parquet")
+    for stream, batch in jobs:
+        got, want = stream(spark, feed, f"{scratch}/{stream.__name__}"), batch(spark, src)
+        assert got.count() == want.count() > 0
+        assert got.exceptAll(want).count() == 0
+
+
+def test_watermark_survives_a_cut_inside_an_arrival_second(spark, scratch):
+    from eventide.streaming.late import ride_windows_with_late_events
+    # Made-up rides: the second and third line arrive in one second but in different files.
+    feed = tempfile.mkdtemp(dir=scratch)
+    lines = [("10:00:00", "10:00:00"), ("10:00:05", "10:30:00"), ("10:00:05", "10:00:01"), ("10:00:06", "10:00:02")]
+    for i, (arrival, event) in enumerate(lines):
+        (spark.createDataFrame([(i, f"2025-03-03 {arrival}", "f", f"{i},START,2025-03-03 {event},2025-03-03 11:00:00,-73.9,40.7,-73.9,40.7,1,1,1")],
+                               "line_id long, arrival_ts string, source string, line string")
+         .withColumn("arrival_ts", F.to_timestamp("arrival_ts")).toPandas()
+         .to_parquet(f"{feed}/ride_lines-{i}.parquet", coerce_timestamps="us"))
+        os.utime(f"{feed}/ride_lines-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    counts, late = ride_windows_with_late_events(spark, feed, f"{scratch}/out", max_files_per_trigger=1)
+    assert [r.line_id for r in late.collect()] == [3]
+    assert sorted(r.events for r in counts.collect()) == [1, 2]
+
+
+def test_running_counts_continue_over_batches_and_full_totals(spark, scratch, monkeypatch):
+    from eventide.streaming import state
+    feed = tempfile.mkdtemp(dir=scratch)
+    monkeypatch.setattr(state, "FULL_EVERY", 2)
+    for i, words in enumerate(["a b", "a", "b c", "a", "c a"]):
+        spark.createDataFrame([(w,) for w in words.split()], "word string").toPandas().to_parquet(f"{feed}/w-{i}.parquet")
+        os.utime(f"{feed}/w-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+        if i in (2, 4):
+            stream = (spark.readStream.schema("word string").option("maxFilesPerTrigger", 1)
+                      .parquet(feed))
+            state.running_counts_by_batch(stream, "word", f"{scratch}/out", f"{scratch}/cp")
+    got = spark.read.parquet(f"{scratch}/out/table").select("word", "count").collect()
+    assert sorted(map(tuple, got)) == [("a", 1), ("a", 2), ("a", 3), ("a", 4), ("b", 1), ("b", 2), ("c", 1), ("c", 2)]
+
+
+def test_late_start_learns_only_from_rides_that_ended_before_it(spark, scratch):
+    from eventide.streaming.predictions import travel_time_predictions
+    # Made-up rides: three end after 05:00, one of them twice, before a START of 00:05 and one of 06:00 arrive.
+    feed = tempfile.mkdtemp(dir=scratch)
+
+    def write(i, rides):
+        rows = [(10 * i + k, dt.datetime(2025, 3, 3, 7, i), "f", f"{ride},{tag},2025-03-03 {own},2025-03-03 {other},-73.98,40.75,{lon},40.75,1,1,1")
+                for k, (ride, tag, own, other, lon) in enumerate(rides)]
+        (spark.createDataFrame(rows, "line_id long, arrival_ts timestamp, source string, line string").toPandas()
+         .to_parquet(f"{feed}/ride_lines-{i}.parquet", coerce_timestamps="us"))
+        os.utime(f"{feed}/ride_lines-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    ends = [(k, "END", "05:10:00", "05:00:00", lon) for k, lon in enumerate(("-73.97", "-73.96", "-73.95"))]
+    write(0, ends)
+    write(1, [ends[0], (8, "START", "00:05:00", "05:10:00", "-73.96"), (9, "START", "06:00:00", "06:10:00", "-73.96")])
+    got = travel_time_predictions(spark, feed, f"{scratch}/out", max_files_per_trigger=1)
+    assert {r.ride_id: r.model_rides for r in got.collect()} == {8: None, 9: 3}
+
+
+def test_topic_and_cell_log_streams_with_a_restart(spark, data_root, scratch):
+    from eventide.streaming.cells import cell_change_feed
+    src = f"{data_root}/sf0.001"
+    for table, order, job in (("title_messages", "msg_ts", streams.title_topic_ingest), ("cell_log", "appended_ms", cell_change_feed)):
+        parts, feed = f"{scratch}/{table}/parts", f"{scratch}/{table}/feed"
+        os.makedirs(parts)
+        _split_feed(spark, src, table, parts, 2, order)
+        _feed_with_first_files(parts, feed, table, 1)
+        job(spark, feed, f"{scratch}/{table}/out")
+        os.link(f"{parts}/{table}-001.parquet", f"{feed}/{table}-001.parquet")
+        got, want = job(spark, feed, f"{scratch}/{table}/out"), job(spark, src)
+        assert got.count() == want.count() > 0
+        assert got.exceptAll(want).count() == 0
