@@ -86,7 +86,11 @@ def cell_group_running_totals(spark: SparkSession, data_dir: str, columns=store.
     """
     store.parse_column_specs(columns)
     out_dir = out_dir or run_dir(spark, "cell_group_running_totals")
-    feed = store.slice_feed(order_cells(spark, data_dir), columns, 0, interval_ms)
+    return write_group_totals(spark, store.slice_feed(order_cells(spark, data_dir), columns, 0, interval_ms), out_dir)
+
+
+def write_group_totals(spark: SparkSession, feed: DataFrame, out_dir: str) -> DataFrame:
+    """Quarantine the feed's undecodable cells, upsert the group totals of the others and return them."""
     decoded = store.decode_order_cells(feed)
     (decoded.filter(F.col("reason").isNotNull())
      .select("slice_start_ms", *store.CELL_KEY, "version_ms", F.col("text").alias("value"), "reason")

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.plans.cells import DECODE_REJECT_COLUMNS
+from eventide.plans.cells import DECODE_REJECT_COLUMNS, write_group_totals
 from eventide.session import run_dir
 from eventide.sources import cells as store
 from eventide.sources.tables import stream_table
@@ -110,9 +110,21 @@ def cell_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = N
     in_time = F.col("appended_ms") < F.col("slice_start_ms") + interval_ms
     entries = store.with_slice(log.filter(store.column_filter(specs)), start_ms, interval_ms)
 
+    def write_late(batch: DataFrame, batch_id: int) -> None:
+        batch.filter(~in_time).write.mode("overwrite").parquet(f"{out_dir}/late/batch={batch_id}")
+
+    return _newest_by_slice(spark, entries, out_dir, in_time, write_late)
+
+
+def _newest_by_slice(spark: SparkSession, entries: DataFrame, out_dir: str, chosen=None, also=None) -> DataFrame:
+    """Follow ``entries`` and return the newest version of every cell in every slice.
+
+    Only ``chosen`` rows count. ``also(batch, batch_id)`` may write further outputs.
+    """
     def step(batch: DataFrame, batch_id: int) -> None:
-        (batch.filter(~in_time).write.mode("overwrite").parquet(f"{out_dir}/late/batch={batch_id}"))
-        (store.newest_per_cell(batch.filter(in_time), ["slice_start_ms"])
+        if also:
+            also(batch, batch_id)
+        (store.newest_per_cell(batch if chosen is None else batch.filter(chosen), ["slice_start_ms"])
          .write.mode("overwrite").parquet(f"{out_dir}/slices/batch={batch_id}"))
 
     run_available(entries.writeStream.foreachBatch(step), f"{out_dir}/checkpoint")
@@ -120,6 +132,26 @@ def cell_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return store.newest_per_cell(slices, ["slice_start_ms"])
 
 
+def cell_slices(spark: SparkSession, data_dir: str, out_dir: str | None = None, columns=store.ORDER_CELL_COLUMNS,
+                start_ms: int = 0, interval_ms: int = 2000, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Follow the cell store's own files and deliver its changes by slice of version time.
+
+    A run with the same ``out_dir`` reads only files that came since.
+    """
+    specs = store.parse_column_specs(columns)
+    out_dir = out_dir or run_dir(spark, "cell_slices")
+    cells = stream_table(spark, data_dir, "order_cells", store.CELL_SCHEMA, max_files_per_trigger)
+    return _newest_by_slice(spark, store.with_slice(cells.filter(store.column_filter(specs)), start_ms, interval_ms), out_dir)
+
+
+def cell_group_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None, columns=store.ORDER_CELL_COLUMNS,
+                      interval_ms: int = 2000, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Group totals over the changes that :func:`cell_slices` delivers, upserted as cells keyed by group id."""
+    out_dir = out_dir or run_dir(spark, "cell_group_totals")
+    feed = cell_slices(spark, data_dir, f"{out_dir}/feed", columns, 0, interval_ms, max_files_per_trigger)
+    return write_group_totals(spark, feed, out_dir)
+
+
 # Reference SQL (DuckDB dialect) stating what the change feed delivers.
 CELL_CHANGE_FEED_SQL = """SELECT slice_start_ms, row_key, family, qualifier, version_ms, value FROM (
   SELECT *, row_number() OVER (PARTITION BY slice_start_ms, row_key, family, qualifier

@@ -12,7 +12,7 @@ import pytest
 
 from eventide.plans import cells, fares, geo, lookup, orders, rides, text, titles, trips
 from eventide.streaming import jobs as streams
-from eventide.streaming.cells import CELL_CHANGE_FEED_SQL, cell_change_feed
+from eventide.streaming.cells import CELL_CHANGE_FEED_SQL, cell_change_feed, cell_group_totals, cell_slices
 from eventide.streaming.late import pickup_cell_top_n_stream, ride_window_counts
 
 CASES = {
@@ -21,6 +21,8 @@ CASES = {
     "ride_window_counts": (ride_window_counts, rides.RIDE_EVENT_COUNTS_10S_SQL),
     "pickup_cell_top_n_stream": (pickup_cell_top_n_stream, rides.PICKUP_CELL_SLIDING_TOP_N_SQL),
     "title_topic_ingest": (streams.title_topic_ingest, titles.TITLE_TOPIC_INGEST_SQL),
+    "cell_slices": (cell_slices, cells.CELL_CHANGE_FEED_SLICES_SQL),
+    "cell_group_totals": (cell_group_totals, cells.CELL_GROUP_RUNNING_TOTALS_SQL),
     "cell_change_feed": (cell_change_feed, CELL_CHANGE_FEED_SQL),
     "ride_ingest": (rides.ride_ingest, rides.RIDE_INGEST_SQL),
     "ride_ingest_rejects": (rides.ride_ingest_rejects, rides.RIDE_INGEST_REJECTS_SQL),

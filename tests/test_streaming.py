@@ -351,15 +351,18 @@ def test_late_start_learns_only_from_rides_that_ended_before_it(spark, scratch):
 
 
 def test_topic_and_cell_log_streams_with_a_restart(spark, data_root, scratch):
-    from eventide.streaming.cells import cell_change_feed
+    from eventide.streaming.cells import cell_change_feed, cell_group_totals, cell_slices
     src = f"{data_root}/sf0.001"
-    for table, order, job in (("title_messages", "msg_ts", streams.title_topic_ingest), ("cell_log", "appended_ms", cell_change_feed)):
-        parts, feed = f"{scratch}/{table}/parts", f"{scratch}/{table}/feed"
+    for table, order, job in (("title_messages", "msg_ts", streams.title_topic_ingest), ("cell_log", "appended_ms", cell_change_feed),
+                              ("order_cells", "version_ms", cell_slices), ("order_cells", "version_ms", cell_group_totals)):
+        folder = f"{scratch}/{job.__name__}"
+        parts, feed = f"{folder}/parts", f"{folder}/feed"
         os.makedirs(parts)
         _split_feed(spark, src, table, parts, 2, order)
         _feed_with_first_files(parts, feed, table, 1)
-        job(spark, feed, f"{scratch}/{table}/out")
+        job(spark, feed, f"{folder}/out")
         os.link(f"{parts}/{table}-001.parquet", f"{feed}/{table}-001.parquet")
-        got, want = job(spark, feed, f"{scratch}/{table}/out"), job(spark, src)
+        got, want = job(spark, feed, f"{folder}/out"), job(spark, src)
         assert got.count() == want.count() > 0
+        got, want = (df.withColumn("total", F.round("total", 4)) if "total" in df.columns else df for df in (got, want))
         assert got.exceptAll(want).count() == 0
