@@ -39,26 +39,37 @@ _BOILERPLATE_NAMES = frozenset(
     "pager sidebar aside widget related recommended recommendations trending share sharing social footer footnav masthead "
     "header topbar comment comments disqus replies respond form search copyright disclaimer complementary contentinfo".split())
 _CONTENT_NAMES = frozenset("article content entry post story main body text".split())
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|display\s*:\s*none|visibility\s*:\s*hidden""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S+))?""")
+_HIDDEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
+#: What follows in a name tells what an element has beside it or is about, not what it is.
+_BESIDE = re.compile(r"(?<![A-Za-z])(?:has|with|without|no)(?=[-_A-Z]).*")
+_ABOUT = re.compile(r"(?:category|tag)[-_]", re.I)
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 def part_of_page(tag: str, attributes: str, inside: int) -> int:
     """-1 for boilerplate, 1 for content, else what the element around says (``inside``).
 
-    What lies in boilerplate stays so. A header is boilerplate unless it belongs to an article.
+    What lies in boilerplate stays so. A header is boilerplate unless it belongs to an article. An element
+    that is named as both says nothing, so its blocks are judged by themselves. Neither do names and styles of the
+    whole page: a hidden one is shown by a script.
     """
-    if inside < 0 or tag in _BOILERPLATE_TAGS or _HIDDEN.search(attributes):
+    if inside < 0 or tag in _BOILERPLATE_TAGS:
         return -1
-    names = {n.lower() for value in _NAMED.findall(attributes) for n in _NAME.findall(value)} if attributes else set()
-    boilerplate = names & _BOILERPLATE_NAMES or tag == "header"
-    content = names & _CONTENT_NAMES or tag in _CONTENT_TAGS
-    if boilerplate and (names & _BOILERPLATE_NAMES <= {"header"} and (inside > 0 or content)):
+    if tag in ("body", "html"):
         return inside
-    if boilerplate and tag not in ("body", "html"):
+    given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)} if attributes else {}
+    if given.get("hidden", "false").lower() != "false" or _HIDDEN.search(given.get("style", "")):
         return -1
-    return 1 if content and tag not in ("body", "html") else inside
+    words = [w for a in ("class", "id", "role") for w in given.get(a, "").split()]
+    named = {w: {n.lower() for n in _NAME.findall(_BESIDE.sub("", w))} for w in words}
+    is_content = tag in _CONTENT_TAGS or any(n and n <= _CONTENT_NAMES for n in named.values())
+    names = {n for w, own in named.items() if not (is_content and _ABOUT.match(w)) for n in own}
+    boilerplate = names & _BOILERPLATE_NAMES | {tag} & {"header"}
+    content = is_content or names & _CONTENT_NAMES
+    if boilerplate:
+        return inside if is_content or boilerplate == {"header"} and (inside > 0 or content) else -1
+    return 1 if content else inside
 
 
 def blocks(page: str) -> list[tuple[str, int, int, int, bool]]:

@@ -25,6 +25,27 @@ def test_main_text_of_a_page():
                                      "First thing\nSecond thing")
 
 
+@pytest.mark.parametrize("start", [
+    '<body style="overflow:hidden">', '<body class="overflow-hidden">', '<body style="visibility: hidden">', '<div class="overflow-hidden">',
+    '<div style="overflow: hidden">', '<div class="content has-sidebar">', '<div class="wrapper with-sidebar">',
+    '<article class="post category-advertising">', '<main class="layout sidebar">', '<div title="hidden" data-x="display:none">'])
+def test_a_name_alone_does_not_discard_a_page(start):
+    text = "It rained all day, and nobody went outside before the evening."
+    assert pages.main_text(f"{start}<header><h2>Rain</h2></header><p>{text}</p>").endswith(text)
+
+
+@pytest.mark.parametrize("start", [
+    "<div hidden>", '<div class="a" hidden="">', "<p hidden=hidden>", '<div style="color:red; display : none">', "<div style='visibility:hidden'>",
+    '<div class="sidebar-content">', '<div class="cookie-notice text-center">', '<div class="category-menu">', '<div id="main-nav">'])
+def test_hidden_and_boilerplate_elements_are_left_out(start):
+    assert pages.main_text(f"{start}We use cookies to make this site better, so please accept them all.") == ""
+
+
+def test_an_article_about_advertising_keeps_its_title():
+    page = '<article class="post category-advertising"><header><h2>Rain</h2></header><p>It rained all day.</p></article>'
+    assert pages.main_text(page) == "Rain\nIt rained all day."
+
+
 def test_odd_pages(spark):
     sources = [None, "", "<", "<p", "plain words, no markup at all.", "<div a=\"" * 3000, "<" * 20_000, "<p>Some words here.</p>" * 3000]
     rows = spark.createDataFrame([(i, h, "own") for i, h in enumerate(sources)], "page_id long, html string, text string")
