@@ -25,14 +25,26 @@ MATCH, REPLACED, GAP = 2, -1, -1
 
 _HITS = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("score", pa.float64()), ("start_word", pa.int64()),
                    ("end_word", pa.int64())])
-_WORD = re.compile(r"[^\W_]+")
+#: Scripts written without spaces: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = ("\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+             "\uff66-\uff9f\U00020000-\U0003ffff")
+_WORD = re.compile(rf"[^\W_{_UNSPACED}]+|(?!\W)[{_UNSPACED}]")
+_CHARACTER = re.compile(f"[{_UNSPACED}]")
 
 
 def words_of(text: str | None) -> list[str]:
-    """Runs of letters and digits in lower case; punctuation doesn't count."""
+    """Runs of letters and digits in lower case; punctuation doesn't count.
+
+    In scripts written without spaces each character is a word.
+    """
     return _WORD.findall(text.lower()) if text else []
 
 
+def length_of(words: list[str]) -> float:
+    """Number of words; a character of a script without spaces says about half as much as a word."""
+    return len(words) - sum(map(bool, map(_CHARACTER.match, words))) / 2
+
+
 class Benchmark:
     """Test items as word numbers, with the rare n-grams that lead to them.
 
@@ -41,12 +53,14 @@ class Benchmark:
     """
 
     def __init__(self, items: list[tuple[int, str | None]]) -> None:
-        texts = [(i, words) for i, text in items if len(words := words_of(text)) >= SEED]
+        texts = [(i, words) for i, text in items if length_of(words := words_of(text)) >= SEED]
         spread = Counter(w for _, words in texts for w in set(words))
         common = {w for w, n in spread.items() if n >= max(20, len(texts) / 20)}
         self.known = {w: k for k, w in enumerate(spread, 1)}
         self.ids = [i for i, _ in texts]
         self.words = [np.array([self.known[w] for w in words], np.int64) for _, words in texts]
+        #: Share of each item that a seed and a half makes up; less would be any phrase that a short item shares with a text.
+        self.least = [min(1.0, 1.5 * SEED / length_of(words)) for _, words in texts]
         seeds: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for item, (_, words) in enumerate(texts):
             places = range(len(words) - SEED + 1)
@@ -119,6 +133,7 @@ def _hits(benchmark: Benchmark, asked: dict[int, list[tuple[int, np.ndarray, int
     for item, places in asked.items():
         target = benchmark.words[item]
         size, spare = len(target), len(target) // 2 + 2
+        enough = max(least, benchmark.least[item])
         for first in range(0, len(places), 1000):
             some = places[first:first + 1000]
             windows = np.full((len(some), 2 * size + 2 * spare), -1, np.int64)
@@ -128,7 +143,7 @@ def _hits(benchmark: Benchmark, asked: dict[int, list[tuple[int, np.ndarray, int
                 row[:len(own)] = own
             scores, ends = align(target, windows)
             for (doc_id, _, start), score, end in zip(some, (scores / (MATCH * size)).tolist(), ends.tolist(), strict=True):
-                if score >= least:
+                if score >= enough:
                     end += max(0, start - spare)
                     best[doc_id, benchmark.ids[item]] = max(best.get((doc_id, benchmark.ids[item]), (0.0, 0, 0)),
                                                             (score, -max(0, end - size), end))
@@ -145,7 +160,9 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     Rare three-word seeds lead from a document to the items it may hold. A Smith-Waterman alignment of words
     then scores the stretch around the seed: 1 for a full copy, less for each word replaced, added or left
     out. Pairs with a score of ``least`` or more are returned: ``doc_id``, ``item_id``, ``score`` and the words of the document
-    (``start_word`` to ``end_word``, counted without punctuation) where the best copy lies.
+    (``start_word`` to ``end_word``, counted without punctuation) where the best copy lies. Items of up to eleven words
+    need a higher score, since a common phrase is a large part of them; those of up to four must stand there whole.
+    In scripts written without spaces each character is a word, and counts half towards an item's length.
 
     Items are read in blocks of ``PASS_CHARS`` characters; each block is one pass over the documents, so a
     benchmark of any size fits in memory. Null texts hold nothing, and items of fewer than three words can't be

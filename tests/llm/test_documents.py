@@ -135,6 +135,23 @@ def test_decontamination_finds_edited_copies(spark):
     assert decontamination.without_benchmark(docs_of(spark, texts), wanted).count() == len(texts) - 2
 
 
+def test_short_items_need_more_than_a_shared_phrase(spark):
+    wanted = spark.createDataFrame([(0, "Oslo is the capital city of Norway"), (1, "Who wrote Peer Gynt?")], "item_id long, text string")
+    texts = ["We walked through the capital city at night.", "They say that Oslo is the capital city of Norway, and it is.",
+             "Oslo was the capital city of Norway", "Nobody knows who wrote Peer a letter.", "Quiz: who wrote Peer Gynt?"]
+    found = decontamination.benchmark_passages(docs_of(spark, texts), wanted).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 0), (2, 0), (4, 1)]
+
+
+def test_items_in_scripts_without_spaces(spark):
+    items = ["如果一列火车每小时行驶八十公里，三小时能走多远？", "ถ้ารถไฟวิ่งแปดสิบกิโลเมตรต่อชั่วโมง สามชั่วโมงจะไปได้ไกลเท่าไร", "火车站"]
+    wanted = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [f"昨天的练习题：{items[0]}请写出答案。", "我们昨天坐火车去了北京，路上花了三小时，到火车站时天已经黑了。", f"แบบฝึกหัด{items[1]}ตอบ",
+             "เมื่อวานเราเดินทางไปเชียงใหม่และกินข้าวกับเพื่อน", items[0].replace("八十", "九十")]
+    found = decontamination.benchmark_passages(docs_of(spark, texts), wanted).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (2, 1), (4, 0)]
+
+
 def plain_alignment(a, b):
     """The textbook recurrence, cell by cell."""
     row, best = [0] * (len(b) + 1), 0
