@@ -20,7 +20,7 @@ ship_by_value(__name__)
 TOKENS = 48
 #: Nodes of a tree with up to this many documents are compared exhaustively.
 LEAF = 4096
-#: Levels of branching before a node whose documents stay together is dealt out at random.
+#: Levels of branching before documents that stay together are compared block by block.
 LEVELS = 4
 
 _PROFILE = pa.schema([("_id", pa.int64()), ("n_shingles", pa.int64()), ("_set", pa.binary()), ("_tokens", pa.binary())])
@@ -201,7 +201,8 @@ def _leaves(tokens: DataFrame, similarity: float, recall: float) -> DataFrame:
     it with that probability, so ``trees`` independent trees miss it with at most
     ``1 - recall``. Larger nodes branch by two tokens at once, which keeps the chance of staying
     together from fading with depth. Documents that stay together through all levels are
-    nearly equal and linked many times over: they are dealt out at random, anew in each tree.
+    nearly equal or share a long passage. Those of all trees are cut into blocks once, and every
+    two blocks form a leaf, so no pair among them is missed.
     """
     trees = math.ceil(math.log(1 - recall) / math.log(1 - similarity))
     token = "substring(_tokens, 1 + 4 * {}, 4)"
@@ -216,8 +217,11 @@ def _leaves(tokens: DataFrame, similarity: float, recall: float) -> DataFrame:
         if large.isEmpty():
             break
         if level == LEVELS:
-            done.append(large.selectExpr(
-                f"xxhash64(_node, pmod(xxhash64(_id, _tree), ceil(2 * _size / {LEAF}))) AS _node", "_id"))
+            together = stored(large.select("_id").distinct(), "together")
+            blocks = math.ceil(2 * together.count() / LEAF)
+            done.append(together.selectExpr("_id", f"pmod(xxhash64(_id), {blocks}) AS _block", f"explode(sequence(0, {blocks - 1})) AS _other")
+                        .where("_block != _other")
+                        .selectExpr("xxhash64('blocks', least(_block, _other), greatest(_block, _other)) AS _node", "_id"))
             break
         chosen = f"cast({trees} + pmod(xxhash64(_node, _branch), {TOKENS - trees}) AS int)"
         nodes = (large.selectExpr("_id", "_tree", "_node", "explode(array(0, 1)) AS _branch").join(tokens, "_id")

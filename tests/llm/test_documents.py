@@ -66,6 +66,14 @@ def test_large_nodes_are_branched_and_keep_their_links(spark, monkeypatch):
     assert [r.component_id for r in found] == [i - i % 2 for i in range(60)] + [60] * 40
 
 
+def test_pairs_among_documents_that_share_a_long_passage(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "LEAF", 8)
+    passage = " ".join(f"common{i}" for i in range(180))
+    texts = [f"{passage} " + " ".join([*(f"pair{i // 2}x{j}" for j in range(8)), *(f"own{i}x{j}" for j in range(12))]) for i in range(200)]
+    found = near_duplicates.near_duplicates(docs_of(spark, texts), width=3, percent=85).orderBy("doc_id").collect()
+    assert [r.component_id for r in found] == [i - i % 2 for i in range(200)]
+
+
 def test_without_duplicates_keeps_all_columns(spark):
     kept = near_duplicates.without_duplicates(docs_of(spark, ["one two three four five six"] * 3 + [None, None]))
     assert kept.columns == [c.split()[0] for c in DOCS.split(", ")]
