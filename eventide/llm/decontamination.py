@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import slices, table, table_of
+from eventide.llm.tables import ROW_KEY, slices, table, table_of, with_row_key
 from eventide.workers import ship_by_value
 
 ship_by_value(__name__)
@@ -189,7 +189,8 @@ def leaked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmark_passages(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
 
 
-def without_benchmark(docs: DataFrame, items: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Keep the documents that hold no test item."""
-    leaked = benchmark_passages(docs, items, id_col).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaked, docs[id_col] == F.col("_leaked"), "left_anti")
+def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Keep the rows that hold no test item, whatever their ids."""
+    rows = with_row_key(docs)
+    leaked = benchmark_passages(rows, items, ROW_KEY).select(F.col("doc_id").alias(ROW_KEY)).distinct()
+    return rows.join(leaked, ROW_KEY, "left_anti").select(*docs.columns)

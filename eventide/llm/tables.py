@@ -14,6 +14,8 @@ from eventide.workers import ship_by_value
 
 ship_by_value(__name__)
 
+ROW_KEY = "_row_key"
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -30,6 +32,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number ``ROW_KEY`` of each row's own, written once so that all later steps see the same."""
+    return stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "rows")
+
+
 def id_bucket(column: str | Column, buckets: int) -> Column:
     """``crc32`` of the value written as text, modulo ``buckets``; null stays null."""
     return F.crc32(F.col(column).cast("string") if isinstance(column, str) else column.cast("string")) % buckets

@@ -80,6 +80,16 @@ def test_without_duplicates_keeps_all_columns(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 3, 4]
 
 
+def test_stages_keep_one_row_of_each_group_whatever_the_ids(spark):
+    one, two, three = (prose(i, 30, [f"term{j}" for j in range(200)]) for i in range(3))
+    rows = [(1, one), (1, one), (5, two), (5, one), (None, three), (None, three), (None, two), (7, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in near_duplicates.without_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (5, two), (None, three), (7, None), (None, None)], key=str)
+    clean = decontamination.without_benchmark(docs, spark.createDataFrame([(0, one), (1, three)], "item_id long, text string"))
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted([(5, two), (None, two), (7, None), (None, None)], key=str)
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(9, i) for i in range(10, 40)] + [(5, 5)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
