@@ -257,6 +257,14 @@ def test_language_model_counts_and_scores(spark):
     assert sum(rows[i].score for i in held) > sum(rows[i].base_score for i in held)
 
 
+def test_every_byte_of_a_long_word_counts(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz0123456789"
+    texts = ["".join(random.Random(1).choices(letters, k=n)) for n in (1000, 10_000)] + [prose(i, 50, ENGLISH) for i in range(20)]
+    docs = docs_of(spark, texts).withColumn("held_out", F.col("doc_id") < 2)
+    short, long = language_model.score_texts(docs, "held_out").orderBy("doc_id").limit(2).collect()
+    assert long.score < 8 * short.score < 0 and long.bits_per_byte > 3
+
+
 def test_shards_are_contiguous_and_balanced(spark):
     texts = ["x" * (i * 37 % 900) for i in range(3000)] + [None, "", "é"]
     docs = docs_of(spark, texts).withColumn("size", F.lit("own"))
