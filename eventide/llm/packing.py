@@ -16,8 +16,8 @@ from eventide.workers import ship_by_value
 
 ship_by_value(__name__)
 
-#: Sequences open at a time.
-OPEN_BINS = 4096
+#: Sequences open at a time: more than a task has pieces, so that none closes before the short pieces come.
+OPEN_BINS = 1 << 16
 #: Pieces that one task packs.
 PIECES_PER_TASK = 50_000
 

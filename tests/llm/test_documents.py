@@ -225,6 +225,10 @@ def test_best_fit_closes_the_fullest_bin():
     assert packing.best_fit([6, 7, 8, 2, 4], 10, open_bins=2)[0] == [0, 1, 2, 2, 0]
 
 
+def test_long_pieces_leave_room_for_short_ones():
+    assert max(packing.best_fit([2100] * 5000 + [1900] * 5000, 4096)[0]) == 4999
+
+
 def test_spelling_is_a_distribution_and_learned_words_gain():
     words = sorted({prose(i, 1, ENGLISH + GERMAN).encode() for i in range(200)})
     import numpy as np
