@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
 
@@ -12,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.tables import slices, stored, table, table_of
+from eventide.llm.tokens import TextEncoder, default_tokenizer
 from eventide.workers import ship_by_value
 
 ship_by_value(__name__)
 
-#: Sequences open at a time: more than a task has pieces, so that none closes before the short pieces come.
-OPEN_BINS = 1 << 16
+#: Sequences open at a time. With pieces in random order, more open ones save next to nothing.
+OPEN_BINS = 256
 #: Pieces that one task packs.
 PIECES_PER_TASK = 50_000
 
@@ -26,33 +26,20 @@ _PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa
 
 
 def _encode(tokenizer_json: str, capacity: int, end_id: int):
-    """Cut every document's ids into pieces of up to ``capacity``.
-
-    White space never stands inside a token of this kind of tokenizer, so each distinct word
-    is encoded once for each task and its ids are kept as bytes.
-    """
+    """Cut every document's ids into pieces of up to ``capacity``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        tokenizer, known, end = Tokenizer.from_str(tokenizer_json), {}, np.uint32(end_id).tobytes()
+        encoder = TextEncoder(tokenizer_json, end_id)
         for batch in batches:
             for part in slices(batch, "_text"):
-                texts = [(text or b"").split() for text in part.column("_text").to_pylist()]
-                fresh = list(set().union(*texts).difference(known))
-                for i in range(0, len(fresh), 10_000):
-                    words = fresh[i:i + 10_000]
-                    encoded = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-                    known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, encoded, strict=True))
-                out: dict[str, list] = {f.name: [] for f in _PIECES}
-                for doc_id, words in zip(part.column("doc_id").to_pylist(), texts, strict=True):
-                    ids = b"".join(map(known.__getitem__, words)) + end
-                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                        own = ids[at:at + 4 * capacity]
-                        for name, value in zip(out, (doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own)), strict=True):
-                            out[name].append(value)
-                if len(known) > 1_000_000:
-                    known.clear()
-                yield table_of(_PIECES, **out)
+                ids, starts = encoder.encode(part.column("_text"))
+                pieces = -(-np.diff(starts) // capacity)
+                doc = np.repeat(np.arange(len(pieces)), pieces)
+                piece = np.arange(len(doc)) - (np.cumsum(pieces) - pieces)[doc]
+                first = starts[doc] + piece * capacity
+                last = np.minimum(first + capacity, starts[doc + 1])
+                own = memoryview(ids)
+                yield table_of(_PIECES, doc_id=part.column("doc_id").take(pa.array(doc)), piece=piece, start=piece * capacity,
+                               length=last - first, ids_crc32=[zlib.crc32(own[a:b]) for a, b in zip(first, last, strict=True)])
     return run
 
 
@@ -109,7 +96,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, capacity:
 
     A document's tokens are followed by ``end_id``; null and empty texts have only that one.
     Only documents longer than ``capacity`` are cut. The tokenizer must ignore white space between words.
-    Pieces are dealt to tasks at random. Each task places its pieces online, longest first, with at most
+    Pieces are dealt to tasks at random. Each task places its pieces online, in random order, with at most
     ``open_bins`` open sequences; what a task leaves half empty is few sequences out of thousands.
 
     Returns a row per piece: ``doc_id, piece, start, length, ids_crc32`` (of the little-endian
@@ -120,20 +107,14 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, capacity:
                                     "doc_id long, piece int, start long, length long, ids_crc32 long"), "pieces")
     tasks = 1 + pieces.count() // PIECES_PER_TASK
     return (pieces.repartition(tasks, F.xxhash64("doc_id", "piece", "ids_crc32"))
-            .sortWithinPartitions(F.desc("length"), "doc_id", "piece", "ids_crc32")
+            .sortWithinPartitions(F.xxhash64("piece", "ids_crc32", "doc_id"), "doc_id", "piece")
             .mapInArrow(_pack(capacity, open_bins), pieces.schema.add("sequence_id", "long").add("offset", "long")))
 
 
-def read_tokenizer(path: str) -> str:
-    with open(path, encoding="utf-8") as file:
-        return file.read()
-
-
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """All documents packed into sequences of 4096 tokens.
 
     ``tokenizer`` is a path that the driver program reads; by default the word-level BPE file
     in the folder ``TOKENIZER_DIR``.
     """
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(table(spark, data_dir, "documents"), read_tokenizer(path), end_id=1)
+    return pack_documents(table(spark, data_dir, "documents"), default_tokenizer(tokenizer), end_id=1)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm import decontamination, language_model, languages, near_duplicates, packing, quality, shards
 from eventide.llm.components import connected_components
+from eventide.llm.tokens import TextEncoder, read_tokenizer
 
 DOCS = "doc_id long, text string, lang string, source string, _id string, found int"
 ODD = [None, "", "  \n", "123 !?", "word", "Ünï çödé ß", "a b", "x " * 30_000]
@@ -194,7 +195,7 @@ def test_packing_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
     texts = [*ODD, "It's <|endoftext|> ok, isn't it?", *(prose(i, 5 + 37 * i, ENGLISH) for i in range(60))]
-    rows = packing.pack_documents(docs_of(spark, texts), packing.read_tokenizer(path), 1, capacity=512).collect()
+    rows = packing.pack_documents(docs_of(spark, texts), read_tokenizer(path), 1, capacity=512).collect()
     pieces = collections.defaultdict(dict)
     for r in rows:
         pieces[r.doc_id][r.start] = r
@@ -219,14 +220,31 @@ def test_packing_round_trip(spark):
     assert len(bins) <= 1.02 * math.ceil(sum(r.length for r in rows) / 512) + 1
 
 
+def test_encoder_equals_the_tokenizer():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, encoder, pick = Tokenizer.from_file(path), TextEncoder(read_tokenizer(path), 1), random.Random(4)
+    texts = [*ODD, "don't, we'll. a<|endoftext|>, ½. İ!"]
+    texts += ["".join(pick.choice("ab'st .,!é…½1İ\u0301\u0338<|中 \t") for _ in range(30)) for _ in range(500)]
+    for some in (texts, texts[::-1]):
+        ids, starts = encoder.encode(pa.array([None if t is None else t.encode() for t in some], pa.binary()))
+        for text, a, b in zip(some, starts, starts[1:]):
+            assert ids[a:b].tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+
+
 def test_best_fit_closes_the_fullest_bin():
     places, offsets = packing.best_fit([6, 5, 4, 7, 3, 5], 10, open_bins=2)
     assert places == [0, 1, 0, 2, 2, 1] and offsets == [0, 0, 6, 0, 7, 5]
     assert packing.best_fit([6, 7, 8, 2, 4], 10, open_bins=2)[0] == [0, 1, 2, 2, 0]
 
 
-def test_long_pieces_leave_room_for_short_ones():
-    assert max(packing.best_fit([2100] * 5000 + [1900] * 5000, 4096)[0]) == 4999
+def test_bounded_open_bins_waste_little():
+    pick = random.Random(8)
+    for pieces in ([2100, 1900] * 5000, [min(4096, int(pick.expovariate(1 / 1500)) + 1) for _ in range(20_000)]):
+        pick.shuffle(pieces)
+        bounded, unlimited = (1 + max(packing.best_fit(pieces, 4096, bins)[0]) for bins in (packing.OPEN_BINS, len(pieces)))
+        assert bounded <= 1.015 * unlimited
 
 
 def test_spelling_is_a_distribution_and_learned_words_gain():
