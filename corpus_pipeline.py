@@ -6,16 +6,15 @@ keeps; the last returns the packed sequences. ``run`` applies them to the table
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.llm.decontamination import without_benchmark
 from eventide.llm.languages import written_in_known_language
 from eventide.llm.near_duplicates import without_duplicates
-from eventide.llm.packing import pack_documents, read_tokenizer
+from eventide.llm.packing import pack_documents
 from eventide.llm.quality import good_documents
 from eventide.llm.tables import stored, table
+from eventide.llm.tokens import default_tokenizer
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,7 +39,7 @@ def no_test_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def training_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack what is left into sequences of 4096 tokens."""
-    return pack_documents(docs, read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), end_id=1)
+    return pack_documents(docs, default_tokenizer(), end_id=1)
 
 
 STAGES = [
