@@ -28,7 +28,7 @@ def many_parts(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
-def test_token_files_round_trip(spark, scratch, many_parts):
+def test_token_files_round_trip(spark, scratch):
     texts = {i: f"Item {i}, it's {'many words ' * (i % 7)}" for i in range(-50, 400, 3)} | {5: None, 6: "", 7: " \n", 8: "long " * 20_000}
     rows = [(i, t, "own", 1) for i, t in texts.items()]
     token_files.write_token_files(spark.createDataFrame(rows, ROWS).repartition(7), scratch + "/files", default_tokenizer(), 2)
