@@ -28,6 +28,7 @@ ship_by_value(__name__)
 #: Tokens that a reader passes on at a time, one document at least.
 BATCH_TOKENS = 1 << 20
 
+_ENCODED = pa.schema([("range", pa.int32()), ("doc_id", pa.int64()), ("ids", pa.binary())])
 _PART = pa.schema([("part", pa.int32()), ("name", pa.string()), ("width", pa.int32()), ("documents", pa.int64()),
                    ("unnamed", pa.int64()), ("tokens", pa.int64())])
 _READ = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
@@ -41,29 +42,42 @@ def _open(folder: str):
     return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
 
 
-def _write(folder: str, tokenizer_json: str, end_id: int, width: int):
+def _encode(tokenizer_json: str, end_id: int, width: int, bounds: list[int]):
+    """Encode texts, and tell which range between ``bounds`` their ids lie in."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = TextEncoder(tokenizer_json, end_id)
+        for part in (some for batch in batches for some in slices(batch, "_text")):
+            ids, starts = encoder.encode(part.column("_text"))
+            names = part.column("doc_id")
+            ranges = np.searchsorted(bounds, names.fill_null(np.iinfo(np.int64).min).to_numpy(), "right")
+            binary = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer((starts * width).astype("<i4")),
+                                                                    pa.py_buffer(ids.astype(f"<u{width}"))])
+            yield table_of(_ENCODED, range=ranges, doc_id=names, ids=binary)
+    return run
+
+
+def _write(folder: str, width: int):
     """Write one part. Its name is new for every attempt, so a repeated task never touches the files of another."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
         batches = filter(len, batches)
         first = next(batches, None)
         if first is None:
             return
-        encoder, part = TextEncoder(tokenizer_json, end_id), TaskContext.get().partitionId()
-        name = f"part-{part:06}-{uuid.uuid4().hex}"
+        part, name = first.column("range")[0].as_py(), f"part-{uuid.uuid4().hex}"
         system, path = _open(folder)
         documents = unnamed = tokens = 0
         with (system.open_output_stream(f"{path}/{name}.tokens") as ids_file,
               system.open_output_stream(f"{path}/{name}.offsets") as offsets_file,
               system.open_output_stream(f"{path}/{name}.documents") as names_file):
             offsets_file.write(np.zeros(1, "<i8").tobytes())
-            for batch in (some for own in chain((first,), batches) for some in slices(own, "_text")):
-                ids, starts = encoder.encode(batch.column("_text"))
-                names = batch.column("doc_id")
-                ids_file.write(ids.astype(f"<u{width}").tobytes())
-                offsets_file.write((tokens + starts[1:]).astype("<i8").tobytes())
+            for batch in chain((first,), batches):
+                ids, names = batch.column("ids"), batch.column("doc_id")
+                lengths = pa.compute.binary_length(ids).to_numpy() // width
+                for text in ids:
+                    ids_file.write(text.as_buffer())
+                offsets_file.write((tokens + np.cumsum(lengths, dtype="<i8")).tobytes())
                 names_file.write(names.fill_null(0).to_numpy().astype("<i8").tobytes())
-                documents, unnamed, tokens = documents + len(batch), unnamed + names.null_count, tokens + len(ids)
+                documents, unnamed, tokens = documents + len(batch), unnamed + names.null_count, tokens + int(lengths.sum())
         yield table_of(_PART, part=[part], name=[name], width=[width], documents=[documents], unnamed=[unnamed], tokens=[tokens])
     return run
 
@@ -80,10 +94,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
     width = 2 if max(Tokenizer.from_str(tokenizer_json).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
     _make_folder(docs.sparkSession, folder)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("_text"))
-    # A fixed number of ranges, since Spark would join small ones, and encoding them takes longer than their size tells.
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = stored(rows.repartitionByRange(ranges, "doc_id").sortWithinPartitions("doc_id", "_text")
-                   .mapInArrow(_write(folder, tokenizer_json, end_id, width), PARTS_SCHEMA.split(", first_document")[0]), "token_parts")
+    # Bounds from the ids alone: a range partitioner would encode all texts twice, the first time for its sample.
+    bounds = rows.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)] or [1.0])).first()[0]
+    parts = stored(rows.mapInArrow(_encode(tokenizer_json, end_id, width, sorted(set(bounds or []))), "range int, doc_id long, ids binary")
+                   .repartitionById(ranges + 1, F.col("range")).sortWithinPartitions("range", "doc_id", "ids")
+                   .mapInArrow(_write(folder, width), PARTS_SCHEMA.split(", first_document")[0]), "token_parts")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row per part
     (parts.select("*", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(name)
                          for c, name in (("documents", "first_document"), ("tokens", "first_token"))])
