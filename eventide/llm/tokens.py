@@ -47,27 +47,34 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._end_id = end_id
         self._known: dict[bytes, bytes] = {}
+        self._between = self._ids("\0")[0]
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word. The words are encoded as one text, which costs less, with a zero character between them."""
+        ids = self._ids(b" \0 ".join(words).decode("utf-8", "replace"))
+        cuts, whole = (np.flatnonzero(ids == self._between) * 4).tolist(), ids.tobytes()
+        return [whole[a:b] for a, b in zip([0, *[c + 4 for c in cuts]], [*cuts, len(whole)], strict=True)]
 
     def _learn(self, words: list[bytes]) -> None:
         """Encode ``words`` and remember them."""
         if len(self._known) > KNOWN_WORDS:
             self._known.clear()
-        known, parts = self._known, {}
-        for word in words:
-            if word not in known:
-                stem = word.rstrip(_MARKS)
-                if len(stem) < len(word) and _ends_in_letter_or_digit(stem):
-                    parts[word] = (stem, word[len(stem):])
-                else:
-                    parts[word] = (word,)
-        fresh = [part for part in set().union(*parts.values()) if part not in known]
-        for i in range(0, len(fresh), 10_000):
-            some = fresh[i:i + 10_000]
-            encoded = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in some], add_special_tokens=False)
-            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(some, encoded, strict=True))
-        for word, own in parts.items():
-            if len(own) > 1:
-                known[word] = known[own[0]] + known[own[1]]
+        known = self._known
+        words = [word for word in words if word not in known]
+        marked = [(word, stem) for word, stem in zip(words, [word.rstrip(_MARKS) for word in words])
+                  if len(stem) < len(word) and _ends_in_letter_or_digit(stem)]
+        parts = set(words).difference([word for word, _ in marked])
+        parts.update([stem for _, stem in marked], [word[len(stem):] for word, stem in marked])
+        fresh = [part for part in parts if part not in known]
+        plain = [part for part in fresh if b"\0" not in part]
+        for i in range(0, len(plain), 2000):
+            known.update(zip(plain[i:i + 2000], self._encode_words(plain[i:i + 2000])))
+        known.update((part, self._ids(part.decode("utf-8", "replace")).tobytes()) for part in fresh if b"\0" in part)
+        for word, stem in marked:
+            known[word] = known[stem] + known[word[len(stem):]]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` (UTF-8 as binary; null is empty) in a row, and where each text starts, with the end."""
