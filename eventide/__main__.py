@@ -23,6 +23,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", help="<module>.<job>, for example geo.pickup_cell_counts")
     parser.add_argument("data_dir", help="folder holding <table>.parquet inputs")
     parser.add_argument("--out", help="write the result as Parquet here (replaced)")
+    parser.add_argument("--files", help="CSV files, gzip or plain, for an ingest job to read instead of its table")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--master", help="Spark master URL; default from the environment")
     args = parser.parse_args(argv)
@@ -35,7 +36,7 @@ def main(argv: list[str] | None = None) -> None:
 
     from eventide.session import build_session
     spark = build_session(app_name=f"eventide {args.job}", master=args.master)
-    result = job(spark, args.data_dir)
+    result = job(spark, args.data_dir, files=args.files) if args.files else job(spark, args.data_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

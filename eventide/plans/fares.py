@@ -12,7 +12,10 @@ from eventide.sources import feeds
 from eventide.sources.tables import read_table
 
 
-def fare_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def fare_lines(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
+    """The feed's lines, from the table or from CSV ``files``."""
+    if files:
+        return feeds.read_feed_text(spark, files)
     return read_table(spark, data_dir, "fare_lines", ["line_id", "arrival_ts", "source", "line"])
 
 
@@ -21,19 +24,24 @@ def fare_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                strict: bool = False) -> DataFrame:
-    """Parse and validate fares; typed rows and quarantined lines written in one pass."""
+                strict: bool = False, files: str | None = None) -> DataFrame:
+    """Parse and validate fares; typed rows and quarantined lines written in one pass.
+
+    ``files`` names a folder or pattern of CSV files, gzip or plain, to read in place of the table ``fare_lines``.
+    """
     out_dir = out_dir or run_dir(spark, "fare_ingest")
-    parsed = feeds.parse_fare_lines(fare_lines(spark, data_dir))
+    parsed = feeds.parse_fare_lines(fare_lines(spark, data_dir, files))
     if strict:
         parsed = feeds.strict(parsed)
     feeds.write_ingest(parsed, out_dir, feeds.FARE_COLUMNS)
     return feeds.read_ingested(spark, out_dir, parsed, "valid", feeds.FARE_COLUMNS)
 
 
-def fare_ingest_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fare_ingest_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        files: str | None = None) -> DataFrame:
+    """The quarantine of :func:`fare_ingest`: every invalid line with its reason."""
     out_dir = out_dir or run_dir(spark, "fare_ingest")
-    parsed = feeds.parse_fare_lines(fare_lines(spark, data_dir))
+    parsed = feeds.parse_fare_lines(fare_lines(spark, data_dir, files))
     feeds.write_ingest(parsed, out_dir, feeds.FARE_COLUMNS)
     return feeds.read_ingested(spark, out_dir, parsed, "rejected", feeds.REJECT_COLUMNS)
 

@@ -52,16 +52,14 @@ def customer_spend_export(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Spend per customer name by SQL over the typed orders, written as headerless
     ``name<TAB>total`` text (overwriting) and inserted into the registered sink
     table ``customer_spend`` (name string, total double), stored as tab-delimited text.
-    Returns the sink's rows, largest first."""
+    Returns the totals, largest first. They are computed once, for all outputs."""
     out_dir = out_dir or run_dir(spark, "customer_spend_export")
     register_orders(spark, data_dir, f"{out_dir}/rejects")
-    totals = spark.sql(CUSTOMER_SPEND_SQL)
+    totals = spark.sql(CUSTOMER_SPEND_SQL).checkpoint()
     write_delimited(totals, f"{out_dir}/tsv", "\t", "\n")
     register_delimited_sink(spark, SPEND_SINK_TABLE, totals.schema, f"{out_dir}/sink", "\t")
     totals.write.insertInto(SPEND_SINK_TABLE, overwrite=True)
-    # The text format reads an empty name back as null.
-    named = spark.table(SPEND_SINK_TABLE).select(F.coalesce("name", F.lit("")).alias("name"), "total")
-    return named.orderBy(F.col("total").desc(), F.col("name").asc())
+    return totals
 
 
 def customer_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import geo
@@ -19,7 +19,10 @@ HOTSPOT_WINDOW_S = 300
 HOTSPOT_SLIDE_S = 5
 
 
-def ride_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def ride_lines(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
+    """The feed's lines, from the table or from CSV ``files``."""
+    if files:
+        return feeds.read_feed_text(spark, files)
     return read_table(spark, data_dir, "ride_lines", ["line_id", "arrival_ts", "source", "line"])
 
 
@@ -29,23 +32,25 @@ def ride_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ride_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                strict: bool = False) -> DataFrame:
+                strict: bool = False, files: str | None = None) -> DataFrame:
     """Parse and validate the feed; write typed rides and quarantined lines in one pass.
 
-    ``strict`` fails the job on the first invalid line instead. Returns the typed table.
+    ``strict`` fails the job on the first invalid line instead. ``files`` names a folder or pattern of CSV files,
+    gzip or plain, to read in place of the table ``ride_lines``. Returns the typed table.
     """
     out_dir = out_dir or run_dir(spark, "ride_ingest")
-    parsed = feeds.parse_ride_lines(ride_lines(spark, data_dir))
+    parsed = feeds.parse_ride_lines(ride_lines(spark, data_dir, files))
     if strict:
         parsed = feeds.strict(parsed)
     feeds.write_ingest(parsed, out_dir, feeds.RIDE_COLUMNS)
     return feeds.read_ingested(spark, out_dir, parsed, "valid", feeds.RIDE_COLUMNS)
 
 
-def ride_ingest_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ride_ingest_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        files: str | None = None) -> DataFrame:
     """The quarantine of :func:`ride_ingest`: every invalid line with its reason."""
     out_dir = out_dir or run_dir(spark, "ride_ingest")
-    parsed = feeds.parse_ride_lines(ride_lines(spark, data_dir))
+    parsed = feeds.parse_ride_lines(ride_lines(spark, data_dir, files))
     feeds.write_ingest(parsed, out_dir, feeds.RIDE_COLUMNS)
     return feeds.read_ingested(spark, out_dir, parsed, "rejected", feeds.REJECT_COLUMNS)
 
@@ -140,9 +145,11 @@ def pickup_buckets(events: DataFrame) -> DataFrame:
     return bucket_counts(counted, "event_time", ["cell_id"], HOTSPOT_WINDOW_S, HOTSPOT_SLIDE_S, F.col("first_open"))
 
 
-def top_pickup_cells(buckets: DataFrame, n: int) -> DataFrame:
-    """The ``n`` cells with the most pickups in every 300 s window sliding by 5 s."""
+def top_pickup_cells(buckets: DataFrame, n: int, before: Column | None = None) -> DataFrame:
+    """The ``n`` cells with the most pickups in every 300 s window sliding by 5 s, or in those that start ``before``."""
     counts = windows_of_buckets(buckets, ["cell_id"], HOTSPOT_WINDOW_S, HOTSPOT_SLIDE_S, "pickups")
+    if before is not None:
+        counts = counts.filter(F.col("window_start") < before)
     ranked = top_n_per_group(counts, ["window_start"],
                              [F.col("pickups").desc(), F.col("cell_id").asc()], n)
     return ranked.select("window_start", F.col("rank").cast("int"), "cell_id", "pickups")

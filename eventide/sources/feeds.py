@@ -8,7 +8,7 @@ always add up to the input, and one scan serves both outputs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.parsing import (finite, first_failure, parse_float_field, parse_integer,
@@ -129,10 +129,6 @@ def valid_rows(parsed: DataFrame, columns: list[str]) -> DataFrame:
     return parsed.filter(F.col("reason").isNull()).select(*columns)
 
 
-def rejected_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
-
-
 def strict(parsed: DataFrame) -> DataFrame:
     """Fail the job on the first invalid line instead of quarantining it."""
     return parsed.withColumn(
@@ -153,16 +149,24 @@ def fares(lines: DataFrame) -> DataFrame:
 
 
 def read_feed_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw feed files (gzip CSV is decompressed transparently) as feed lines.
+    """Read raw feed files as feed lines; gzip files are decompressed. ``path`` is a file, a folder or a pattern.
+
+    ``line_id`` numbers the lines of all files from 1, files by modification time and path. It depends neither on
+    how Spark splits the files nor on its settings, and stays when newer files are added. ``source`` is the
+    file's name and ``arrival_ts`` the time at which the file was completed.
 
-    ``source`` is the file name and ``line_id`` a 64-bit id unique within the read.
-    Gzip files are not splittable, so read parallelism is the number of files.
+    Every split of a file is counted first, so the files are read twice. A gzip file is one split.
     """
-    return (spark.read.text(path)
-            .select(F.monotonically_increasing_id().alias("line_id"),
-                    F.current_timestamp().alias("arrival_ts"),
-                    F.element_at(F.split(F.input_file_name(), "/"), -1).alias("source"),
-                    F.col("value").alias("line")))
+    split = ["_modified", "_path", "_start"]
+    lines = spark.read.text(path).select(
+        F.col("value").alias("line"), F.col("_metadata.file_name").alias("source"),
+        F.col("_metadata.file_modification_time").alias("_modified"), F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_at"))
+    sizes = lines.groupBy(*split).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    before = F.sum("_lines").over(Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select(*split, (F.coalesce(before, F.lit(0)) + 1 - F.col("_first")).alias("_shift"))  # a row per split
+    return (lines.join(F.broadcast(starts), split)
+            .select((F.col("_at") + F.col("_shift")).alias("line_id"), F.col("_modified").alias("arrival_ts"), "source", "line"))
 
 
 def write_ingest(parsed: DataFrame, out_dir: str, columns: list[str]) -> tuple[str, str]:

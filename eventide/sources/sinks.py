@@ -26,7 +26,7 @@ def register_delimited_sink(spark: SparkSession, name: str, schema: T.StructType
     """Register a typed table ``name`` over headerless delimited text at ``location``.
 
     Rows are inserted with ``df.write.insertInto(name, overwrite=True)``. Quoting and
-    escaping are switched off, and empty strings are written as nothing.
+    escaping are switched off, no value is trimmed, and empty strings are written as nothing.
     """
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     sep = field_sep.encode("unicode_escape").decode()
@@ -34,5 +34,6 @@ def register_delimited_sink(spark: SparkSession, name: str, schema: T.StructType
     spark.sql(f"""
         CREATE TABLE {name} ({columns})
         USING csv
-        OPTIONS (sep '{sep}', header 'false', quote '\\u0000', escape '\\u0000', emptyValue '')
+        OPTIONS (sep '{sep}', header 'false', quote '\\u0000', escape '\\u0000', emptyValue '', lineSep '\\n',
+                 ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false')
         LOCATION '{location}'""")

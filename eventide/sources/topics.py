@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def topic_messages(records: DataFrame) -> DataFrame:
+    """Kafka's records as ``(msg_partition, msg_offset, msg_ts, value)``, with the value as text."""
+    return records.select(F.col("partition").alias("msg_partition"), F.col("offset").alias("msg_offset"),
+                          F.col("timestamp").alias("msg_ts"), F.col("value").cast("string").alias("value"))
+
+
 def read_topic(spark: SparkSession, servers: str, topic: str, streaming: bool = True) -> DataFrame:
-    """Messages of ``topic`` from the earliest offset, as ``(partition, offset, ts, value)``."""
+    """Messages of ``topic`` from the earliest offset on."""
     reader = spark.readStream if streaming else spark.read
-    raw = (reader.format("kafka").option("kafka.bootstrap.servers", servers)
-           .option("subscribe", topic).option("startingOffsets", "earliest").load())
-    return raw.select(F.col("partition").alias("msg_partition"), F.col("offset").alias("msg_offset"),
-                      F.col("timestamp").alias("msg_ts"), F.col("value").cast("string").alias("value"))
+    return topic_messages(reader.format("kafka").option("kafka.bootstrap.servers", servers)
+                          .option("subscribe", topic).option("startingOffsets", "earliest").load())
 
 
 def messages_to_publish(df: DataFrame, value: str) -> DataFrame:

@@ -17,12 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.plans.cells import DECODE_REJECT_COLUMNS, write_group_totals
+from eventide.plans.cells import DECODE_REJECT_COLUMNS
 from eventide.session import run_dir
 from eventide.sources import cells as store
 from eventide.sources.tables import stream_table
 from eventide.streaming.runner import run_available
-from eventide.streaming.snapshots import latest_batch
+from eventide.streaming.snapshots import Snapshots, latest_batch
 
 TOTALS_SCHEMA = ("group_id int, name string, first struct<version_ms:bigint, row_key:string, family:string, "
                  "qualifier:string>, total double, cells bigint, batch bigint")
@@ -144,12 +144,87 @@ def cell_slices(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return _newest_by_slice(spark, store.with_slice(cells.filter(store.column_filter(specs)), start_ms, interval_ms), out_dir)
 
 
+DELIVERY_SCHEMA = f"slice_start_ms bigint, {store.CELL_SCHEMA}"
+GROUP_SCHEMA = ("group_id int, name string, first struct<version_ms:bigint, row_key:string, family:string, qualifier:string>, "
+                "total double, cells bigint")
+_DAY_MS = 86_400_000
+
+
+def deliver_changes(session: SparkSession, newest: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Store a batch's ``newest`` versions by slice and cell where they replace what earlier batches delivered.
+
+    Returns these rows with ``sign`` 1, and those that they replace with -1. Deliveries are stored by day, and only the
+    days that the batch touches are read.
+    """
+    key = ["slice_start_ms", *store.CELL_KEY]
+    newest = newest.withColumn("day", F.floor(F.col("slice_start_ms") / _DAY_MS)).checkpoint()
+    if latest_batch(session, folder, batch_id) is None:
+        earlier = session.createDataFrame([], DELIVERY_SCHEMA)
+    else:
+        days = [row.day for row in newest.select("day").distinct().collect()]
+        earlier = (session.read.schema(DELIVERY_SCHEMA + ", batch bigint, day bigint").parquet(folder)
+                   .filter((F.col("batch") < batch_id) & F.col("day").isin(days)))
+    version = F.struct("version_ms", "value")
+    replaced = store.newest_per_cell(earlier, ["slice_start_ms"]).select(*key, version.alias("_old"))
+    changed = (newest.join(replaced, key, "left").filter(F.col("_old").isNull() | (version > F.col("_old"))).checkpoint())
+    changed.drop("_old").write.mode("overwrite").partitionBy("day").parquet(f"{folder}/batch={batch_id}")
+    columns = ["slice_start_ms", *store.CELL_COLUMNS]
+    old = changed.filter(F.col("_old").isNotNull()).select(*key, "_old.version_ms", "_old.value")
+    return (changed.select(*columns, F.lit(1).alias("sign"))
+            .unionByName(old.select(*columns, F.lit(-1).alias("sign"))))
+
+
 def cell_group_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None, columns=store.ORDER_CELL_COLUMNS,
                       interval_ms: int = 2000, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Group totals over the changes that :func:`cell_slices` delivers, upserted as cells keyed by group id."""
+    """Amounts per group over all changes that :func:`cell_slices` delivers, upserted as cells keyed by group id.
+
+    Totals are kept by difference. A batch adds the cells that are new to their slices and subtracts those that they
+    replace, so a run with the same ``out_dir`` reads only new cells, the days that they lie in, and the table of totals.
+    A group's name is that of its first delivered cell; only if that one is replaced are a group's deliveries read again.
+    """
+    specs = store.parse_column_specs(columns)
     out_dir = out_dir or run_dir(spark, "cell_group_totals")
-    feed = cell_slices(spark, data_dir, f"{out_dir}/feed", columns, 0, interval_ms, max_files_per_trigger)
-    return write_group_totals(spark, feed, out_dir)
+    cells = stream_table(spark, data_dir, "order_cells", store.CELL_SCHEMA, max_files_per_trigger)
+    entries = store.with_slice(cells.filter(store.column_filter(specs)), 0, interval_ms)
+    totals = Snapshots(f"{out_dir}/totals", GROUP_SCHEMA)
+    first = F.struct("version_ms", "row_key", "family", "qualifier")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        changes = store.decode_order_cells(deliver_changes(
+            session, store.newest_per_cell(batch, ["slice_start_ms"]), f"{out_dir}/deliveries", batch_id)).checkpoint()
+        (changes.filter("sign = 1 AND reason IS NOT NULL")
+         .select("slice_start_ms", *store.CELL_KEY, "version_ms", F.col("text").alias("value"), "reason")
+         .write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}"))
+        added, removed = F.when(F.col("sign") == 1, first), F.when(F.col("sign") == -1, first)
+        difference = (changes.filter("reason IS NULL").groupBy("group_id")
+                      .agg(F.min_by("name", added).alias("_name"), F.min(added).alias("_first"), F.collect_set(removed).alias("_removed"),
+                           F.sum(F.col("sign") * F.col("amount")).alias("_total"), F.sum("sign").alias("_cells")))
+        later = F.col("first").isNull() | (F.col("_first") < F.col("first"))
+        merged = (totals.read(session, batch_id).join(difference, "group_id", "full")
+                  .select("group_id", F.when(later, F.col("_name")).otherwise(F.col("name")).alias("name"),
+                          F.when(later, F.col("_first")).otherwise(F.col("first")).alias("first"),
+                          (F.coalesce("total", F.lit(0.0)) + F.coalesce("_total", F.lit(0.0))).alias("total"),
+                          (F.coalesce("cells", F.lit(0)) + F.coalesce("_cells", F.lit(0))).alias("cells"),
+                          F.array_contains("_removed", F.col("first")).alias("_lost"), F.col("_cells").isNotNull().alias("_changed"))
+                  .checkpoint())
+        lost = merged.filter("_lost").select("group_id")
+        if not lost.isEmpty():
+            delivered = session.read.schema(DELIVERY_SCHEMA + ", batch bigint, day bigint").parquet(f"{out_dir}/deliveries")
+            current = store.decode_order_cells(store.newest_per_cell(delivered.filter(F.col("batch") <= batch_id), ["slice_start_ms"]))
+            named = (current.filter("reason IS NULL").join(lost, "group_id", "left_semi").groupBy("group_id")
+                     .agg(F.min_by("name", first).alias("_name"), F.min(first).alias("_first")))
+            merged = (merged.join(named, "group_id", "left")
+                      .withColumn("name", F.when(F.col("_lost"), F.col("_name")).otherwise(F.col("name")))
+                      .withColumn("first", F.when(F.col("_lost"), F.col("_first")).otherwise(F.col("first"))))
+        totals.write(merged.select("group_id", "name", "first", "total", "cells"), batch_id)
+        store.upsert_cells(session, store.rows_to_cells(
+            merged.filter("_changed"), F.col("group_id"),
+            {"cf1:name": F.col("name"), "cf2:total": F.col("total"), "cf2:cells": F.col("cells")},
+            F.lit(batch_id)), f"{out_dir}/result_cells", load_id=str(batch_id))
+
+    run_available(entries.writeStream.foreachBatch(step), f"{out_dir}/checkpoint")
+    return totals.read(spark).filter("cells > 0").select("group_id", "name", "total", "cells")
 
 
 # Reference SQL (DuckDB dialect) stating what the change feed delivers.

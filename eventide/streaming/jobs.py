@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from eventide.functions import geo
 from eventide.functions.text import long_enough, space_tokens
-from eventide.operators.windows import top_n_per_group
-from eventide.plans.titles import leaderboard_reports
+from eventide.operators.windows import bucket_counts, top_n_per_group, windows_of_buckets
+from eventide.plans.titles import SLIDE_S, WINDOW_S, leaderboard_reports
 from eventide.session import run_dir
 from eventide.sources import feeds
 from eventide.sources.tables import stream_table
+from eventide.sources.topics import read_topic
 from eventide.streaming.ingest import ingest_stream, read_stream_output
 from eventide.streaming.runner import run_available
 from eventide.streaming.state import first_arrivals, running_counts_by_batch
@@ -183,10 +184,36 @@ def title_leaderboard_stream(messages: DataFrame, out_dir: str, checkpoint: str,
                          count_col="messages", report=leaderboard_reports)
 
 
-def with_arrival_time(df: DataFrame, name: str = "arrival_ts") -> DataFrame:
-    """Stamp rows with the processing time of their micro-batch (one value per batch),
-    for jobs that order a stream by arrival rather than by event time."""
-    return df.withColumn(name, F.current_timestamp())
+def with_arrival_time(stream: DataFrame, name: str = "arrival_ts") -> DataFrame:
+    """Stamp a stream's rows with the time at which their micro-batch began.
+
+    Spark notes that time in the checkpoint before it runs the batch, and a repeated batch takes it from there. So a row
+    keeps the arrival time of its first reading.
+    """
+    return stream.withColumn(name, F.current_timestamp())
+
+
+def title_top3_by_arrival(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          max_files_per_trigger: int | None = None, servers: str | None = None, topic: str = "titles",
+                          n: int = 3) -> DataFrame:
+    """The leaderboard of titles per 300 s window sliding by 5 s, by when messages arrive and not by their own time.
+
+    Follows the Kafka ``topic`` at ``servers``, or the files of ``title_messages`` if there are none. Each micro-batch
+    keeps one count per title; a run with the same ``out_dir`` goes on where the last one stopped.
+    """
+    out_dir = out_dir or run_dir(spark, "title_top3_by_arrival")
+    messages = (read_topic(spark, servers, topic) if servers else
+                stream_table(spark, data_dir, "title_messages", TITLE_MESSAGE_SCHEMA, max_files_per_trigger))
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        (bucket_counts(batch, "arrival_ts", ["title"], WINDOW_S, SLIDE_S)
+         .write.mode("overwrite").parquet(f"{out_dir}/counts/batch={batch_id}"))
+
+    arrived = with_arrival_time(messages.filter(F.col("value").isNotNull()).select(F.col("value").alias("title")))
+    run_available(arrived.writeStream.foreachBatch(count), f"{out_dir}/checkpoint")
+    buckets = spark.read.schema("_bucket bigint, _lowest bigint, title string, _n bigint, batch bigint").parquet(f"{out_dir}/counts")
+    counts = windows_of_buckets(buckets.drop("batch"), ["title"], WINDOW_S, SLIDE_S, "messages")
+    return leaderboard_reports(top_n_per_group(counts, ["window_start"], [F.col("messages").desc(), F.col("title").asc()], n))
 
 
 def pickup_cell_hotspots(spark: SparkSession, data_dir: str, out_dir: str | None = None,

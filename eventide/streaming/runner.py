@@ -14,9 +14,3 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
     return query
-
-
-def run_continuously(writer: DataStreamWriter, checkpoint: str,
-                     interval: str = "5 seconds") -> StreamingQuery:
-    """Start a long-running query with a processing-time trigger."""
-    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval).start()

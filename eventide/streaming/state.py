@@ -14,19 +14,20 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.operators.ordering import expand_ranges
 from eventide.streaming.runner import run_available
+from eventide.streaming.snapshots import delete_batch
 from eventide.workers import ship_by_value
 
 ship_by_value(__name__)
 
 CHUNK_ROWS = 1 << 16
-#: Micro-batches between two that write the totals of all keys.
-FULL_EVERY = 20
+#: Runs of totals that are merged into one of the next level.
+MERGED_RUNS = 4
 
 
 def _running_count_fn(key_name: str, out: str, threshold: int):
@@ -86,6 +87,22 @@ def first_arrivals(stream: DataFrame, key: str, order: list[str], columns: list[
     run_available(firsts.writeStream.outputMode("update").foreachBatch(write_new), checkpoint)
 
 
+def live_runs(batch_id: int) -> list[tuple[int, int]]:
+    """The runs of totals that hold all keys after ``batch_id``: (first batch, last batch) of each, newest first.
+
+    Every batch ends a run. It merges the runs before it whenever there are ``MERGED_RUNS`` of one level, as digits carry
+    over in counting. So there are few runs at any time, and a key's total is written again only once for each level.
+    """
+    runs, last = [], batch_id
+    while last >= 0:
+        span = 1
+        while (last + 1) % (span * MERGED_RUNS) == 0:
+            span *= MERGED_RUNS
+        runs.append((last - span + 1, last))
+        last -= span
+    return runs
+
+
 def running_counts_by_batch(stream: DataFrame, key: str, out_dir: str, checkpoint: str,
                             out: str = "count", threshold: int = 0) -> None:
     """Emit ``(key, n)`` for each occurrence whose running count ``n`` exceeds
@@ -93,29 +110,35 @@ def running_counts_by_batch(stream: DataFrame, key: str, out_dir: str, checkpoin
 
     Each micro-batch counts its rows per key (a partial aggregate, so a key holding
     a third of the batch shrinks to one row per partition), looks up what these keys had
-    before, and emits each key's new range of running counts in bounded chunks. It writes the
-    new totals of its own keys only; every ``FULL_EVERY``-th batch writes all keys, so that later
-    ones need not read further back. Totals and output are written per batch id, so a
-    retried batch rewrites the same rows.
+    before, and emits each key's new range of running counts in bounded chunks.
+
+    Totals are kept in runs of batches (:func:`live_runs`). Storage grows with the keys and hardly with the batches: runs
+    that were merged are deleted, if this call wrote them, once no retry can need them. Totals and output are
+    written per batch id, so a retried batch rewrites the same rows.
     """
     key_type = stream.schema[key].dataType.simpleString()
     state_dir, rows_dir = f"{out_dir}/totals", f"{out_dir}/table"
     schema = f"{key} {key_type}, total bigint, added bigint"
+    written: set[int] = set()
+
+    def totals(session: SparkSession, runs: list[tuple[int, int]]) -> DataFrame:
+        paths = [f"{state_dir}/batch={last}" for _, last in runs]
+        rows = session.read.schema(schema).parquet(*paths) if paths else session.createDataFrame([], schema)
+        return rows.groupBy(key).agg(F.max("total").alias("total"))
 
     def step(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         counts = batch.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        if batch_id:
-            full = (batch_id - 1) // FULL_EVERY * FULL_EVERY
-            prior = (session.read.schema(schema + ", batch bigint").parquet(state_dir)
-                     .filter(F.col("batch").between(full, batch_id - 1)).groupBy(key).agg(F.max("total").alias("total")))
-        else:
-            prior = session.createDataFrame([], f"{key} {key_type}, total bigint")
+        first = live_runs(batch_id)[0][0]
+        before = live_runs(batch_id - 1)
+        older, merged = [run for run in before if run[1] < first], [run for run in before if run[1] >= first]
         # Each key's increment stands next to its new total, so the emitted ranges are
         # read back from there instead of recomputing the join.
         added = F.coalesce("_n", F.lit(0))
-        (counts.join(prior, key, "left" if batch_id % FULL_EVERY else "full")
-         .select(key, (F.coalesce("total", F.lit(0)) + added).alias("total"), added.alias("added"))
+        rows = counts.join(totals(session, merged), key, "full").withColumnRenamed("total", "_recent")
+        if older:
+            rows = rows.join(totals(session, older), key, "left").withColumn("_recent", F.coalesce("_recent", "total")).drop("total")
+        (rows.select(key, (F.coalesce("_recent", F.lit(0)) + added).alias("total"), added.alias("added"))
          .write.mode("overwrite").parquet(f"{state_dir}/batch={batch_id}"))
         changed = session.read.schema(schema).parquet(f"{state_dir}/batch={batch_id}").filter("added > 0")
         ranges = changed.select(
@@ -123,5 +146,10 @@ def running_counts_by_batch(stream: DataFrame, key: str, out_dir: str, checkpoin
             F.col("total").alias("_hi"))
         expand_ranges(ranges, [key], "_lo", "_hi", out).write.mode("overwrite").parquet(
             f"{rows_dir}/batch={batch_id}")
+        # A retry of this batch reads the runs before it; older ones that are merged by now are done with.
+        for old in written - {last for _, last in before}:
+            delete_batch(session, state_dir, old)
+            written.remove(old)
+        written.add(batch_id)
 
     run_available(stream.select(key).writeStream.foreachBatch(step), checkpoint)

@@ -317,19 +317,48 @@ def test_watermark_survives_a_cut_inside_an_arrival_second(spark, scratch):
     assert sorted(r.events for r in counts.collect()) == [1, 2]
 
 
-def test_running_counts_continue_over_batches_and_full_totals(spark, scratch, monkeypatch):
+def test_running_counts_continue_over_merged_runs(spark, scratch, monkeypatch):
     from eventide.streaming import state
     feed = tempfile.mkdtemp(dir=scratch)
-    monkeypatch.setattr(state, "FULL_EVERY", 2)
-    for i, words in enumerate(["a b", "a", "b c", "a", "c a"]):
+    monkeypatch.setattr(state, "MERGED_RUNS", 2)
+    batches = ["a b", "a", "b c", "a", "c a", "d", "a d", "b", "a"]
+    for i, words in enumerate(batches):
         spark.createDataFrame([(w,) for w in words.split()], "word string").toPandas().to_parquet(f"{feed}/w-{i}.parquet")
         os.utime(f"{feed}/w-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
-        if i in (2, 4):
+        if i in (2, 8):
             stream = (spark.readStream.schema("word string").option("maxFilesPerTrigger", 1)
                       .parquet(feed))
             state.running_counts_by_batch(stream, "word", f"{scratch}/out", f"{scratch}/cp")
     got = spark.read.parquet(f"{scratch}/out/table").select("word", "count").collect()
-    assert sorted(map(tuple, got)) == [("a", 1), ("a", 2), ("a", 3), ("a", 4), ("b", 1), ("b", 2), ("c", 1), ("c", 2)]
+    words = " ".join(batches).split()
+    assert sorted(map(tuple, got)) == [(w, n + 1) for w in sorted(set(words)) for n in range(words.count(w))]
+    # After nine batches all totals stand in the runs of batches 0 to 7 and 8. Merged runs are gone, apart from those
+    # that an earlier call left and those that a retry of the last batch may read.
+    assert state.live_runs(8) == [(8, 8), (0, 7)]
+    assert {int(f[6:]) for f in os.listdir(f"{scratch}/out/totals") if f.startswith("batch=")} == {1, 2, 7, 8}
+
+
+def test_live_runs_cover_all_batches_and_stay_few():
+    from eventide.streaming.state import live_runs
+    for last in range(2000):
+        runs = live_runs(last)
+        assert [b for first, end in reversed(runs) for b in (first, end + 1)][::2] == [0, *[end + 1 for _, end in reversed(runs)]][:-1]
+        assert runs[0][1] == last and len(runs) <= 3 * 6
+
+
+def test_closed_windows_leave_the_state(spark, data_root, scratch):
+    from eventide.streaming.late import pickup_cell_top_n_stream, ride_window_counts
+    src, parts = f"{data_root}/sf0.001", f"{scratch}/parts"
+    os.makedirs(parts)
+    _split_feed(spark, src, "ride_lines", parts, 4, "arrival_ts")
+    total = ride_window_counts(spark, parts, f"{scratch}/counts", max_files_per_trigger=1).count()
+    # Each later batch is handed the windows of the last 100 s before it, out of hundreds.
+    assert spark.read.parquet(f"{scratch}/counts/open/batch=3").count() < 40 < total
+    assert sorted(f for f in os.listdir(f"{scratch}/counts/open") if f.startswith("batch=")) == ["batch=2", "batch=3"]
+    closed = spark.read.parquet(f"{scratch}/counts/closed")
+    assert closed.select("batch").distinct().count() == 4 and closed.count() == closed.select("window_start").distinct().count()
+    windows = pickup_cell_top_n_stream(spark, parts, f"{scratch}/cells", max_files_per_trigger=1)
+    assert windows.count() == windows.select("window_start", "rank").distinct().count()
 
 
 def test_late_start_learns_only_from_rides_that_ended_before_it(spark, scratch):
@@ -366,3 +395,27 @@ def test_topic_and_cell_log_streams_with_a_restart(spark, data_root, scratch):
         assert got.count() == want.count() > 0
         got, want = (df.withColumn("total", F.round("total", 4)) if "total" in df.columns else df for df in (got, want))
         assert got.exceptAll(want).count() == 0
+
+
+def test_group_totals_subtract_replaced_cells(spark, scratch):
+    """All cells are made up. In the second file a cell's newer version replaces its group's first delivery, one moves
+    to another group and one can't be decoded."""
+    from eventide.plans import cells as cell_jobs
+    from eventide.sources import cells as store
+    from eventide.streaming.cells import cell_group_totals
+    files = [
+        [("o1", 1000, "ann,x,10.5,1"), ("o2", 1100, "bob,x,2.0,1"), ("o3", 1200, "cid,x,3.0,2"), ("o4", 1300, "dan,x,4.0,3")],
+        [("o1", 1500, "amy,x,20.0,1"), ("o3", 1600, "cid,x,3.0,1"), ("o4", 1700, "broken"), ("o2", 1100, "bob,x,2.0,1"), ("o2", 900, "old,x,9.0,1")],
+        [("o5", 5000, "eve,x,1.0,2"), ("o1", 5100, "amy,x,1.0,1")]]
+    feed = tempfile.mkdtemp(dir=scratch)
+    for i, rows in enumerate(files):
+        (spark.createDataFrame([(key, "cf1", "name", version, bytearray(value.encode())) for key, version, value in rows], store.CELL_SCHEMA)
+         .toPandas().to_parquet(f"{feed}/order_cells-{i}.parquet"))
+        os.utime(f"{feed}/order_cells-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+        found = cell_group_totals(spark, feed, f"{scratch}/out")
+        whole = spark.read.parquet(feed)
+        want = cell_jobs.group_totals_from_feed(store.slice_feed(whole, store.ORDER_CELL_COLUMNS))
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want.select(*found.columns).collect()))
+    assert sorted(map(tuple, found.collect())) == [(1, "bob", 26.0, 4), (2, "eve", 1.0, 1)]
+    current = store.current_cells(store.read_cell_table(spark, f"{scratch}/out/result_cells")).filter("qualifier = 'total'")
+    assert {r.row_key: float(r.value) for r in current.collect()} == {"1": 26.0, "2": 1.0, "3": 0.0}
