@@ -3,7 +3,7 @@
     python -m eventide <module>.<job> <data_dir> [--out PATH] [--show N] [--master URL]
 
 ``<module>`` is one of the ``eventide.plans`` modules (rides, fares, geo, orders,
-text, titles, lookup, cells) or ``streams`` for ``eventide.streaming.jobs``. The
+text, titles, lookup, cells), or ``streams``, ``alerts`` or ``predictions`` for those of ``eventide.streaming``. The
 result is written as Parquet to ``--out`` or its first rows are shown.
 """
 
@@ -15,6 +15,7 @@ import importlib
 MODULES = {name: f"eventide.plans.{name}"
            for name in ("rides", "fares", "geo", "orders", "text", "titles", "lookup", "cells")}
 MODULES["streams"] = "eventide.streaming.jobs"
+MODULES["alerts"] = "eventide.streaming.alerts"
 MODULES["predictions"] = "eventide.streaming.predictions"
 
 

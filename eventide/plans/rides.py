@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,14 +60,13 @@ def ride_ingest_rejects(spark: SparkSession, data_dir: str, out_dir: str | None
 def first_event_per_ride(events: DataFrame) -> DataFrame:
     """One event per ride id: the first by event time, START before END, then line id.
 
-    ``min_by`` aggregates partially before the shuffle, so repeated lines and the
-    two events of a ride collapse on the map side.
+    These three are packed into one number of fixed width. So is every other value, and Spark aggregates them by hash,
+    without a sort, both before and after the shuffle. Event times are whole seconds.
     """
-    cols = [c for c in feeds.RIDE_COLUMNS if c != "ride_id"]
-    order = F.struct(F.col("event_time"), ~F.col("is_start"), F.col("line_id"))
-    return (events.groupBy("ride_id")
-            .agg(F.min_by(F.struct(*cols), order).alias("e"))
-            .select("ride_id", *[F.col("e." + c).alias(c) for c in cols]))
+    moment = F.unix_seconds("event_time") * 2 + F.when(F.col("is_start"), 0).otherwise(1)
+    order = moment.cast("decimal(15,0)") * F.lit(Decimal(1 << 64)) + F.col("line_id")
+    return (events.withColumn("_order", order).groupBy("ride_id")
+            .agg(*[F.min_by(c, "_order").alias(c) for c in feeds.RIDE_COLUMNS if c != "ride_id"]))
 
 
 def ride_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,12 @@ TOTALS_SCHEMA = ("group_id int, name string, first struct<version_ms:bigint, row
                  "qualifier:string>, total double, cells bigint, batch bigint")
 
 
+DELIVERY_SCHEMA = f"slice_start_ms bigint, {store.CELL_SCHEMA}"
+GROUP_SCHEMA = ("group_id int, name string, first struct<version_ms:bigint, row_key:string, family:string, qualifier:string>, "
+                "total double, cells bigint")
+_DAY_MS = 86_400_000
+
+
 def cell_feed_stream(cells: DataFrame, columns, interval_ms: int = 2000, start_ms: int = 0,
                      delay_ms: int = 0) -> DataFrame:
     """Slices ``[start + k*interval, start + (k+1)*interval)`` of version time, one
@@ -101,35 +107,30 @@ def cell_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Follow the cell store's append log and deliver every slice of version time whole.
 
     A slice closes when the log's time reaches its end. Entries appended later are late: they go to
-    ``out_dir/late`` and into no slice. Each micro-batch writes the newest version of its cells by slice; the result
-    has the newest of all batches, so it doesn't depend on where they were cut.
+    ``out_dir/late`` and into no slice. Each micro-batch writes the slices that closed, once, and hands on the newest
+    versions of the open ones only. Those still open when the input ends are returned too. The log's files must follow
+    its time; where they are cut doesn't matter.
     """
     specs = store.parse_column_specs(columns)
     out_dir = out_dir or run_dir(spark, "cell_change_feed")
     log = stream_table(spark, data_dir, "cell_log", "appended_ms bigint, " + store.CELL_SCHEMA, max_files_per_trigger)
-    in_time = F.col("appended_ms") < F.col("slice_start_ms") + interval_ms
-    entries = store.with_slice(log.filter(store.column_filter(specs)), start_ms, interval_ms)
-
-    def write_late(batch: DataFrame, batch_id: int) -> None:
-        batch.filter(~in_time).write.mode("overwrite").parquet(f"{out_dir}/late/batch={batch_id}")
-
-    return _newest_by_slice(spark, entries, out_dir, in_time, write_late)
-
-
-def _newest_by_slice(spark: SparkSession, entries: DataFrame, out_dir: str, chosen=None, also=None) -> DataFrame:
-    """Follow ``entries`` and return the newest version of every cell in every slice.
+    end = F.col("slice_start_ms") + interval_ms
+    open_slices = Snapshots(f"{out_dir}/open", DELIVERY_SCHEMA)
 
-    Only ``chosen`` rows count. ``also(batch, batch_id)`` may write further outputs.
-    """
     def step(batch: DataFrame, batch_id: int) -> None:
-        if also:
-            also(batch, batch_id)
-        (store.newest_per_cell(batch if chosen is None else batch.filter(chosen), ["slice_start_ms"])
-         .write.mode("overwrite").parquet(f"{out_dir}/slices/batch={batch_id}"))
+        late = F.col("appended_ms") >= end
+        batch.filter(late).write.mode("overwrite").parquet(f"{out_dir}/late/batch={batch_id}")
+        held = open_slices.read(batch.sparkSession, batch_id)
+        newest = store.newest_per_cell(held.unionByName(batch.filter(~late).select(*held.columns)), ["slice_start_ms"]).checkpoint()
+        log_time = batch.agg(F.max("appended_ms")).first()[0]
+        closed = F.lit(False) if log_time is None else end <= log_time
+        newest.filter(closed).write.mode("overwrite").parquet(f"{out_dir}/closed/batch={batch_id}")
+        open_slices.write(newest.filter(~closed), batch_id)
 
+    entries = store.with_slice(log.filter(store.column_filter(specs)), start_ms, interval_ms)
     run_available(entries.writeStream.foreachBatch(step), f"{out_dir}/checkpoint")
-    slices = spark.read.schema(f"slice_start_ms bigint, {store.CELL_SCHEMA}, batch bigint").parquet(f"{out_dir}/slices")
-    return store.newest_per_cell(slices, ["slice_start_ms"])
+    return (spark.read.schema(DELIVERY_SCHEMA + ", batch bigint").parquet(f"{out_dir}/closed").drop("batch")
+            .unionByName(open_slices.read(spark)))
 
 
 def cell_slices(spark: SparkSession, data_dir: str, out_dir: str | None = None, columns=store.ORDER_CELL_COLUMNS,
@@ -141,13 +142,14 @@ def cell_slices(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     specs = store.parse_column_specs(columns)
     out_dir = out_dir or run_dir(spark, "cell_slices")
     cells = stream_table(spark, data_dir, "order_cells", store.CELL_SCHEMA, max_files_per_trigger)
-    return _newest_by_slice(spark, store.with_slice(cells.filter(store.column_filter(specs)), start_ms, interval_ms), out_dir)
+    entries = store.with_slice(cells.filter(store.column_filter(specs)), start_ms, interval_ms)
 
+    def step(batch: DataFrame, batch_id: int) -> None:
+        store.newest_per_cell(batch, ["slice_start_ms"]).write.mode("overwrite").parquet(f"{out_dir}/slices/batch={batch_id}")
 
-DELIVERY_SCHEMA = f"slice_start_ms bigint, {store.CELL_SCHEMA}"
-GROUP_SCHEMA = ("group_id int, name string, first struct<version_ms:bigint, row_key:string, family:string, qualifier:string>, "
-                "total double, cells bigint")
-_DAY_MS = 86_400_000
+    run_available(entries.writeStream.foreachBatch(step), f"{out_dir}/checkpoint")
+    slices = spark.read.schema(DELIVERY_SCHEMA + ", batch bigint").parquet(f"{out_dir}/slices")
+    return store.newest_per_cell(slices, ["slice_start_ms"])
 
 
 def deliver_changes(session: SparkSession, newest: DataFrame, folder: str, batch_id: int) -> DataFrame:

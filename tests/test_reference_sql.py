@@ -12,10 +12,12 @@ import pytest
 
 from eventide.plans import cells, fares, geo, lookup, orders, rides, text, titles, trips
 from eventide.streaming import jobs as streams
+from eventide.streaming.alerts import LONG_RIDE_ALERTS_SQL, long_ride_alerts
 from eventide.streaming.cells import CELL_CHANGE_FEED_SQL, cell_change_feed, cell_group_totals, cell_slices
 from eventide.streaming.late import pickup_cell_top_n_stream, ride_window_counts
 
 CASES = {
+    "long_ride_alerts": (long_ride_alerts, LONG_RIDE_ALERTS_SQL),
     "ride_fare_reconciliation": (trips.ride_fare_reconciliation, trips.RIDE_FARE_RECONCILIATION_SQL),
     "driver_shifts": (trips.driver_shifts, trips.DRIVER_SHIFTS_SQL),
     "ride_window_counts": (ride_window_counts, rides.RIDE_EVENT_COUNTS_10S_SQL),

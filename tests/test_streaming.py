@@ -419,3 +419,29 @@ def test_group_totals_subtract_replaced_cells(spark, scratch):
     assert sorted(map(tuple, found.collect())) == [(1, "bob", 26.0, 4), (2, "eve", 1.0, 1)]
     current = store.current_cells(store.read_cell_table(spark, f"{scratch}/out/result_cells")).filter("qualifier = 'total'")
     assert {r.row_key: float(r.value) for r in current.collect()} == {"1": 26.0, "2": 1.0, "3": 0.0}
+
+
+def test_long_ride_alerts_over_restarts(spark, scratch):
+    """Made-up rides, one arrival time a file. The watermark passes 12:00 with the lines of 14:05."""
+    from eventide.streaming.alerts import long_ride_alerts
+    feed = tempfile.mkdtemp(dir=scratch)
+    arrivals = [
+        ("10:00:00", [(1, "START", "10:00:00"), (2, "START", "10:00:00"), (3, "START", "10:00:00")]),
+        ("10:30:00", [(2, "END", "10:30:00"), (4, "END", "10:20:00")]),
+        ("12:05:00", [(5, "START", "12:05:00")]),
+        # The first line at which the watermark is past 12:00; ride 3 ends at that very moment.
+        ("12:06:00", [(3, "END", "12:06:00"), (1, "START", "10:00:00")]),
+        ("12:07:00", [(1, "END", "12:06:30"), (6, "START", "09:00:00"), (4, "START", "09:00:00")]),
+        ("12:08:00", [(1, "START", "10:00:00"), (2, "START", "10:00:00")])]
+    for i, (arrival, lines) in enumerate(arrivals):
+        rows = [(10 * i + k, dt.datetime.fromisoformat(f"2025-03-03T{arrival}"), "f",
+                 f"{ride},{tag},2025-03-03 {own},2025-03-03 {'10:00:00' if tag == 'END' else '13:00:00'},-73.9,40.7,-73.9,40.7,1,{ride},{ride}")
+                for k, (ride, tag, own) in enumerate(lines)]
+        (spark.createDataFrame(rows, "line_id long, arrival_ts timestamp, source string, line string").toPandas()
+         .to_parquet(f"{feed}/ride_lines-{i}.parquet", coerce_timestamps="us"))
+        os.utime(f"{feed}/ride_lines-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+        if i in (1, 3, 5):
+            found = long_ride_alerts(spark, feed, f"{scratch}/out", max_files_per_trigger=1)
+    expected = [(1, "12:06:00"), (3, "12:06:00"), (6, "12:07:00")]
+    assert sorted((r.ride_id, f"{r.alert_ts:%H:%M:%S}") for r in found.collect()) == expected
+    assert sorted((r.ride_id, f"{r.alert_ts:%H:%M:%S}") for r in long_ride_alerts(spark, feed).collect()) == expected
