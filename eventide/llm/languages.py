@@ -104,14 +104,12 @@ def select_languages(likelihood: np.ndarray, counts: np.ndarray) -> tuple[list[t
 
 def _detect(names: list[str], likelihood: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import re
-        letter = re.compile(r"[^\W\d_]")
         for batch in batches:
             for part in slices(batch, "_text"):
                 out: dict[str, list] = {f.name: [] for f in _FOUND}
                 for text in part.column("_text").to_pylist():
                     found: tuple = ([], [], 0.0, None)
-                    if text and names and letter.search(text.decode("utf-8", "replace")):
+                    if text and names and any(map(str.isalpha, text.decode("utf-8", "replace"))):
                         counts = np.bincount(trigram_slots(text), minlength=SLOTS)
                         if len(slots := np.flatnonzero(counts)):
                             chosen, score, fit = select_languages(likelihood[slots], counts[slots].astype(float))

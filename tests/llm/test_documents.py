@@ -220,6 +220,14 @@ def test_packing_round_trip(spark):
     assert len(bins) <= 1.02 * math.ceil(sum(r.length for r in rows) / 512) + 1
 
 
+def test_number_signs_are_no_letters():
+    import numpy as np
+    import pyarrow as pa
+    texts = pa.record_batch({"_text": pa.array([t.encode() for t in ("½ ² 12", "Ⅷ ①", "_ 7!", "½ ñ", "the word")], pa.binary())})
+    found = pa.Table.from_batches(languages._detect(["en"], np.full((languages.SLOTS, 1), 1e-6))([texts]))
+    assert found.column("languages").to_pylist() == [[], [], [], ["en"], ["en"]]
+
+
 def test_encoder_equals_the_tokenizer():
     import pyarrow as pa
     from tokenizers import Tokenizer
