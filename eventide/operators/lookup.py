@@ -1,18 +1,27 @@
 """Side inputs: attaching a small data set to every row, and substring lookups.
 
-A side input is broadcast only after its size has been measured against a limit.
-Above the limit, the substring lookup switches to a partitioned q-gram join and the
-nearest-point search to an exact tile join. A list attached to every row is one row
+A side input is shipped to the tasks only after its size has been measured against a limit.
+Within it, a search structure makes each lookup logarithmic in the side's size
+(:mod:`eventide.operators.search`). Above it, the substring lookup switches to a partitioned
+q-gram join and the nearest-point search to an exact tile join. A list attached to every row is one row
 itself, so it is broadcast at any size that a row can have.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Default ceiling for a broadcast side input, in bytes of text.
-BROADCAST_LIMIT_BYTES = 64 << 20
+from eventide.operators.search import KM_PER_DEGREE, Points, Substrings
+from eventide.workers import ship_by_value
+
+ship_by_value(__name__)
+
+# Default ceiling for a side file that is indexed and shipped to every task, in bytes of text.
+BROADCAST_LIMIT_BYTES = 4 << 20
 # Grams used to pair probes with candidate lines when the side file is too large to broadcast.
 GRAM = 3
 
@@ -42,21 +51,29 @@ def contained_probes(probes: DataFrame, lines: DataFrame, probe: str = "probe",
                      limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Distinct ``probe`` values that occur as a literal substring of some ``line``.
 
-    Probes are deduplicated first. A side file within ``limit_bytes`` is shipped to
-    every task and probed with a broadcast existence join; a larger one is joined
+    Probes are deduplicated first. A side file within ``limit_bytes`` is sorted into a suffix
+    array, shipped to every task and searched by bisection; a larger one is joined
     through q-grams instead (see :func:`_gram_join`). Matching is byte-exact on
-    UTF-8, which is exact code-point substring matching.
+    UTF-8, which is exact code-point substring matching. Null probes and lines match nothing.
     """
     distinct = probes.select(F.col(probe).alias("_probe")).distinct()
     side = lines.select(F.col(line).alias("_line"))
     _, size = side_size(side, F.col("_line"))
     if size <= limit_bytes:
-        hits = distinct.join(F.broadcast(side), F.col("_line").contains(F.col("_probe")), "left_semi")
+        held = side.dropna().distinct().select(F.col("_line").cast("binary")).toArrow()
+        hits = distinct.dropna().mapInArrow(_held(Substrings(held.column(0).to_pylist())), "_probe string")
     else:
         hits = _gram_join(distinct, side)
     return hits.select(F.col("_probe").alias(probe))
 
 
+def _held(lines: Substrings):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([p.encode() in lines for p in batch.column(0).to_pylist()], pa.bool_()))
+    return run
+
+
 def _grams(text: str, n: Column):
     """Distinct substrings of ``GRAM`` code points of the column ``text``."""
     return F.array_distinct(F.filter(F.transform(
@@ -104,7 +121,7 @@ def _planar_km(p_lon, p_lat, l_lon, l_lat):
     """Distance from event point P to point L, scaled at P's latitude; differences in float."""
     dlat = (p_lat - l_lat).cast("double")
     dlon = (p_lon - l_lon).cast("double")
-    return F.lit(110.25) * F.sqrt(dlat * dlat + F.pow(dlon * F.cos(F.radians(p_lat.cast("double"))), 2))
+    return F.lit(KM_PER_DEGREE) * F.sqrt(dlat * dlat + F.pow(dlon * F.cos(F.radians(p_lat.cast("double"))), 2))
 
 
 def nearest_point(df: DataFrame, lon: Column, lat: Column, points: DataFrame,
@@ -114,35 +131,35 @@ def nearest_point(df: DataFrame, lon: Column, lat: Column, points: DataFrame,
     to each row's point by the planar distance scaled at the row's latitude; the
     smaller id wins ties.
 
-    Within ``limit_bytes`` the points are gathered into one array (broadcast as a
-    single row) and each row folds over it with ``aggregate``, so no (row, point)
-    pairs are materialised or shuffled. Beyond it, a tile join finds the nearest
+    Within ``limit_bytes`` the points are shipped to every task as a search tree, so a row
+    meets only the few points around it and no row is shuffled. Beyond it, a tile join finds the nearest
     point exactly (:func:`_nearest_by_tiles`); that path needs ``key``, a column
-    unique per row.
+    unique per row. Points without an id or a place are passed over. Both columns are null for rows
+    without a place, and where there are no points.
     """
     rows, _ = side_size(points, F.lit(""))
     if rows * 24 > limit_bytes:
         if key is None:
             raise ValueError("a unique key column is needed to search a large point set")
         return _nearest_by_tiles(df, key, lon, lat, points, id_col)
-    arr = points.agg(F.collect_list(F.struct(
-        F.col(id_col).alias("id"), F.col("lon").cast("float").alias("lon"),
-        F.col("lat").cast("float").alias("lat"))).alias("_pts"))
-    p_lon, p_lat = lon.cast("float"), lat.cast("float")
-    start = F.struct(F.lit(None).cast("int").alias("id"),
-                     F.lit(float("inf")).alias("d"))
-
-    def step(acc, pt):
-        d = _planar_km(p_lon, p_lat, pt["lon"], pt["lat"])
-        better = (d < acc["d"]) | ((d == acc["d"]) & (acc["id"].isNull() | (pt["id"] < acc["id"])))
-        return F.when(better, F.struct(pt["id"].cast("int").alias("id"), d.alias("d"))).otherwise(acc)
-
-    best = F.aggregate(F.col("_pts"), start, step)
-    return (df.join(F.broadcast(arr), how="cross")
-            .withColumn("_best", best)
-            .withColumn("nearest_id", F.col("_best.id"))
-            .withColumn("nearest_km", F.col("_best.d"))
-            .drop("_pts", "_best"))
+    placed = points.select(F.col(id_col).cast("int"), F.col("lon").cast("float"), F.col("lat").cast("float")).dropna().toArrow()
+    tree = Points(*(column.to_numpy() for column in placed.columns))
+    p_lat = lat.cast("float")
+    asked = df.select(F.struct(*df.columns).alias("_row"), lon.cast("float").alias("_x"), p_lat.alias("_y"),
+                      F.cos(F.radians(p_lat.cast("double"))).alias("_narrowing"))
+    out = asked.select("_row").schema.add("nearest_id", "integer").add("nearest_km", "double")
+    return asked.mapInArrow(_nearest(tree), out).select("_row.*", "nearest_id", "nearest_km")
+
+
+def _nearest(tree: Points):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, km = tree.nearest(*(batch.column(c).to_numpy(zero_copy_only=False) for c in ("_x", "_y", "_narrowing")))
+            none = km == float("inf")
+            ids[none] = 0
+            yield pa.RecordBatch.from_arrays([batch.column("_row"), pa.array(ids.astype("int32"), mask=none), pa.array(km, mask=none)],
+                                             names=["_row", "nearest_id", "nearest_km"])
+    return run
 
 
 # Side of the finest tile, in degrees, for the tile search.

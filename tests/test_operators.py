@@ -2,13 +2,16 @@
 brute-force answers on small made-up inputs."""
 
 import datetime as dt
+import math
 import random
 
+import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventide.operators.lookup import attach_sorted_list, contained_probes, nearest_point
 from eventide.operators.ordering import (expand_running_counts, global_position, running_sum)
+from eventide.operators.search import Points, Substrings
 from eventide.operators.windows import arrival_watermarks, sliding_counts, top_n_per_group
 
 
@@ -94,3 +97,50 @@ def test_nearest_point_tile_search_equals_broadcast(spark, data_root):
     a = {r["line_id"]: (r["nearest_id"], r["nearest_km"]) for r in fast.collect()}
     b = {r["line_id"]: (r["nearest_id"], r["nearest_km"]) for r in tiles.collect()}
     assert a == b and len(a) > 0
+
+
+def test_suffix_array_finds_every_substring():
+    pick = random.Random(5)
+    for _ in range(60):
+        lines = ["".join(pick.choice("abé") for _ in range(pick.choice([0, 1, 7, 40]))).encode() for _ in range(pick.randint(0, 6))]
+        index = Substrings(lines)
+        probes = ["".join(pick.choice("abé") for _ in range(pick.randint(0, 6))).encode() for _ in range(50)] + lines
+        assert [p in index for p in probes] == [any(p in line for line in lines) for p in probes]
+
+
+def test_suffix_array_lookups_stay_few():
+    class Counted(bytes):
+        compared = 0
+
+        def __getitem__(self, part):
+            Counted.compared += 1
+            return super().__getitem__(part)
+
+    index = Substrings([f"setting.{i}=value {i * 7919}".encode() for i in range(20_000)])
+    index.text = Counted(index.text)
+    assert b"value 79190" in index and b"value x" not in index
+    assert Counted.compared <= 2 * (math.log2(len(index.text)) + 3)
+
+
+def test_point_tree_equals_brute_force():
+    pick = np.random.default_rng(3)
+    for count in (1, 16, 17, 700):
+        # Coordinates on a coarse grid give many ties and repeated points.
+        lon, lat = (np.round(pick.uniform(-1, 1, count), 1).astype(np.float32) for _ in range(2))
+        ids = pick.permutation(count)
+        x, y = (np.round(pick.uniform(-1.5, 1.5, 400), 1).astype(np.float32) for _ in range(2))
+        narrowing = np.cos(np.radians(y.astype(np.float64)))
+        up = (y[:, None] - lat).astype(np.float64)
+        across = (x[:, None] - lon).astype(np.float64) * narrowing[:, None]
+        km = 110.25 * np.sqrt(up * up + across * across)
+        want = [min(zip(row.tolist(), ids.tolist(), strict=True)) for row in km]
+        who, best = Points(ids, lon, lat).nearest(x, y, narrowing)
+        assert list(zip(best.tolist(), who.tolist(), strict=True)) == want
+
+
+def test_nearest_point_of_odd_rows(spark):
+    points = spark.createDataFrame([(1, 0.0, 0.0), (2, None, 0.0), (None, 5.0, 5.0)], "landmark_id int, lon float, lat float")
+    rows = spark.createDataFrame([("a", 5.0, 5.0), ("b", None, 1.0), ("b", None, 1.0)], "nearest string, x float, y float")
+    got = nearest_point(rows, F.col("x"), F.col("y"), points).collect()
+    assert sorted((r["nearest"], r["nearest_id"], r["nearest_km"] is None) for r in got) == [("a", 1, False), ("b", None, True), ("b", None, True)]
+    assert {r["nearest_id"] for r in nearest_point(rows, F.col("x"), F.col("y"), points.limit(0)).collect()} == {None}
