@@ -30,6 +30,8 @@ _UNSPACED = ("\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\
              "\uff66-\uff9f\U00020000-\U0003ffff")
 _WORD = re.compile(rf"[^\W_{_UNSPACED}]+|(?!\W)[{_UNSPACED}]")
 _CHARACTER = re.compile(f"[{_UNSPACED}]")
+#: Ends of lines, sentences and clauses.
+_BREAK = re.compile(r"[.!?:;…]+(?!\w)|[\n\r。！？；：]+")
 
 
 def words_of(text: str | None) -> list[str]:
@@ -49,11 +51,18 @@ class Benchmark:
     """Test items as word numbers, with the rare n-grams that lead to them.
 
     An n-gram is rare unless each of its words is common, that is, stands in a twentieth of all items and
-    in 20 at least. An item without rare n-grams is found by all of its n-grams.
+    in 20 at least. An item without rare n-grams is found by all of its n-grams. Items too short for an n-gram are
+    kept as ``phrases``.
     """
 
     def __init__(self, items: list[tuple[int, str | None]]) -> None:
-        texts = [(i, words) for i, text in items if length_of(words := words_of(text)) >= SEED]
+        split = [(i, words_of(text)) for i, text in items]
+        texts = [(i, words) for i, words in split if length_of(words) >= SEED]
+        self.phrases: dict[tuple[str, ...], list[int]] = defaultdict(list)
+        for i, words in split:
+            if 0 < length_of(words) < SEED:
+                self.phrases[tuple(words)].append(i)
+        self.phrase_sizes = sorted(set(map(len, self.phrases)))
         spread = Counter(w for _, words in texts for w in set(words))
         common = {w for w, n in spread.items() if n >= max(20, len(texts) / 20)}
         self.known = {w: k for k, w in enumerate(spread, 1)}
@@ -77,6 +86,21 @@ class Benchmark:
         parts = [words[i:len(words) - SEED + 1 + i] for i in range(SEED)]
         return (parts[0] << 42 | parts[1] << 21 | parts[2]) * (np.minimum.reduce(parts) > 0)
 
+    def phrases_in(self, text: str | None) -> dict[int, tuple[int, int]]:
+        """Short items that stand in a text as a line, sentence or clause of their own, with their first place."""
+        if not self.phrases or not text:
+            return {}
+        words, breaks, found = [], {0: None}, {}
+        for clause in _BREAK.split(text.lower()):
+            words += words_of(clause)
+            breaks[len(words)] = None
+        for start in breaks:
+            for end in (start + size for size in self.phrase_sizes):
+                if end in breaks:
+                    for item in self.phrases.get(tuple(words[start:end]), ()):
+                        found.setdefault(item, (start, end))
+        return found
+
 
 def align(item: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Smith-Waterman score of ``item`` against each row of ``windows``, and where the best alignment ends.
@@ -103,11 +127,16 @@ def _search(benchmark: Benchmark, least: float):
         for batch in batches:
             for part in slices(batch, "_text"):
                 asked: dict[int, list[tuple[int, np.ndarray, int]]] = defaultdict(list)
+                short: list[tuple[int, int, int, int]] = []
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("_text").to_pylist(), strict=True):
                     found = words_of(text)
                     words = np.fromiter(map(benchmark.known.get, found, repeat(0)), np.int64, len(found))
                     for item, start in _windows(benchmark, words):
                         asked[item].append((doc_id, words, start))
+                    short += [(doc_id, item, *place) for item, place in benchmark.phrases_in(text).items()]
+                if short:
+                    docs, items, starts, ends = zip(*short, strict=True)
+                    yield table_of(_HITS, doc_id=docs, item_id=items, score=[1.0] * len(short), start_word=starts, end_word=ends)
                 yield from _hits(benchmark, asked, least)
     return run
 
@@ -165,8 +194,9 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     In scripts written without spaces each character is a word, and counts half towards an item's length.
 
     Items are read in blocks of ``PASS_CHARS`` characters; each block is one pass over the documents, so a
-    benchmark of any size fits in memory. Null texts hold nothing, and items of fewer than three words can't be
-    told from ordinary text and are never reported. Rows with null ids are passed over.
+    benchmark of any size fits in memory. Items of fewer than three words also stand in ordinary text, so they are
+    reported only where they make up a whole line, sentence or clause. Null texts hold nothing, and items without
+    words are in no text. Rows with null ids are passed over.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"),
                                                          F.col(text_col).cast("string").alias("_text"))

@@ -20,12 +20,18 @@ ship_by_value(__name__)
 TOKENS = 48
 #: Nodes of a tree with up to this many documents are compared exhaustively.
 LEAF = 4096
-#: Levels of branching before documents that stay together are compared block by block.
+#: Levels of branching before documents that stay together are paired by their rarest shingles.
 LEVELS = 4
+#: Documents that may share a rare shingle, and counters that tell which shingles are rare.
+FEW, COUNTERS = 256, 1 << 20
+#: Bytes of shingle sets in one Arrow batch.
+BATCH_BYTES = 64 << 20
 
 _PROFILE = pa.schema([("_id", pa.int64()), ("n_shingles", pa.int64()), ("_set", pa.binary()), ("_tokens", pa.binary())])
 _SETS = pa.schema([("_cluster", pa.int64()), ("_id", pa.int64()), ("_shingles", pa.binary())])
 _MEMBERS = pa.schema([("_cluster", pa.int64()), ("_id", pa.int64())])
+_COUNTS = pa.schema([("counter", pa.int64()), ("n", pa.int64())])
+_RARE = pa.schema([("_shingle", pa.int64()), ("_id", pa.int64()), ("_first", pa.bool_())])
 _LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
@@ -144,12 +150,17 @@ def _sets(width: int):
         known: dict[bytes, int] = {}
         for batch in batches:
             for part in slices(batch, "_text"):
-                keys, ids, sets = [], [], []
+                keys, ids, sets, size = [], [], [], 0
                 for i, text, clusters in zip(*(part.column(c).to_pylist() for c in ("_id", "_text", "_in")), strict=True):
                     found = shingles(text, width, known).tobytes()
-                    keys += clusters
-                    ids += [i] * len(clusters)
-                    sets += [found] * len(clusters)
+                    for cluster in clusters:
+                        keys.append(cluster)
+                        ids.append(i)
+                        sets.append(found)
+                        size += len(found)
+                        if size > BATCH_BYTES:
+                            yield table_of(_SETS, _cluster=keys, _id=ids, _shingles=sets)
+                            keys, ids, sets, size = [], [], [], 0
                     if len(known) > 1_000_000:
                         known.clear()
                 yield table_of(_SETS, _cluster=keys, _id=ids, _shingles=sets)
@@ -194,17 +205,86 @@ def _links(percent: int):
     return run
 
 
-def _leaves(tokens: DataFrame, similarity: float, recall: float) -> DataFrame:
+def _shingle_counts(width: int):
+    """How many shingles of a task's texts fall to each of ``COUNTERS`` counters."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[bytes, int] = {}
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for text in batch.column("_text").to_pylist():
+                np.add.at(counts, _counter(shingles(text, width, known)), 1)
+                if len(known) > 1_000_000:
+                    known.clear()
+        used = np.flatnonzero(counts)
+        yield table_of(_COUNTS, counter=used, n=counts[used])
+    return run
+
+
+def _counter(found: np.ndarray) -> np.ndarray:
+    return (found % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def rarest(found: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The rarest shingles of a set that any similar set must meet, and how many of them suffice for a larger one.
+
+    Two sets that share ``k`` shingles share one of the first ``size - k + 1`` of each, in any order that is the same
+    for all sets. A set similar to this one shares ``percent`` of this one's size at least; one that is as large or larger
+    shares ``2 * percent / (100 + percent)`` of it.
+    """
+    size = len(found)
+    order = np.lexsort((found, counts[_counter(found)]))
+    return found[order[:size + 1 + -percent * size // 100]], size + 1 + -2 * percent * size // (100 + percent)
+
+
+def _rarest(width: int, percent: int, counts: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[bytes, int] = {}
+        for batch in batches:
+            for i, text in zip(batch.column("_id").to_pylist(), batch.column("_text").to_pylist(), strict=True):
+                rare, first = rarest(shingles(text, width, known), counts, percent)
+                yield table_of(_RARE, _shingle=rare.view(np.int64), _id=np.full(len(rare), i), _first=np.arange(len(rare)) < first)
+                if len(known) > 1_000_000:
+                    known.clear()
+    return run
+
+
+def _by_rare_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Leaves for documents that share so much text that branching can't part them.
+
+    Each pair above the limit shares one of the rarest shingles of both, so documents with a common passage meet
+    only over what else they share. Shingles in the same documents form one leaf. Where even the rarest
+    shingles of a document are in more than ``FEW`` others, nearly all of its text is common: such documents are compared, in
+    blocks, with all that hold a frequent shingle among their rarest.
+    """
+    counts = np.zeros(COUNTERS, np.int64)
+    total = texts.mapInArrow(_shingle_counts(width), "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts[total.column("counter").to_numpy()] = total.column("n").to_numpy()
+    rare = stored(texts.mapInArrow(_rarest(width, percent, counts), "_shingle long, _id long, _first boolean"), "rare")
+    shared = rare.groupBy("_shingle").agg(F.count(F.lit(1)).alias("_size"), F.expr("bit_xor(xxhash64(_id))").alias("_who"),
+                                          F.max("_first").alias("_any")).where("_size > 1 AND _any")
+    met = stored(rare.join(shared, "_shingle").selectExpr("_id", "_first", f"IF(_size <= {FEW}, xxhash64(_size, _who), NULL) AS _node")
+                 .groupBy("_node", "_id").agg(F.max("_first").alias("_first")), "met")
+    frequent = met.where("_node IS NULL")
+    all_of, first_of = frequent.agg(F.count(F.lit(1)), F.count_if("_first")).first()
+    across, down = max(1, math.ceil(2 * all_of / LEAF)), max(1, math.ceil(2 * first_of / LEAF))
+    block = "pmod(xxhash64(_id), {})"
+    every = frequent.selectExpr("_id", f"{block.format(across)} AS _across", f"explode(sequence(0, {down - 1})) AS _down")
+    firsts = frequent.where("_first").selectExpr("_id", f"explode(sequence(0, {across - 1})) AS _across", f"{block.format(down)} AS _down")
+    blocks = every.unionByName(firsts.select("_id", F.col("_across").cast("long"), "_down")) if first_of else every.limit(0)
+    return met.where("_node IS NOT NULL").select("_node", "_id").union(
+        blocks.selectExpr("xxhash64('blocks', cast(_across AS long), cast(_down AS long)) AS _node", "_id").distinct())
+
+
+def _leaves(tokens: DataFrame, texts: DataFrame, width: int, percent: int, recall: float) -> DataFrame:
     """Branch the documents by chosen minwise tokens until the nodes are small.
 
     A tree's root branches by one token. A pair of the given similarity stays together in
     it with that probability, so ``trees`` independent trees miss it with at most
     ``1 - recall``. Larger nodes branch by two tokens at once, which keeps the chance of staying
     together from fading with depth. Documents that stay together through all levels are
-    nearly equal or share a long passage. Those of all trees are cut into blocks once, and every
-    two blocks form a leaf, so no pair among them is missed.
+    nearly equal or share a long passage. Those of all trees are paired exactly, by their rarest shingles.
     """
-    trees = math.ceil(math.log(1 - recall) / math.log(1 - similarity))
+    trees = math.ceil(math.log(1 - recall) / math.log(1 - percent / 100))
     token = "substring(_tokens, 1 + 4 * {}, 4)"
     nodes = tokens.selectExpr("_id", "_tokens", f"explode(sequence(0, {trees - 1})) AS _tree").selectExpr(
         "_id", "_tree", f"xxhash64(_tree, {token.format('_tree')}) AS _node")
@@ -218,10 +298,7 @@ def _leaves(tokens: DataFrame, similarity: float, recall: float) -> DataFrame:
             break
         if level == LEVELS:
             together = stored(large.select("_id").distinct(), "together")
-            blocks = math.ceil(2 * together.count() / LEAF)
-            done.append(together.selectExpr("_id", f"pmod(xxhash64(_id), {blocks}) AS _block", f"explode(sequence(0, {blocks - 1})) AS _other")
-                        .where("_block != _other")
-                        .selectExpr("xxhash64('blocks', least(_block, _other), greatest(_block, _other)) AS _node", "_id"))
+            done.append(_by_rare_shingles(_possible(texts, together).join(together, "_id", "left_semi"), width, percent))
             break
         chosen = f"cast({trees} + pmod(xxhash64(_node, _branch), {TOKENS - trees}) AS int)"
         nodes = (large.selectExpr("_id", "_tree", "_node", "explode(array(0, 1)) AS _branch").join(tokens, "_id")
@@ -267,7 +344,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     distinct = stored(found.where("_set IS NOT NULL AND _id IS NOT NULL").groupBy("_set").agg(
         F.min("_id").alias("_id"), F.min("n_shingles").alias("n_shingles"), F.min("_tokens").alias("_tokens")), "sets")
 
-    leaves = _leaves(distinct.select("_id", "_tokens"), percent / 100, recall)
+    leaves = _leaves(distinct.select("_id", "_tokens"), texts, width, percent, recall)
     members = (leaves.join(distinct.select("_id", "n_shingles", "_tokens"), "_id")
                .repartition("_node").sortWithinPartitions("_node", "_id")
                .select("_node", "_id", "n_shingles", "_tokens")

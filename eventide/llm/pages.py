@@ -18,13 +18,14 @@ from eventide.workers import ship_by_value
 ship_by_value(__name__)
 
 #: Elements whose content is never text of the page.
-_SILENT = "script|style|noscript|template|title|textarea|select|svg|iframe|object|math|canvas|audio|video"
+_SILENT = "script|style|noscript|template|title|textarea|select|svg|iframe|object|annotation|annotation-xml|canvas|audio|video"
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_SILENT})\b[^>]*+>.*?(?:</\1\b[^>]*+>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>|<[!?/][^>]*+>""", re.S | re.I)
 #: Elements that stand within a line of text; all others end the block before them.
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rt rp s samp "
-                    "small span strike strong sub sup time tt u var".split())
+                    "small span strike strong sub sup time tt u var "
+                    "math mfrac mi mn mo mover mroot mrow ms msqrt mstyle msub msubsup msup mtext munder munderover semantics".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that an open element of the same kind ends, and those that such a search doesn't leave.
 _ENDED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
@@ -39,6 +40,9 @@ _BOILERPLATE_NAMES = frozenset(
     "pager sidebar aside widget related recommended recommendations trending share sharing social footer footnav masthead "
     "header topbar comment comments disqus replies respond form search copyright disclaimer complementary contentinfo".split())
 _CONTENT_NAMES = frozenset("article content entry post story main body text".split())
+#: Words in ids that say where a part lies, not what it is about.
+_LAYOUT_NAMES = frozenset("area bar bottom box button buttons container global inner left links list outer page primary right secondary "
+                          "section site top wrap wrapper".split())
 _ATTRIBUTE = re.compile(r"""([^\s"'=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S+))?""")
 _HIDDEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
 #: What follows in a name tells what an element has beside it or is about, not what it is.
@@ -46,13 +50,17 @@ _BESIDE = re.compile(r"(?<![A-Za-z])(?:has|with|without|no)(?=[-_A-Z]).*")
 _ABOUT = re.compile(r"(?:category|tag)[-_]", re.I)
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+#: Capacities below this are rounding errors.
+_NOTHING = 1e-9
+
 
 def part_of_page(tag: str, attributes: str, inside: int) -> int:
     """-1 for boilerplate, 1 for content, else what the element around says (``inside``).
 
     What lies in boilerplate stays so. A header is boilerplate unless it belongs to an article. An element
     that is named as both says nothing, so its blocks are judged by themselves. Neither do names and styles of the
-    whole page: a hidden one is shown by a script.
+    whole page: a hidden one is shown by a script. Ids of headings are links to them and say nothing either; that of a section,
+    or of anything in an article, may be made from its title and counts only if all of its words name parts of pages.
     """
     if inside < 0 or tag in _BOILERPLATE_TAGS:
         return -1
@@ -63,6 +71,10 @@ def part_of_page(tag: str, attributes: str, inside: int) -> int:
         return -1
     words = [w for a in ("class", "id", "role") for w in given.get(a, "").split()]
     named = {w: {n.lower() for n in _NAME.findall(_BESIDE.sub("", w))} for w in words}
+    if (own := given.get("id")) in named and own not in given.get("class", "").split():
+        heading = re.fullmatch("h[1-6]", tag)
+        if heading or (inside > 0 or tag == "section") and not named[own] <= _BOILERPLATE_NAMES | _CONTENT_NAMES | _LAYOUT_NAMES:
+            del named[own]
     is_content = tag in _CONTENT_TAGS or any(n and n <= _CONTENT_NAMES for n in named.values())
     names = {n for w, own in named.items() if not (is_content and _ABOUT.match(w)) for n in own}
     boilerplate = names & _BOILERPLATE_NAMES | {tag} & {"header"}
@@ -137,18 +149,23 @@ def blocks(page: str) -> list[tuple[str, int, int, int, bool]]:
     return found
 
 
-def content_odds(text: str, linked: int, part: int, heading: bool) -> float:
-    """Log-odds that a block is content, from its place, length, links and punctuation."""
+def content_odds(text: str, linked: int, part: int, heading: bool, marked: bool = True) -> float:
+    """Log-odds that a block is content, from its place, length, links and punctuation.
+
+    Links tell menus from text, but say less within an article. On a page that marks no part as its content (``marked``),
+    a short text with letters and without links is more likely content than not.
+    """
     words = text.count(" ") + 1
-    return (-1.0 + 3.0 * (part > 0) - 12.0 * (part < 0) + 1.2 * math.log1p(min(words, 60) / 5) + 0.8 * (text[-1] in ".!?:\"'”»…")
-            + 0.5 * heading - 4.0 * min(1.0, linked / len(text)))
+    return (-1.0 + 3.0 * (part > 0) + 1.0 * (not marked and any(map(str.isalnum, text))) - 12.0 * (part < 0) + 1.2 * math.log1p(min(words, 60) / 5) + 0.8 * (text[-1] in ".!?:\"'”»…")
+            + 0.5 * heading - (1.5 if part > 0 else 4.0) * min(1.0, linked / len(text)))
 
 
 def minimum_cut(odds: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     """Which nodes stay on the source's side of a minimum cut.
 
     Positive ``odds`` are capacities from the source, negative ones to the sink, and ``edges`` join nodes
-    both ways. Shortest augmenting paths raise the flow until none is left.
+    both ways. Flow is raised along all shortest paths at once, until no path is left; on a page most paths
+    are short, so the time grows about in step with the blocks.
     """
     spare, room = [max(0.0, o) for o in odds], [max(0.0, -o) for o in odds]
     around: list[dict[int, float]] = [{} for _ in odds]
@@ -156,28 +173,41 @@ def minimum_cut(odds: list[float], edges: list[tuple[int, int, float]]) -> list[
         around[a][b] = around[a].get(b, 0.0) + capacity
         around[b][a] = around[b].get(a, 0.0) + capacity
     while True:
-        came = {i: i for i, s in enumerate(spare) if s > 1e-9}
-        queue, end = deque(came), -1
-        while queue and end < 0:
+        steps = {i: 0 for i, s in enumerate(spare) if s > _NOTHING}
+        sources, queue, last = list(steps), deque(steps), math.inf
+        while queue:
             here = queue.popleft()
+            if steps[here] >= last:
+                break
             for there, capacity in around[here].items():
-                if capacity > 1e-9 and there not in came:
-                    came[there] = here
-                    if room[there] > 1e-9:
-                        end = there
-                        break
+                if capacity > _NOTHING and there not in steps:
+                    steps[there] = steps[here] + 1
                     queue.append(there)
-        if end < 0:
-            return [i in came for i in range(len(odds))]
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        flow = min(room[end], spare[path[-1]], *(around[a][b] for b, a in zip(path, path[1:], strict=False)))
-        room[end] -= flow
-        spare[path[-1]] -= flow
-        for b, a in zip(path, path[1:], strict=False):
-            around[a][b] -= flow
-            around[b][a] += flow
+                    if room[there] > _NOTHING:
+                        last = steps[there]
+        if last == math.inf:
+            return [i in steps for i in range(len(odds))]
+        ways = {i: list(around[i]) for i in steps}
+        for source in sources:
+            path = [source]
+            while path and spare[source] > _NOTHING:
+                here = path[-1]
+                if room[here] > _NOTHING:
+                    flow = min(room[here], spare[source], *(around[a][b] for a, b in zip(path, path[1:], strict=False)))
+                    room[here] -= flow
+                    spare[source] -= flow
+                    for a, b in zip(path, path[1:], strict=False):
+                        around[a][b] -= flow
+                        around[b][a] += flow
+                    path = [source]
+                elif not ways[here]:
+                    path.pop()
+                    if path:
+                        ways[path[-1]].pop()
+                elif around[here][there := ways[here][-1]] > _NOTHING and steps.get(there) == steps[here] + 1:
+                    path.append(there)
+                else:
+                    ways[here].pop()
 
 
 def main_text(page: str | None, next_to: float = 0.2, same_parent: float = 0.3) -> str:
@@ -194,7 +224,8 @@ def main_text(page: str | None, next_to: float = 0.2, same_parent: float = 0.3)
         if block[3] in last:
             edges.append((last[block[3]], i, same_parent))
         last[block[3]] = i
-    labels = minimum_cut([content_odds(t, n, part, head) for t, n, part, _, head in found], edges)
+    marked = any(part > 0 for _, _, part, _, _ in found)
+    labels = minimum_cut([content_odds(t, n, part, head, marked) for t, n, part, _, head in found], edges)
     return "\n".join(block[0] for block, content in zip(found, labels, strict=True) if content)
 
 
@@ -210,7 +241,7 @@ def extract_text(pages: DataFrame, html_col: str = "html", keep: list[str] | Non
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are left out. Character
     references are decoded and white space within a block becomes one space. A null or empty
-    page has an empty text. An existing column ``text`` is replaced.
+    page has an empty text. Pages of any length are read whole, each in one task. An existing column ``text`` is replaced.
     """
     kept = [c for c in (pages.columns if keep is None else keep) if c not in ("text", html_col)]
     rows = pages.select(F.struct(*kept).alias("_row"), F.col(html_col).cast("string").alias("_html"))

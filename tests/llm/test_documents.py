@@ -67,14 +67,58 @@ def test_large_nodes_are_branched_and_keep_their_links(spark, monkeypatch):
     assert [r.component_id for r in found] == [i - i % 2 for i in range(60)] + [60] * 40
 
 
+def with_passage(pairs, shared=180, own=12):
+    """Documents that share a long passage; each two of them share some more words."""
+    passage = " ".join(f"common{i}" for i in range(shared))
+    return [f"{passage} " + " ".join([*(f"pair{i // 2}x{j}" for j in range(8)), *(f"own{i}x{j}" for j in range(own))])
+            for i in range(2 * pairs)]
+
+
 def test_pairs_among_documents_that_share_a_long_passage(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "LEAF", 8)
-    passage = " ".join(f"common{i}" for i in range(180))
-    texts = [f"{passage} " + " ".join([*(f"pair{i // 2}x{j}" for j in range(8)), *(f"own{i}x{j}" for j in range(12))]) for i in range(200)]
-    found = near_duplicates.near_duplicates(docs_of(spark, texts), width=3, percent=85).orderBy("doc_id").collect()
+    monkeypatch.setattr(near_duplicates, "FEW", 4)
+    found = near_duplicates.near_duplicates(docs_of(spark, with_passage(100)), width=3, percent=85).orderBy("doc_id").collect()
     assert [r.component_id for r in found] == [i - i % 2 for i in range(200)]
 
 
+def test_work_on_a_shared_passage_grows_with_the_documents(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FEW", 4)
+    monkeypatch.setattr(near_duplicates, "LEAF", 8)
+
+    def leaves(pairs):
+        texts = docs_of(spark, with_passage(pairs)).selectExpr("doc_id AS _id", "cast(text AS binary) AS _text")
+        return near_duplicates._by_rare_shingles(texts, 3, 85).count()
+    assert 0 < leaves(200) <= 2.2 * leaves(100)
+
+
+def test_rarest_shingles_of_similar_sets_meet():
+    import numpy as np
+    pick = np.random.default_rng(6)
+    counts = pick.integers(0, 5, near_duplicates.COUNTERS)
+    for percent in (80, 85):
+        met = 0
+        for _ in range(600):
+            base = pick.integers(0, 2**63, pick.integers(1, 60)).astype(np.uint64)
+            sets = [np.unique(np.concatenate([base[pick.random(len(base)) < 0.97], pick.integers(0, 2**63, pick.integers(0, 4)).astype(np.uint64)]))
+                    for _ in range(2)]
+            small, large = sorted(sets, key=len)
+            shared = len(np.intersect1d(small, large))
+            if shared and 100 * shared >= percent * len(np.union1d(small, large)):
+                rare, first = near_duplicates.rarest(small, counts, percent)
+                assert np.isin(rare[:first], near_duplicates.rarest(large, counts, percent)[0]).any()
+                met += 1
+        assert met > 100
+
+
+def test_sets_of_a_text_in_many_clusters_come_in_bounded_batches(monkeypatch):
+    import pyarrow as pa
+    monkeypatch.setattr(near_duplicates, "BATCH_BYTES", 100_000)
+    text = " ".join(f"w{i}" for i in range(5000)).encode()
+    rows = pa.record_batch({"_id": [7], "_text": pa.array([text], pa.binary()), "_in": [list(range(300))]})
+    batches = list(near_duplicates._sets(3)([rows]))
+    assert sum(b.num_rows for b in batches) == 300 and max(b.nbytes for b in batches) < 200_000
+
+
 def test_without_duplicates_keeps_all_columns(spark):
     kept = near_duplicates.without_duplicates(docs_of(spark, ["one two three four five six"] * 3 + [None, None]))
     assert kept.columns == [c.split()[0] for c in DOCS.split(", ")]
@@ -147,11 +191,12 @@ def test_decontamination_finds_edited_copies(spark):
              " ".join(edited), prose(52, 400, vocabulary), *ODD]
     wanted = spark.createDataFrame([(i, t, 1) for i, t in enumerate([*items, None, "word", ""])], "item_id long, text string, doc_id int")
     found = {(r.doc_id, r.item_id): r for r in decontamination.benchmark_passages(docs_of(spark, texts), wanted).collect()}
-    assert set(found) == {(0, 2), (1, 3)}
+    alone = {(len(texts) - len(ODD) + i, 31) for i, t in enumerate(ODD) if t and t.lower().strip() == "word"}
+    assert set(found) == {(0, 2), (1, 3)} | alone
     assert found[0, 2].score == 1 and (found[0, 2].start_word, found[0, 2].end_word) == (200, 230)
     assert 0.6 < found[1, 3].score < 1
     assert decontamination.benchmark_passages(docs_of(spark, texts), wanted.limit(0)).count() == 0
-    assert decontamination.without_benchmark(docs_of(spark, texts), wanted).count() == len(texts) - 2
+    assert decontamination.without_benchmark(docs_of(spark, texts), wanted).count() == len(texts) - 2 - len(alone)
 
 
 def test_short_items_need_more_than_a_shared_phrase(spark):
@@ -162,6 +207,14 @@ def test_short_items_need_more_than_a_shared_phrase(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 0), (2, 0), (4, 1)]
 
 
+def test_items_of_one_or_two_words_count_where_they_stand_alone(spark):
+    wanted = spark.createDataFrame([(0, "Define osmosis."), (1, "火车站"), (2, "Oslo"), (3, "...")], "item_id long, text string")
+    texts = ["Quiz 3\nDefine osmosis. Then rest.", "They define osmosis in chapter two.", "我们到火车站时天已经黑了。", "题目：火车站。", "We saw Oslo.",
+             "Q: capital of Norway?\nA: OSLO", None, "... "]
+    found = decontamination.benchmark_passages(docs_of(spark, texts), wanted).collect()
+    assert sorted((r.doc_id, r.item_id, r.start_word, r.end_word) for r in found) == [(0, 0, 2, 4), (3, 1, 2, 5), (5, 2, 5, 6)]
+
+
 def test_items_in_scripts_without_spaces(spark):
     items = ["如果一列火车每小时行驶八十公里，三小时能走多远？", "ถ้ารถไฟวิ่งแปดสิบกิโลเมตรต่อชั่วโมง สามชั่วโมงจะไปได้ไกลเท่าไร", "火车站"]
     wanted = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")

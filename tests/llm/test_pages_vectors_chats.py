@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import time
 
 import numpy as np
 import pytest
@@ -46,6 +47,28 @@ def test_an_article_about_advertising_keeps_its_title():
     assert pages.main_text(page) == "Rain\nIt rained all day."
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ('<nav><a href="/">Home</a></nav><article><h1><a href="/rain">Rain in May</a></h1><p>It rained all day.</p>'
+     '<ul><li><a href="/a">Clouds</a></li><li><a href="/b">Wind</a></li></ul></article>', "Rain in May\nIt rained all day.\nClouds\nWind"),
+    ('<article><section id="search-algorithms"><h2 id="related-work">Related work</h2><p>Many have tried it.</p></section>'
+     '<section id="comments"><p>First! I was here before you all.</p></section></article>', "Related work\nMany have tried it."),
+    ("<article><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>", "So x=2 holds."),
+    ('<div class="menu"><a href="/">Home</a></div><div><p>We need these things for the trip tomorrow:</p><ul><li>Bread</li><li>Two apples</li></ul></div>',
+     "We need these things for the trip tomorrow:\nBread\nTwo apples"),
+    ("<body>Hello world</body>", "Hello world")])
+def test_short_and_linked_parts_of_the_text_are_kept(page, text):
+    assert pages.main_text(page) == text
+
+
+def test_a_page_of_many_blocks_takes_seconds():
+    pick = random.Random(7)
+    odds = [pick.uniform(-2, 2) for _ in range(20_000)]
+    edges = [(i - 1, i, 0.2) for i in range(1, len(odds))] + [(i - 3, i, 0.3) for i in range(3, len(odds))]
+    start = time.process_time()
+    pages.minimum_cut(odds, edges)
+    assert time.process_time() - start < 20
+
+
 def test_odd_pages(spark):
     sources = [None, "", "<", "<p", "plain words, no markup at all.", "<div a=\"" * 3000, "<" * 20_000, "<p>Some words here.</p>" * 3000]
     rows = spark.createDataFrame([(i, h, "own") for i, h in enumerate(sources)], "page_id long, html string, text string")
