@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import ROW_KEY, slices, table, table_of, with_row_key
+from eventide.llm.tables import slices, table, table_of, with_row_key
 from eventide.workers import ship_by_value
 
 ship_by_value(__name__)
@@ -221,6 +221,6 @@ def leaked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Keep the rows that hold no test item, whatever their ids."""
-    rows = with_row_key(docs)
-    leaked = benchmark_passages(rows, items, ROW_KEY).select(F.col("doc_id").alias(ROW_KEY)).distinct()
-    return rows.join(leaked, ROW_KEY, "left_anti").select(*docs.columns)
+    rows, key = with_row_key(docs)
+    leaked = benchmark_passages(rows, items, key).select(F.col("doc_id").alias(key)).distinct()
+    return rows.join(leaked, key, "left_anti").select(*docs.columns)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
-from eventide.llm.tables import ROW_KEY, slices, stored, table, table_of, with_row_key
+from eventide.llm.tables import slices, stored, table, table_of, with_row_key
 from eventide.workers import ship_by_value
 
 ship_by_value(__name__)
@@ -375,10 +375,10 @@ def without_duplicates(docs: DataFrame, id_col: str = "doc_id", **options: int)
 
     Rows are told apart by a key of their own, so ids may repeat or be null. A null id counts as the largest.
     """
-    rows = with_row_key(docs)
-    groups = stored(near_duplicates(rows, ROW_KEY, **options).select(ROW_KEY, "component_id"), "groups")
-    order = F.struct(F.col("_order").isNull().alias("none"), F.col("_order").alias("id"), F.col(ROW_KEY).alias("row"))
-    firsts = (groups.join(rows.select(ROW_KEY, F.col(id_col).alias("_order")), ROW_KEY)
-              .groupBy("component_id").agg(F.min(order).alias("_first")).select(F.col("_first.row").alias(ROW_KEY)))
-    copies = groups.select(ROW_KEY).join(firsts, ROW_KEY, "left_anti")
-    return rows.join(copies, ROW_KEY, "left_anti").select(*docs.columns)
+    rows, key = with_row_key(docs)
+    groups = stored(near_duplicates(rows, key, **options).select(key, "component_id"), "groups")
+    order = F.struct(F.col("_order").isNull().alias("none"), F.col("_order").alias("id"), F.col(key).alias("row"))
+    firsts = (groups.join(rows.select(key, F.col(id_col).alias("_order")), key)
+              .groupBy("component_id").agg(F.min(order).alias("_first")).select(F.col("_first.row").alias(key)))
+    copies = groups.select(key).join(firsts, key, "left_anti")
+    return rows.join(copies, key, "left_anti").select(*docs.columns)

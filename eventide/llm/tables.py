@@ -14,8 +14,6 @@ from eventide.workers import ship_by_value
 
 ship_by_value(__name__)
 
-ROW_KEY = "_row_key"
-
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -32,9 +30,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number ``ROW_KEY`` of each row's own, written once so that all later steps see the same."""
-    return stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "rows")
+def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number of each row's own, written once so that all later steps see the same, and that column's name.
+
+    The name is one that ``docs`` doesn't have.
+    """
+    taken, key = {c.lower() for c in docs.columns}, "_row_key"
+    while key in taken:
+        key += "_"
+    return stored(docs.withColumn(key, F.monotonically_increasing_id()), "rows"), key
 
 
 def id_bucket(column: str | Column, buckets: int) -> Column:

@@ -67,6 +67,13 @@ def test_large_nodes_are_branched_and_keep_their_links(spark, monkeypatch):
     assert [r.component_id for r in found] == [i - i % 2 for i in range(60)] + [60] * 40
 
 
+def test_a_column_named_like_the_row_key_is_kept(spark):
+    docs = docs_of(spark, ["one two three four five six"] * 2 + ["seven"]).selectExpr("*", "concat('own', doc_id) AS _Row_key")
+    wanted = spark.createDataFrame([(0, "Seven")], "item_id long, text string")
+    assert sorted(r._Row_key for r in near_duplicates.without_duplicates(docs).collect()) == ["own0", "own2"]
+    assert sorted(r._Row_key for r in decontamination.without_benchmark(docs, wanted).collect()) == ["own0", "own1"]
+
+
 def with_passage(pairs, shared=180, own=12):
     """Documents that share a long passage; each two of them share some more words."""
     passage = " ".join(f"common{i}" for i in range(shared))
