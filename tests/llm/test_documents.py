@@ -355,6 +355,24 @@ def test_every_byte_of_a_long_word_counts(spark):
     assert long.score < 8 * short.score < 0 and long.bits_per_byte > 3
 
 
+def test_language_model_keeps_no_row_that_grows_with_the_texts(spark, monkeypatch):
+    kept, stored = [], language_model.stored
+    monkeypatch.setattr(language_model, "stored", lambda df, name: kept.append(stored(df, name)) or kept[-1])
+    texts = [" ".join(f"{i}x{k}" for k in range(100)) for i in range(400)]
+    docs = docs_of(spark, texts).coalesce(1).withColumn("held_out", F.col("doc_id") % 7 == 2)
+    assert language_model.score_texts(docs, "held_out").count() == len(texts)
+    assert len(kept) > 1
+    for df in kept:
+        assert df.agg(F.max(F.length(F.to_json(F.struct("*"))))).first()[0] < 20_000
+
+
+def test_long_texts_score_the_same_in_stretches(spark, monkeypatch):
+    docs = docs_of(spark, [prose(i, 300, ENGLISH if i % 2 else GERMAN) for i in range(20)]).withColumn("held_out", F.col("doc_id") < 4)
+    whole = [r.score for r in language_model.score_texts(docs, "held_out").orderBy("doc_id").collect()]
+    monkeypatch.setattr(language_model, "STRETCH", 64)
+    assert [r.score for r in language_model.score_texts(docs, "held_out").orderBy("doc_id").collect()] == pytest.approx(whole)
+
+
 def test_shards_are_contiguous_and_balanced(spark):
     texts = ["x" * (i * 37 % 900) for i in range(3000)] + [None, "", "é"]
     docs = docs_of(spark, texts).withColumn("size", F.lit("own"))
