@@ -355,6 +355,17 @@ def test_every_byte_of_a_long_word_counts(spark):
     assert long.score < 8 * short.score < 0 and long.bits_per_byte > 3
 
 
+def test_text_classes_learn_from_every_text(spark, monkeypatch):
+    # Each text has a common word and two of its own range, so any part of the texts has other frequent words than all.
+    texts = [f"the w{i % 701} w{i * i % 701}" for i in range(7000)]
+    learned, chunks = [], language_model._chunks
+    monkeypatch.setattr(language_model, "_chunks", lambda classes: learned.append(classes) or chunks(classes))
+    docs = docs_of(spark, texts).withColumn("held_out", F.col("doc_id") % 7 == 2)
+    language_model.score_texts(docs, "held_out")
+    seen = collections.Counter(w.encode() for i, text in enumerate(texts) if i % 7 != 2 for w in text.split())
+    assert list(learned[0].words) == sorted(seen, key=lambda w: (-seen[w], w))[:language_model.FREQUENT]
+
+
 def test_language_model_keeps_no_row_that_grows_with_the_texts(spark, monkeypatch):
     kept, stored = [], language_model.stored
     monkeypatch.setattr(language_model, "stored", lambda df, name: kept.append(stored(df, name)) or kept[-1])
